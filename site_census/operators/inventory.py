@@ -106,3 +106,56 @@ def with_site_count(filtered: DataFrame) -> DataFrame:
 def domain_report(rows: DataFrame, tld: str = "nl", registrar: str = "", country: str = "") -> DataFrame:
     """The report form's query: filtered rows with matching sites per TLD."""
     return with_site_count(facet_filter(rows, tld, registrar, country))
+
+
+# Reference SQL (DuckDB) for the inventory reports, over the table
+# ``inventory_rows``; used by the tests to check the DataFrame jobs.
+
+SITES_PER_TLD_SQL = """
+SELECT tld, count(DISTINCT domain) AS site_count
+FROM inventory_rows
+GROUP BY tld
+"""
+
+FACET_VALUES_SQL = """
+WITH v AS (
+    SELECT 'tld' AS facet, tld AS value FROM inventory_rows
+    UNION SELECT 'registrar_name', registrar_name FROM inventory_rows
+    UNION SELECT 'registrar_country', registrar_country FROM inventory_rows
+)
+SELECT facet, value, row_number() OVER (PARTITION BY facet ORDER BY value) AS rank
+FROM v
+WHERE value IS NOT NULL AND value <> ''
+"""
+
+_SORTED_SQL = """
+SELECT row_no, domain,
+       row_number() OVER (
+           ORDER BY CASE WHEN domain IS NULL THEN 2 WHEN ends_with(domain, '.nl') THEN 0 ELSE 1 END,
+                    domain, row_no) AS rank
+FROM inventory_rows
+"""
+
+SORTED_DOMAINS_SQL = _SORTED_SQL
+
+TOP_DOMAINS_SQL = f"""
+SELECT rank, row_no, domain FROM ({_SORTED_SQL}) WHERE rank <= 10
+"""
+
+FIRST_ROW_PER_DOMAIN_SQL = """
+SELECT domain, min(row_no) AS row_no, count(*) AS copies
+FROM inventory_rows
+WHERE domain IS NOT NULL
+GROUP BY domain
+"""
+
+DOMAIN_REPORT_SQL = """
+WITH r AS (SELECT * FROM inventory_rows WHERE tld = 'nl'),
+     s AS (SELECT tld, count(DISTINCT domain) AS site_count FROM r GROUP BY tld)
+SELECT r.*, coalesce(s.site_count, 0) AS site_count
+FROM r LEFT JOIN s ON r.tld IS NOT DISTINCT FROM s.tld
+"""
+
+INVENTORY_CSV_ROUND_TRIP_SQL = """
+SELECT * FROM inventory_rows
+"""

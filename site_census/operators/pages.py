@@ -80,3 +80,18 @@ def as_prior_output(merged: DataFrame) -> DataFrame:
     return merged.select(
         F.xxhash64("domain").alias("seq"), "domain", F.col("pages_count").cast("string").alias("pages_count")
     )
+
+
+# Reference SQL (DuckDB) over ``prior_page_counts``; used by the tests.
+
+COMPLETED_PAGE_COUNTS_SQL = r"""
+WITH r AS (
+    SELECT seq,
+           regexp_replace(domain, '^\s+|\s+$', '', 'g') AS domain,
+           regexp_replace(pages_count, '^\s+|\s+$', '', 'g') AS c
+    FROM prior_page_counts),
+     d AS (
+    SELECT *, row_number() OVER (PARTITION BY domain ORDER BY seq DESC) AS rn
+    FROM r WHERE domain IS NOT NULL AND domain <> '' AND regexp_full_match(c, '[+-]?[0-9]+'))
+SELECT domain, CAST(c AS BIGINT) AS pages_count, seq FROM d WHERE rn = 1
+"""

@@ -253,3 +253,47 @@ def pending_links(domain_rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Domain-table rows with a link that has no saved attempt yet."""
     linked = domain_rows.filter(F.col("rdap_link") != "")
     return linked.join(saved_links(responses), "rdap_link", "left_anti").select("domain", "rdap_link")
+
+
+# Reference SQL (DuckDB) over ``rdap_responses``; used by the tests.
+
+_SERVER_SQL = (
+    "CASE WHEN position('/domain/' IN rdap_link) > 0 "
+    "THEN substr(rdap_link, 1, position('/domain/' IN rdap_link) - 1) ELSE rdap_link END"
+)
+_IS_OBJECT_SQL = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+
+FETCH_OUTCOMES_SQL = f"""
+WITH a AS (SELECT DISTINCT seq, rdap_link, http_status, body FROM rdap_responses)
+SELECT {_SERVER_SQL} AS server,
+       CASE WHEN http_status IS NULL THEN 'error'
+            WHEN http_status = 200 AND {_IS_OBJECT_SQL} THEN 'saved'
+            WHEN http_status = 200 THEN 'bad_body'
+            WHEN http_status = 429 THEN 'rate_limited'
+            ELSE 'other_status' END AS outcome,
+       count(*) AS n
+FROM a
+GROUP BY ALL
+"""
+
+THROTTLE_FLAGS_SQL = f"""
+WITH a AS (SELECT DISTINCT seq, run_id, {_SERVER_SQL} AS server, http_status FROM rdap_responses),
+     c AS (
+        SELECT seq, run_id, server, http_status,
+               CAST(sum(CASE WHEN http_status = 429 THEN 1 ELSE 0 END) OVER (
+                   PARTITION BY run_id, server ORDER BY seq
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rate_limit_count
+        FROM a)
+SELECT seq, run_id, server, http_status, rate_limit_count, rate_limit_count >= 15 AS throttled
+FROM c
+"""
+
+RDAP_BODY_REJECTS_SQL = """
+SELECT DISTINCT seq, run_id, rdap_link,
+       CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json' ELSE 'not_object' END AS reason
+FROM rdap_responses
+WHERE http_status = 200
+  AND CASE WHEN body IS NULL THEN true
+           WHEN NOT json_valid(body) THEN true
+           ELSE json_type(body) <> 'OBJECT' END
+"""

@@ -81,3 +81,29 @@ def subdomain_candidates(domains: DataFrame, prefixes: list[str] | None = None)
         .select("domain", F.explode(F.array(*[F.lit(p) for p in prefixes])).alias("prefix"))
         .select("domain", "prefix", F.concat_ws(".", "prefix", "domain").alias("candidate"))
     )
+
+
+# Reference SQL (DuckDB) over ``subdomain_results``; used by the tests.
+
+SUBDOMAIN_SOURCE_YIELD_SQL = r"""
+WITH r AS (
+    SELECT regexp_replace(domain, '^\s+|\s+$', '', 'g') AS domain, source,
+           CASE WHEN exit_code = 0 AND stdout IS NOT NULL
+                THEN len(list_filter(string_split(stdout, chr(10)),
+                                     lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g') <> ''))
+                ELSE 0 END AS n
+    FROM subdomain_results),
+     p AS (
+    SELECT domain,
+           max(CASE WHEN source = 'assetfinder' THEN n END) AS a,
+           max(CASE WHEN source = 'subfinder' THEN n END) AS s,
+           max(CASE WHEN source = 'amass' THEN n END) AS m,
+           max(CASE WHEN source = 'dnsx' THEN n END) AS d
+    FROM r GROUP BY domain),
+     c AS (
+    SELECT CASE WHEN a > 0 THEN 'assetfinder' WHEN s > 0 THEN 'subfinder'
+                WHEN m > 0 THEN 'amass' WHEN d > 0 THEN 'dnsx' ELSE 'none' END AS source,
+           CASE WHEN a > 0 THEN a WHEN s > 0 THEN s WHEN m > 0 THEN m WHEN d > 0 THEN d ELSE 0 END AS n
+    FROM p)
+SELECT source, count(*) AS domains, CAST(sum(n) AS BIGINT) AS lines FROM c GROUP BY source
+"""
