@@ -71,15 +71,17 @@ def join_rdap_servers(domains: DataFrame, servers: DataFrame) -> DataFrame:
     return domains.join(broadcast_if_small(servers), "tld", "left")
 
 
-def domain_link_rows(lines: DataFrame, servers: DataFrame) -> DataFrame:
+def domain_link_rows(lines: DataFrame, servers: DataFrame, materialized: bool = False) -> DataFrame:
     """The domain table with its input-order columns.
 
     ``lines`` are domain lines (``archive, member, line_no, domain``); ``servers``
     come from :func:`rdap_server_rows`.  ``count`` is the number of lines in
     the whole input, the same on every row.  The lines are materialised first
-    so that counting them does not unpack the archives twice.
+    (unless ``materialized`` says they already are) so that counting them does
+    not unpack the archives twice.
     """
-    lines = checkpoint(lines)
+    if not materialized:
+        lines = checkpoint(lines)
     total = lines.count()
     rows = join_rdap_servers(with_tld(lines), servers)
     rows = with_rdap_link(rows.withColumn("count", F.lit(total).cast("long")))

@@ -163,12 +163,19 @@ def reachable_pages_capped(seeds: DataFrame, pages: DataFrame, links: DataFrame,
     ``seeds`` has ``domain`` and ``seed`` (the start URL, also the prefix).  The
     seed and reached pages that fail to load count, so the minimum is 1.  A
     site stops expanding once it has ``cap`` URLs.
+
+    Each round is one job: the edges are hash-partitioned by URL once, the
+    visited set carries the round that reached each URL, and the frontier is
+    the last round's rows of the materialised visited set.
     """
-    edges = checkpoint(_crawl_edges(pages, links))
+    spark = seeds.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = checkpoint(_crawl_edges(pages, links).repartition(parts, "key"))
     sites = seeds.select("domain", "seed").distinct()
-    visited = checkpoint(sites.select("domain", "seed", F.col("seed").alias("url")))
-    frontier = visited
+    visited = checkpoint(sites.select("domain", "seed", F.col("seed").alias("url"), F.lit(0).alias("round")))
+    last = 0
     while True:
+        frontier = visited.filter(F.col("round") == last)
         sizes = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
         active = frontier.join(sizes.filter(F.col("_n") < cap).select("domain"), "domain", "left_semi")
         step = (
@@ -177,11 +184,12 @@ def reachable_pages_capped(seeds: DataFrame, pages: DataFrame, links: DataFrame,
             .select("domain", "seed", F.col("dst").alias("url"))
             .distinct()
         )
-        new = checkpoint(step.join(visited.select("domain", "url"), ["domain", "url"], "left_anti"))
-        if new.isEmpty():
+        new = step.join(visited.select("domain", "url"), ["domain", "url"], "left_anti")
+        nxt = checkpoint(visited.unionByName(new.withColumn("round", F.lit(last + 1))))
+        last += 1
+        visited = nxt
+        if visited.filter(F.col("round") == last).isEmpty():
             break
-        visited = checkpoint(visited.unionByName(new))
-        frontier = new
     counts = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
     return counts.select("domain", F.least(F.col("_n"), F.lit(cap)).cast("long").alias("pages_count"))
 
@@ -198,27 +206,27 @@ def reachable_pages_by_depth(seeds: DataFrame, links: DataFrame, max_depth: int
     """``seed, url, depth``: pages within ``max_depth`` same-host links of each seed.
 
     A link is followed when it is http(s) with the seed's host and port
-    (case-insensitive), fragment removed; shortest depth is kept.
+    (case-insensitive), fragment removed; shortest depth is kept.  One job per
+    depth, as in :func:`reachable_pages_capped`.
     """
+    spark = seeds.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     follow = links.select(
         "src", _strip_fragment(F.col("dst")).alias("dst"), F.lower(url_authority(F.col("dst"))).alias("_auth")
     ).filter(F.lower(F.col("dst")).rlike("^https?://"))
-    follow = checkpoint(follow.distinct())
+    follow = checkpoint(follow.distinct().repartition(parts, "src"))
     start = seeds.select("seed", F.lower(url_authority(F.col("seed"))).alias("_seed_auth"))
     visited = checkpoint(start.select("seed", "_seed_auth", F.col("seed").alias("url"), F.lit(0).alias("depth")))
-    frontier = visited
     for depth in range(1, max_depth + 1):
+        frontier = visited.filter(F.col("depth") == depth - 1)
         step = (
             frontier.join(follow, frontier["url"] == follow["src"], "inner")
             .filter(F.col("_auth") == F.col("_seed_auth"))
             .select("seed", "_seed_auth", F.col("dst").alias("url"))
             .distinct()
         )
-        new = checkpoint(
-            step.join(visited.select("seed", "url"), ["seed", "url"], "left_anti").withColumn("depth", F.lit(depth))
-        )
-        if new.isEmpty():
+        new = step.join(visited.select("seed", "url"), ["seed", "url"], "left_anti")
+        visited = checkpoint(visited.unionByName(new.withColumn("depth", F.lit(depth))))
+        if visited.filter(F.col("depth") == depth).isEmpty():
             break
-        visited = checkpoint(visited.unionByName(new))
-        frontier = new
     return visited.select("seed", "url", F.col("depth").cast("int").alias("depth"))

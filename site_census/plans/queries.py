@@ -17,7 +17,7 @@ from site_census.functions.text import strip
 from site_census.operators import analytics, audit, dns, domains as dom, inventory, links, pages, rdap, subdomains
 from site_census.plans import stages
 from site_census.operators.ordering import global_rank
-from site_census.session import checkpoint, save_table, shared_root, table_path
+from site_census.session import save_table, shared_root, table_path
 from site_census.sources import loads
 from site_census.sources.csv_io import read_stage_csv, write_stage_csv
 from site_census.sources.tables import read_table
@@ -126,8 +126,8 @@ def pending_rdap_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _registered(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct registered domains with one response's fields, materialised."""
-    return checkpoint(stages.registered_domains(spark, base))
+    """Distinct registered domains with one response's fields."""
+    return stages.registered_domains(spark, base)
 
 
 def registrar_share_by_tld(spark: SparkSession, base: str) -> DataFrame:
@@ -159,8 +159,8 @@ def ownership_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _names(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct registered domains and their TLD, materialised."""
-    return checkpoint(stages.registered_names(spark, base))
+    """Distinct registered domains and their TLD."""
+    return stages.registered_names(spark, base)
 
 
 def subdomain_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -191,7 +191,7 @@ def _audit_stage(names: DataFrame, spark: SparkSession, base: str) -> DataFrame:
 
 def _crawl_stage(names: DataFrame, spark: SparkSession, base: str, cap: int = links.CRAWL_CAP) -> DataFrame:
     stored = read_table(spark, base, "web_pages")
-    page_links_df = checkpoint(links.page_links(stored))
+    page_links_df = stages.page_links(spark, base)
     seeds = names.select("domain", F.concat(F.lit("https://"), F.col("domain")).alias("seed"))
     counts = links.reachable_pages_capped(seeds, stored, page_links_df, cap)
     return names.select("domain").distinct().join(counts, "domain", "left").select(
@@ -231,8 +231,8 @@ def complete_table(spark: SparkSession, base: str) -> DataFrame:
     each other there (one row per domain), then joined once to the
     registration rows, so repeated list lines do not multiply the stage work.
     """
-    rows = checkpoint(stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS))
-    names = checkpoint(rows.select("domain").distinct())
+    rows = stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS)
+    names = stages.registered_names(spark, base).select("domain")
     per_domain = (
         _subdomain_stage(names, spark, base)
         .join(_dns_stage(names, spark, base), "domain", "left")
@@ -315,8 +315,8 @@ def pending_stage_work(spark: SparkSession, base: str) -> DataFrame:
 
 def stage_coverage_by_tld(spark: SparkSession, base: str) -> DataFrame:
     """Per TLD, how far domains got: lines, domains, mapped, registered, captured per stage."""
-    table = checkpoint(stages.domain_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS))
-    registered = rdap.registration_rows(table, stages.responses(spark, base)).select("domain").distinct()
+    table = stages.domain_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS)
+    registered = stages.registered_names(spark, base).select("domain")
     flags = analytics.capture_flags(registered, _capture_keys(spark, base))
     return analytics.stage_coverage_by_tld(table, flags, CAPTURE_STAGES)
 
@@ -331,20 +331,19 @@ def subdomain_source_yield(spark: SparkSession, base: str) -> DataFrame:
 
 def page_links(spark: SparkSession, base: str) -> DataFrame:
     """Absolute target of every anchor on every stored page."""
-    return links.page_links(read_table(spark, base, "web_pages"))
+    return stages.page_links(spark, base)
 
 
 def dead_internal_links(spark: SparkSession, base: str) -> DataFrame:
     """Same-site links to pages missing from the store or stored with an error."""
     stored = read_table(spark, base, "web_pages")
-    return links.dead_internal_links(stored, checkpoint(links.page_links(stored)))
+    return links.dead_internal_links(stored, stages.page_links(spark, base))
 
 
 def pages_by_depth(spark: SparkSession, base: str) -> DataFrame:
     """Pages within five same-host link steps of each site's home page, with depth."""
     stored = read_table(spark, base, "web_pages")
-    found = checkpoint(links.page_links(stored))
-    return links.reachable_pages_by_depth(links.site_seeds(stored), found)
+    return links.reachable_pages_by_depth(links.site_seeds(stored), stages.page_links(spark, base))
 
 
 def completed_page_counts(spark: SparkSession, base: str) -> DataFrame:

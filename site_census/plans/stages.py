@@ -1,7 +1,10 @@
 """Stage tables built from an inventory folder.
 
 Each function reads the input tables it needs from ``base`` (a folder of
-``<name>.parquet`` tables) and returns a lazy DataFrame; the named queries in
+``<name>.parquet`` tables).  The stages that many queries share (domain lines,
+the domain table, registration rows, registered domains, page links) are
+written once per version of their inputs and read back by every later query,
+as a pipeline's stage tables are; the named queries in
 :mod:`site_census.plans.queries` compose them.
 """
 
@@ -11,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from site_census.operators import domains as dom
-from site_census.operators import rdap
+from site_census.operators import links, rdap
+from site_census.session import reuse_stage
 from site_census.sources.archives import archive_lines
 from site_census.sources.tables import read_table
 
 
 def domain_lines(spark: SparkSession, base: str) -> DataFrame:
     """Non-blank lines of every list archive: ``archive, member, line_no, domain``."""
-    return archive_lines(read_table(spark, base, "list_archives"))
+    return reuse_stage(
+        spark, "domain_lines", base, ["list_archives"], lambda: archive_lines(read_table(spark, base, "list_archives"))
+    )
 
 
 def server_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +33,10 @@ def server_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def domain_rows(spark: SparkSession, base: str) -> DataFrame:
     """Domain table with input-order columns (archive, member, line_no, service_pos)."""
-    return dom.domain_link_rows(domain_lines(spark, base), server_rows(spark, base))
+    return reuse_stage(
+        spark, "domain_rows", base, ["list_archives", "rdap_bootstrap"],
+        lambda: dom.domain_link_rows(domain_lines(spark, base), server_rows(spark, base), materialized=True),
+    )
 
 
 def responses(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +45,11 @@ def responses(spark: SparkSession, base: str) -> DataFrame:
 
 def registration_rows(spark: SparkSession, base: str, address: bool = True) -> DataFrame:
     """Domain-table rows with the registration fields of their chosen response."""
-    return rdap.registration_rows(domain_rows(spark, base), responses(spark, base), address)
+    return reuse_stage(
+        spark, "registration_rows" if address else "registration_rows_no_address", base,
+        ["list_archives", "rdap_bootstrap", "rdap_responses"],
+        lambda: rdap.registration_rows(domain_rows(spark, base), responses(spark, base), address),
+    )
 
 
 def registered_domains(spark: SparkSession, base: str) -> DataFrame:
@@ -45,15 +58,28 @@ def registered_domains(spark: SparkSession, base: str) -> DataFrame:
     A domain whose TLD maps to two servers can have two saved responses; the
     earliest (``fetched_at``, ``seq``) of them stands for the domain.
     """
-    rows = registration_rows(spark, base).drop(*dom.DOMAIN_ORDER)
-    payload = [c for c in rows.columns if c not in ("domain",)]
-    return (
-        rows.groupBy("domain")
-        .agg(F.min_by(F.struct(*payload), F.struct("fetched_at", "seq")).alias("_r"))
-        .select("domain", "_r.*")
-    )
+    def build() -> DataFrame:
+        rows = registration_rows(spark, base).drop(*dom.DOMAIN_ORDER)
+        payload = [c for c in rows.columns if c not in ("domain",)]
+        return (
+            rows.groupBy("domain")
+            .agg(F.min_by(F.struct(*payload), F.struct("fetched_at", "seq")).alias("_r"))
+            .select("domain", "_r.*")
+        )
+
+    return reuse_stage(spark, "registered_domains", base, ["list_archives", "rdap_bootstrap", "rdap_responses"], build)
 
 
 def registered_names(spark: SparkSession, base: str) -> DataFrame:
     """Distinct registered domains with their TLD: ``domain, tld``."""
-    return registration_rows(spark, base).select("domain", "tld").distinct()
+    return reuse_stage(
+        spark, "registered_names", base, ["list_archives", "rdap_bootstrap", "rdap_responses"],
+        lambda: registration_rows(spark, base).select("domain", "tld").distinct(),
+    )
+
+
+def page_links(spark: SparkSession, base: str) -> DataFrame:
+    """Anchors of every stored page (``src, pos, dst``), parsed once per page version."""
+    return reuse_stage(
+        spark, "page_links", base, ["web_pages"], lambda: links.page_links(read_table(spark, base, "web_pages"))
+    )

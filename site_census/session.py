@@ -99,3 +99,55 @@ def save_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
+
+
+# ------------------------------------------------------------ stage reuse ---
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_fingerprint(spark: SparkSession, base: str, tables: list[str]) -> str:
+    """Digest of the files (path, length, modification time) of input ``tables``."""
+    parts = []
+    for name in tables:
+        fs, hpath = _fs(spark, f"{base.rstrip('/')}/{name}.parquet")
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return source_digest("\n".join(sorted(parts)))
+
+
+def reuse_stage(spark: SparkSession, name: str, base: str, tables: list[str], build) -> DataFrame:
+    """Stage table ``name`` of ``base``, built once per version of its inputs.
+
+    The table is keyed by a fingerprint of its input files, so a changed input
+    builds a new one.  Each build writes its own ``v-<id>`` folder and readers
+    take the first complete one, so two jobs building at once never mix files.
+    """
+    import uuid
+
+    root = f"{shared_root(spark)}/stages/{name}/{source_digest(base)}-{input_fingerprint(spark, base, tables)}"
+    done = _complete_versions(spark, root)
+    if not done:
+        path = f"{root}/v-{uuid.uuid4().hex}"
+        build().write.mode("errorifexists").parquet(path)
+        done = _complete_versions(spark, root)
+    return spark.read.parquet(done[0])
+
+
+def _complete_versions(spark: SparkSession, root: str) -> list[str]:
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        path = status.getPath()
+        if status.isDirectory() and path.getName().startswith("v-"):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                out.append(path.toString())
+    return sorted(out)
