@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from site_census.functions.text import after_last_dot
+from site_census.functions.text import after_last_dot, strip
 from site_census.operators.ordering import broadcast_if_small, global_rank
 from site_census.session import checkpoint
 
@@ -88,6 +88,27 @@ def domain_link_rows(lines: DataFrame, servers: DataFrame, materialized: bool =
     return rows.select(*DOMAIN_TABLE_COLUMNS, *DOMAIN_ORDER)
 
 
+def require_key(df: DataFrame, col: str = "domain") -> DataFrame:
+    """Rows whose key is neither NULL nor blank, with the key stripped."""
+    return df.withColumn(col, strip(F.col(col))).filter(F.col(col).isNotNull() & (F.col(col) != ""))
+
+
+def domain_list(text_lines: DataFrame, col: str = "value") -> DataFrame:
+    """Domains of a plain-text list (``spark.read.text``): stripped, blanks dropped.
+
+    Duplicates and case are kept.
+    """
+    return require_key(text_lines.select(F.col(col).alias("domain")), "domain")
+
+
+def merge_lists(*frames: DataFrame) -> DataFrame:
+    """Union of several lists or stage outputs, duplicates kept, matched by column name."""
+    merged = frames[0]
+    for other in frames[1:]:
+        merged = merged.unionByName(other)
+    return merged
+
+
 def seed_urls(lines: DataFrame) -> DataFrame:
     """Start URLs per distinct domain: ``https://`` for crawls; audits keep a scheme."""
     has_scheme = F.col("domain").startswith("http://") | F.col("domain").startswith("https://")
@@ -102,8 +123,13 @@ def seed_urls(lines: DataFrame) -> DataFrame:
     )
 
 
-def priority_tier(domain: Column, tld: str = "nl") -> Column:
-    """0 for ``label.<tld>``, 1 for deeper names under ``.<tld>``, 2 otherwise (case-sensitive)."""
+def priority_tier(domain: Column, tld: str = "nl", tiers: int = 3) -> Column:
+    """0 for ``label.<tld>``, 1 for deeper names under ``.<tld>``, 2 otherwise (case-sensitive).
+
+    With ``tiers=2`` every name under ``.<tld>`` is tier 0 and the rest tier 1.
+    """
+    if tiers == 2:
+        return F.when(domain.endswith(f".{tld}"), F.lit(0)).otherwise(F.lit(1))
     return (
         F.when(domain.rlike(rf"^[^.]+\.{tld}$"), F.lit(0))
         .when(domain.endswith(f".{tld}"), F.lit(1))
@@ -111,9 +137,9 @@ def priority_tier(domain: Column, tld: str = "nl") -> Column:
     )
 
 
-def priority_order(lines: DataFrame, tld: str = "nl") -> DataFrame:
+def priority_order(lines: DataFrame, tld: str = "nl", tiers: int = 3) -> DataFrame:
     """Rank lines for fetching: tier first, list order within a tier."""
-    tiered = lines.withColumn("tier", priority_tier(F.col("domain"), tld))
+    tiered = lines.withColumn("tier", priority_tier(F.col("domain"), tld, tiers))
     order = [F.col("tier"), F.col("archive"), F.col("member"), F.col("line_no")]
     return global_rank(tiered, order).select("archive", "member", "line_no", "domain", "tier", "rank")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from site_census.operators.ordering import broadcast_if_small, global_rank, rank_within
+from site_census.operators.ordering import global_rank, rank_within
 
 FACETS = ["tld", "registrar_name", "registrar_country"]
 # Names ending in this suffix come first in the sorted view.
@@ -41,7 +41,10 @@ def approx_sites_per_tld(rows: DataFrame, rsd: float = 0.01, exact_below: int =
     take part in that second, small aggregation.
     """
     approx = rows.groupBy("tld").agg(F.approx_count_distinct("domain", rsd).alias("_approx"))
-    small = broadcast_if_small(approx.filter(F.col("_approx") < exact_below).select(F.col("tld").alias("_tld")))
+    # Joins against per-TLD aggregates are planned as shuffle joins; adaptive
+    # execution turns them into broadcasts once the aggregate's measured size
+    # is known to be small, without computing it twice.
+    small = approx.filter(F.col("_approx") < exact_below).select(F.col("tld").alias("_tld"))
     exact = (
         rows.join(small, F.col("tld").eqNullSafe(F.col("_tld")), "left_semi")
         .groupBy(F.col("tld").alias("_tld"))
@@ -97,7 +100,7 @@ def facet_filter(rows: DataFrame, tld: str = "nl", registrar: str = "", country:
 def with_site_count(filtered: DataFrame) -> DataFrame:
     """Attach distinct matching domains per TLD of the filtered rows (0 when none)."""
     counts = sites_per_tld(filtered).select(F.col("tld").alias("_tld"), F.col("site_count").alias("_sites"))
-    joined = filtered.join(broadcast_if_small(counts), F.col("tld").eqNullSafe(F.col("_tld")), "left")
+    joined = filtered.join(counts, F.col("tld").eqNullSafe(F.col("_tld")), "left")
     return joined.select(
         *filtered.columns, F.coalesce(F.col("_sites"), F.lit(0)).cast("long").alias("site_count")
     )
