@@ -200,3 +200,20 @@ def stage_coverage_by_tld(domain_table: DataFrame, registered_flags: DataFrame,
     ]
     aggs += [F.sum(F.coalesce(F.col(s), F.lit(False)).cast("long")).alias(s) for s in stages]
     return joined.groupBy("tld").agg(*aggs)
+
+
+def crawl_depth_profile(crawl_counts: DataFrame, cap: int) -> DataFrame:
+    """Per TLD: sites crawled, single-page sites, sites at the cap, and page-count spread.
+
+    ``crawl_counts`` has ``domain, tld, pages_count`` (one row per domain).
+    The median is ``percentile_approx``, exact for fewer than 10,000 sites per TLD.
+    """
+    n = F.col("pages_count")
+    return crawl_counts.groupBy("tld").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.sum((n == 1).cast("long")).alias("single_page"),
+        F.sum((n >= cap).cast("long")).alias("at_cap"),
+        F.avg(n).cast("double").alias("avg_pages"),
+        F.percentile_approx(n, 0.5).cast("long").alias("median_pages"),
+        F.max(n).cast("long").alias("max_pages"),
+    )

@@ -107,3 +107,30 @@ WITH r AS (
     FROM p)
 SELECT source, count(*) AS domains, CAST(sum(n) AS BIGINT) AS lines FROM c GROUP BY source
 """
+
+
+def candidate_hits(domains: DataFrame, results: DataFrame, prefixes: list[str] | None = None) -> DataFrame:
+    """For each domain and usual prefix: was the candidate reported, and by which finders?
+
+    A finder reports a name when a run that exited 0 printed it on a line of
+    its own (compared after stripping).  ``sources`` lists the finders in
+    their usual order.
+    """
+    candidates = subdomain_candidates(domains, prefixes)
+    lines = results.filter((F.col("exit_code") == 0) & F.col("stdout").isNotNull()).select(
+        strip(F.col("domain")).alias("domain"), "source", F.explode(F.split("stdout", "\n")).alias("_line")
+    )
+    reported = (
+        lines.select("domain", "source", strip(F.col("_line")).alias("candidate"))
+        .filter(F.col("candidate") != "")
+        .distinct()
+    )
+    rank = F.array(*[F.lit(s) for s in SOURCES])
+    found = reported.groupBy("domain", "candidate").agg(F.collect_set("source").alias("_sources"))
+    ordered = F.filter(rank, lambda s: F.array_contains(F.col("_sources"), s))
+    joined = candidates.join(found, ["domain", "candidate"], "left")
+    return joined.select(
+        "domain", "prefix", "candidate",
+        F.col("_sources").isNotNull().alias("found"),
+        F.coalesce(ordered, F.array().cast("array<string>")).alias("sources"),
+    )

@@ -436,3 +436,18 @@ def top_violated_rules(spark: SparkSession, base: str) -> DataFrame:
     """Tagged rules ranked by the domains whose first successful audit violates them."""
     per_rule = audit.violated_rules(_attempts(spark, base)).groupBy("rule_id").agg(F.count(F.lit(1)).alias("domains"))
     return global_rank(per_rule, [F.col("domains").desc(), F.col("rule_id").asc()]).select("rule_id", "domains", "rank")
+
+
+# ----------------------------------------------------- further reports ---
+
+
+def candidate_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Which of the eight usual host names each finder reported, per registered domain."""
+    return subdomains.candidate_hits(_names(spark, base), read_table(spark, base, "subdomain_results"))
+
+
+def crawl_depth_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per TLD, how crawl page counts are spread and how many sites reach the cap."""
+    names = _names(spark, base)
+    counts = _crawl_stage(names, spark, base).join(names, "domain", "inner")
+    return analytics.crawl_depth_profile(counts, links.CRAWL_CAP)

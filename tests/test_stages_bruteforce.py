@@ -95,3 +95,16 @@ def test_complete_table_matches_stages(spark, base):
         assert r["pages_count"] == logs[d]
         assert tuple(r[c] for c in ["passCount", "violationCount", "incompleteCount", "audit_status", "error"]) == audits[d]
         assert r["nslookupA"] == profile[d][0] and r["nslookuptxt_dmarc"] == profile[d][9]
+
+
+def test_crawl_depth_profile(spark, base):
+    counts = bf.crawl_counts(base)
+    tld = {d: bf.tld_of(d) for d in counts}
+    got = {r["tld"]: r for r in queries.crawl_depth_profile(spark, base).collect()}
+    for t in set(tld.values()):
+        values = [counts[d] for d in counts if tld[d] == t]
+        r = got[t]
+        assert (r["sites"], r["single_page"], r["at_cap"], r["max_pages"]) == (
+            len(values), sum(v == 1 for v in values), sum(v >= 300 for v in values), max(values)
+        )
+        assert abs(r["avg_pages"] - sum(values) / len(values)) < 1e-9
