@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from site_census.functions.text import strip, strip_one_trailing_dot
-from site_census.operators.dns import ANSWER_SEPARATOR
 from site_census.operators.audit import FAILED, PASSED
 from site_census.operators.ordering import global_rank
 from site_census.session import checkpoint

@@ -28,7 +28,6 @@ _BATCH_ROWS = 8192
 # Page-count cap of the browser crawl and depth limit of the same-host crawl.
 CRAWL_CAP = 300
 MAX_DEPTH = 5
-_NO_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*$"
 
 
 class _AnchorParser(HTMLParser):

@@ -21,7 +21,7 @@ from site_census.streaming import incremental as inc
 def stream_home(spark: SparkSession, name: str, base: str, reset: bool = False) -> str:
     """The generation folder a stream query runs in."""
     root = f"{shared_root(spark)}/streams/{name}/{source_digest(base)}"
-    return inc._current_generation(spark, root, reset)
+    return inc.current_generation(spark, root, reset)
 
 
 def incremental_audit_outcomes(spark: SparkSession, base: str, reset: bool = False) -> DataFrame:

@@ -48,11 +48,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """A written table: the folder holds a ``_SUCCESS`` marker."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def generations(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the ``gen=<n>`` folders under ``root``."""
     if not path_exists(spark, root):
@@ -132,7 +127,7 @@ def run_write_once(
     return spark.read.schema(empty_schema).parquet(output)
 
 
-def _current_generation(spark: SparkSession, root: str, reset: bool, needs_output: bool = True) -> str:
+def current_generation(spark: SparkSession, root: str, reset: bool, needs_output: bool = True) -> str:
     """The ``gen=<n>`` folder to run in: a new one on reset or when output is lost."""
     gens = generations(spark, root)
     if not gens:
