@@ -173,55 +173,29 @@ def dns_questions(spark: SparkSession, base: str) -> DataFrame:
     return dns.dns_questions(_names(spark, base))
 
 
-def _subdomain_stage(names: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    return subdomains.subdomain_counts(names, read_table(spark, base, "subdomain_results"))
-
-
-def _dns_stage(names: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    return dns.dns_profile(names, read_table(spark, base, "dns_responses"))
-
-
-def _page_stage(names: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    return pages.page_counts_from_logs(names, read_table(spark, base, "crawl_logs"))
-
-
-def _audit_stage(names: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    return audit.audit_outcomes(names, read_table(spark, base, "audit_attempts"))
-
-
-def _crawl_stage(names: DataFrame, spark: SparkSession, base: str, cap: int = links.CRAWL_CAP) -> DataFrame:
-    stored = read_table(spark, base, "web_pages")
-    page_links_df = stages.page_links(spark, base)
-    seeds = names.select("domain", F.concat(F.lit("https://"), F.col("domain")).alias("seed"))
-    counts = links.reachable_pages_capped(seeds, stored, page_links_df, cap)
-    return names.select("domain").distinct().join(counts, "domain", "left").select(
-        "domain", F.coalesce(F.col("pages_count"), F.lit(1)).cast("long").alias("pages_count")
-    )
-
-
 def subdomain_count_table(spark: SparkSession, base: str) -> DataFrame:
     """Subdomain count per registered domain from the first finder with output; written."""
-    return save_table(_subdomain_stage(_names(spark, base), spark, base), "subdomain_stage", base)
+    return stages.subdomain_stage(spark, base)
 
 
 def dns_profile_table(spark: SparkSession, base: str) -> DataFrame:
     """The ten DNS columns per registered domain; written."""
-    return save_table(_dns_stage(_names(spark, base), spark, base), "dns_stage", base)
+    return stages.dns_stage(spark, base)
 
 
 def page_count_table(spark: SparkSession, base: str) -> DataFrame:
     """Distinct crawled URLs per registered domain from its spider log; written."""
-    return save_table(_page_stage(_names(spark, base), spark, base), "page_stage", base)
+    return stages.page_stage(spark, base)
 
 
 def crawl_page_count_table(spark: SparkSession, base: str) -> DataFrame:
     """Stored pages reachable from each registered domain's home page, capped at 300; written."""
-    return save_table(_crawl_stage(_names(spark, base), spark, base), "crawl_page_stage", base)
+    return stages.crawl_stage(spark, base)
 
 
 def accessibility_table(spark: SparkSession, base: str) -> DataFrame:
     """Audit counts, status and error per registered domain; written."""
-    return save_table(_audit_stage(_names(spark, base), spark, base), "audit_stage", base)
+    return stages.audit_stage(spark, base)
 
 
 def complete_table(spark: SparkSession, base: str) -> DataFrame:
@@ -234,10 +208,10 @@ def complete_table(spark: SparkSession, base: str) -> DataFrame:
     rows = stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS)
     names = stages.registered_names(spark, base).select("domain")
     per_domain = (
-        _subdomain_stage(names, spark, base)
-        .join(_dns_stage(names, spark, base), "domain", "left")
-        .join(_page_stage(names, spark, base), "domain", "left")
-        .join(_audit_stage(names, spark, base), "domain", "left")
+        stages.subdomain_stage(spark, base)
+        .join(stages.dns_stage(spark, base), "domain", "left")
+        .join(stages.page_stage(spark, base), "domain", "left")
+        .join(stages.audit_stage(spark, base), "domain", "left")
     )
     complete = rows.join(per_domain, "domain", "left").select(
         *dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS, "subdomain_count", *dns.PROFILE_COLUMNS[:8],
@@ -252,8 +226,7 @@ def dns_answers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _profiles_with_tld(spark: SparkSession, base: str) -> DataFrame:
-    names = _names(spark, base)
-    return _dns_stage(names, spark, base).join(names, "domain", "inner")
+    return stages.dns_stage(spark, base).join(_names(spark, base), "domain", "inner")
 
 
 def mail_host_share(spark: SparkSession, base: str) -> DataFrame:
@@ -279,20 +252,20 @@ def spf_adoption_by_tld(spark: SparkSession, base: str) -> DataFrame:
 def nameserver_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Registered domains whose registry and DNS name servers differ."""
     registered = _registered(spark, base)
-    return analytics.nameserver_mismatch(registered, _dns_stage(registered.select("domain"), spark, base))
+    return analytics.nameserver_mismatch(registered, stages.dns_stage(spark, base))
 
 
 def accessibility_by_tld(spark: SparkSession, base: str) -> DataFrame:
     """Audit outcomes and violation counts per TLD."""
     names = _names(spark, base)
-    return analytics.accessibility_by_tld(_audit_stage(names, spark, base).join(names, "domain", "inner"))
+    return analytics.accessibility_by_tld(stages.audit_stage(spark, base).join(names, "domain", "inner"))
 
 
 def page_count_by_method(spark: SparkSession, base: str) -> DataFrame:
     """Log-based and crawl-based page counts per registered domain, and their difference."""
     names = _names(spark, base)
-    logged = _page_stage(names, spark, base).withColumnRenamed("pages_count", "log_count")
-    crawled = _crawl_stage(names, spark, base).withColumnRenamed("pages_count", "crawl_count")
+    logged = stages.page_stage(spark, base).withColumnRenamed("pages_count", "log_count")
+    crawled = stages.crawl_stage(spark, base).withColumnRenamed("pages_count", "crawl_count")
     return logged.join(crawled, "domain", "inner").select(
         "domain", "log_count", "crawl_count", (F.col("log_count") - F.col("crawl_count")).alias("difference")
     )
@@ -355,7 +328,7 @@ def resume_page_counts(spark: SparkSession, base: str) -> DataFrame:
     """Reuse stored counts for finished domains and count the rest afresh; written."""
     names = _names(spark, base)
     completed = pages.completed_page_counts(read_table(spark, base, "prior_page_counts"))
-    merged = pages.carry_forward(names, completed, _page_stage(names, spark, base))
+    merged = pages.carry_forward(names, completed, stages.page_stage(spark, base))
     return save_table(merged, "page_stage_resumed", base)
 
 
@@ -449,5 +422,5 @@ def candidate_hits(spark: SparkSession, base: str) -> DataFrame:
 def crawl_depth_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per TLD, how crawl page counts are spread and how many sites reach the cap."""
     names = _names(spark, base)
-    counts = _crawl_stage(names, spark, base).join(names, "domain", "inner")
+    counts = stages.crawl_stage(spark, base).join(names, "domain", "inner")
     return analytics.crawl_depth_profile(counts, links.CRAWL_CAP)

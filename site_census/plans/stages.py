@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from site_census.operators import domains as dom
-from site_census.operators import links, rdap
+from site_census.operators import audit, dns, links, pages, rdap, subdomains
 from site_census.session import reuse_stage
 from site_census.sources.archives import archive_lines
 from site_census.sources.tables import read_table
@@ -83,3 +83,57 @@ def page_links(spark: SparkSession, base: str) -> DataFrame:
     return reuse_stage(
         spark, "page_links", base, ["web_pages"], lambda: links.page_links(read_table(spark, base, "web_pages"))
     )
+
+
+# Per-domain stage tables over the registered domains.  Each is a shared stage:
+# the reports that read it (coverage, shares, adoption, mismatches, the
+# complete table) reuse one build per input version.
+
+_REGISTRATION_INPUTS = ["list_archives", "rdap_bootstrap", "rdap_responses"]
+
+
+def subdomain_stage(spark: SparkSession, base: str) -> DataFrame:
+    """``domain, subdomain_count`` per registered domain."""
+    return reuse_stage(
+        spark, "subdomain_stage", base, [*_REGISTRATION_INPUTS, "subdomain_results"],
+        lambda: subdomains.subdomain_counts(registered_names(spark, base), read_table(spark, base, "subdomain_results")),
+    )
+
+
+def dns_stage(spark: SparkSession, base: str) -> DataFrame:
+    """The ten DNS columns per registered domain."""
+    return reuse_stage(
+        spark, "dns_stage", base, [*_REGISTRATION_INPUTS, "dns_responses"],
+        lambda: dns.dns_profile(registered_names(spark, base), read_table(spark, base, "dns_responses")),
+    )
+
+
+def page_stage(spark: SparkSession, base: str) -> DataFrame:
+    """``domain, pages_count`` per registered domain, from spider logs."""
+    return reuse_stage(
+        spark, "page_stage", base, [*_REGISTRATION_INPUTS, "crawl_logs"],
+        lambda: pages.page_counts_from_logs(registered_names(spark, base), read_table(spark, base, "crawl_logs")),
+    )
+
+
+def audit_stage(spark: SparkSession, base: str) -> DataFrame:
+    """The five audit columns per registered domain."""
+    return reuse_stage(
+        spark, "audit_stage", base, [*_REGISTRATION_INPUTS, "audit_attempts"],
+        lambda: audit.audit_outcomes(registered_names(spark, base), read_table(spark, base, "audit_attempts")),
+    )
+
+
+def crawl_stage(spark: SparkSession, base: str, cap: int = links.CRAWL_CAP) -> DataFrame:
+    """``domain, pages_count``: stored pages reachable from each registered domain's home page."""
+
+    def build() -> DataFrame:
+        names = registered_names(spark, base)
+        stored = read_table(spark, base, "web_pages")
+        seeds = names.select("domain", F.concat(F.lit("https://"), F.col("domain")).alias("seed"))
+        counts = links.reachable_pages_capped(seeds, stored, page_links(spark, base), cap)
+        return names.select("domain").join(counts, "domain", "left").select(
+            "domain", F.coalesce(F.col("pages_count"), F.lit(1)).cast("long").alias("pages_count")
+        )
+
+    return reuse_stage(spark, f"crawl_stage_cap{cap}", base, [*_REGISTRATION_INPUTS, "web_pages"], build)
