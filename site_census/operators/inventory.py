@@ -111,7 +111,7 @@ def domain_report(rows: DataFrame, tld: str = "nl", registrar: str = "", country
     return with_site_count(facet_filter(rows, tld, registrar, country))
 
 
-# Reference SQL (DuckDB) for the inventory reports, over the table
+# The same result stated in SQL (DuckDB) for the inventory reports, over the table
 # ``inventory_rows``; used by the tests to check the DataFrame jobs.
 
 SITES_PER_TLD_SQL = """

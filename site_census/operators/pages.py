@@ -82,7 +82,7 @@ def as_prior_output(merged: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``prior_page_counts``; used by the tests.
+# The same result stated in SQL (DuckDB) over ``prior_page_counts``; used by the tests.
 
 COMPLETED_PAGE_COUNTS_SQL = r"""
 WITH r AS (

@@ -255,7 +255,7 @@ def pending_links(domain_rows: DataFrame, responses: DataFrame) -> DataFrame:
     return linked.join(saved_links(responses), "rdap_link", "left_anti").select("domain", "rdap_link")
 
 
-# Reference SQL (DuckDB) over ``rdap_responses``; used by the tests.
+# The same result stated in SQL (DuckDB) over ``rdap_responses``; used by the tests.
 
 _SERVER_SQL = (
     "CASE WHEN position('/domain/' IN rdap_link) > 0 "

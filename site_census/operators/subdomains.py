@@ -83,7 +83,7 @@ def subdomain_candidates(domains: DataFrame, prefixes: list[str] | None = None)
     )
 
 
-# Reference SQL (DuckDB) over ``subdomain_results``; used by the tests.
+# The same result stated in SQL (DuckDB) over ``subdomain_results``; used by the tests.
 
 SUBDOMAIN_SOURCE_YIELD_SQL = r"""
 WITH r AS (

@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference runs and order-free row comparison."""
+"""Comparison helpers: DuckDB runs of SQL statements and order-free row comparison."""
 
 from __future__ import annotations
 
