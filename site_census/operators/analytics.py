@@ -133,35 +133,40 @@ def accessibility_by_tld(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def ownership_groups(domains: DataFrame) -> DataFrame:
+def ownership_groups(domains: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Domains linked through shared registrant or technical e-mail addresses.
 
-    Connected components by min-label propagation over the bipartite
-    domain-address graph: each round an address takes the smallest label of
-    its domains and a domain the smallest label of its addresses, until no
-    label changes.  Both steps are aggregations with map-side combining, so an
-    address shared by a third of all domains is no single hot task.  Labels
-    are checkpointed every round.
+    Connected components over the bipartite domain-address graph, never the
+    domain pairs (one address shared by a third of all domains would give
+    billions of pairs).  Each round: an address takes the smallest label of its
+    domains, a domain the smallest label of its addresses, and then the label
+    of its label (pointer jumping), so long chains shrink geometrically.  All
+    steps are aggregations with map-side combining or joins on one row per
+    key; labels are checkpointed every round.  A label is always a domain of
+    the same group, so the final label is the group's smallest domain.
     """
-    emails = F.array(
-        F.lower(strip(F.col("registrant_email"))), F.lower(strip(F.col("tech_email")))
-    )
+    emails = F.array(F.lower(strip(F.col("registrant_email"))), F.lower(strip(F.col("tech_email"))))
     edges = checkpoint(
-        domains.select("domain", F.explode(F.array_distinct(F.filter(emails, lambda e: e.isNotNull() & (e != "")))).alias("email"))
+        domains.select(
+            "domain", F.explode(F.array_distinct(F.filter(emails, lambda e: e.isNotNull() & (e != "")))).alias("email")
+        )
     )
     labels = checkpoint(edges.select("domain").distinct().withColumn("label", F.col("domain")))
-    while True:
-        by_email = edges.join(labels, "domain").groupBy("email").agg(F.min("label").alias("label"))
-        proposed = edges.join(by_email, "email").groupBy("domain").agg(F.min("label").alias("_new"))
-        updated = checkpoint(
-            labels.join(proposed, "domain", "left").select(
-                "domain", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("_new"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
+        by_email = edges.join(labels, "domain").groupBy("email").agg(F.min("label").alias("_l"))
+        proposed = edges.join(by_email, "email").groupBy("domain").agg(F.min("_l").alias("_new"))
+        hooked = labels.join(proposed, "domain", "left").select(
+            "domain", F.least("label", F.coalesce("_new", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        parent = hooked.select(F.col("domain").alias("_p"), F.col("label").alias("_pl"))
+        jumped = hooked.join(parent, hooked["label"] == parent["_p"], "left").select(
+            "domain", F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"
         )
-        changed = not updated.filter(F.col("_changed")).isEmpty()
-        labels = updated.drop("_changed")
-        if not changed:
+        updated = checkpoint(jumped.withColumn("_changed", F.col("label") != F.col("_old")))
+        labels = updated.select("domain", "label")
+        if updated.filter(F.col("_changed")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     return labels.join(sizes, "label").select("domain", F.col("label").alias("group_id"), "group_size")

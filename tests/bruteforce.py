@@ -321,3 +321,40 @@ def crawl_counts(base: str, cap: int = 300) -> dict[str, int]:
                     todo.append(v)
         out[d] = min(cap, len(seen))
     return out
+
+
+def registered_fields(base: str) -> dict[str, dict]:
+    """Per registered domain, the fields of its earliest saved response."""
+    best = {}
+    for r in registration(base):
+        if r["domain"] not in best or r["_key"] < best[r["domain"]]["_key"]:
+            best[r["domain"]] = r
+    return best
+
+
+def ownership_groups(base: str) -> dict[str, tuple]:
+    fields = registered_fields(base)
+    parent = {d: d for d in fields}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for d, r in fields.items():
+        for e in (r["registrant_email"], r["tech_email"]):
+            e = (e or "").strip().lower()
+            if not e:
+                continue
+            if e in owner:
+                a, b = find(owner[e]), find(d)
+                parent[max(a, b)] = min(a, b)
+            else:
+                owner[e] = d
+    emailed = {d for d, r in fields.items() if (r["registrant_email"] or "").strip() or (r["tech_email"] or "").strip()}
+    groups = defaultdict(list)
+    for d in emailed:
+        groups[find(d)].append(d)
+    return {d: (min(ms), len(ms)) for ms in groups.values() if len(ms) >= 2 for d in ms}

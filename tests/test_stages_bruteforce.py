@@ -108,3 +108,8 @@ def test_crawl_depth_profile(spark, base):
             len(values), sum(v == 1 for v in values), sum(v >= 300 for v in values), max(values)
         )
         assert abs(r["avg_pages"] - sum(values) / len(values)) < 1e-9
+
+
+def test_ownership_groups(spark, base):
+    got = {r["domain"]: (r["group_id"], r["group_size"]) for r in queries.ownership_groups(spark, base).collect()}
+    assert got == bf.ownership_groups(base)
