@@ -8,7 +8,9 @@ under ``spark.sql.warehouse.dir``.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,16 +124,29 @@ def input_fingerprint(spark: SparkSession, base: str, tables: list[str]) -> str:
     return source_digest("\n".join(sorted(parts)))
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this package's source, so a new library version never reuses old outputs."""
+    root = pathlib.Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode("utf-8"))
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def reuse_stage(spark: SparkSession, name: str, base: str, tables: list[str], build) -> DataFrame:
     """Stage table ``name`` of ``base``, built once per version of its inputs.
 
-    The table is keyed by a fingerprint of its input files, so a changed input
-    builds a new one.  Each build writes its own ``v-<id>`` folder and readers
+    The table is keyed by a fingerprint of its input files and by the library
+    version (:func:`code_digest`), so a changed input or changed code builds a
+    new one.  Each build writes its own ``v-<id>`` folder and readers
     take the first complete one, so two jobs building at once never mix files.
     """
     import uuid
 
-    root = f"{shared_root(spark)}/stages/{name}/{source_digest(base)}-{input_fingerprint(spark, base, tables)}"
+    key = f"{source_digest(base)}-{input_fingerprint(spark, base, tables)}-{code_digest()}"
+    root = f"{shared_root(spark)}/stages/{name}/{key}"
     done = _complete_versions(spark, root)
     if not done:
         path = f"{root}/v-{uuid.uuid4().hex}"
