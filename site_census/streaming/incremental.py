@@ -9,9 +9,10 @@ run resumes where it left off and a rerun adds nothing.
 Two sink shapes are used:
 
 * **Keyed state** (audit outcomes, page counts, subdomain counts, latest DNS
-  captures): a streaming aggregation keeps one state row per key; in complete
-  mode every micro-batch rewrites the stage table from that state, so a key's
-  outcome is updated in place and a replayed batch writes the same table.
+  captures): a streaming aggregation keeps one state row per key; in update
+  mode a micro-batch carries the keys it changed, and only the hash buckets of
+  the stage table holding them are rewritten, so outcomes are updated in place
+  at a cost that follows the change, and a replayed batch writes the same rows.
 * **Write once** (registration fields, domain table): each micro-batch takes
   the keys it carries that the output does not hold yet and appends them; a
   replayed batch finds its keys already written and adds nothing.
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from site_census.operators import audit, dns, domains as dom, pages, rdap, subdomains
+from site_census.session import checkpoint
 from site_census.sources.archives import archive_lines
 
 # Files taken per micro-batch by default.
@@ -82,27 +84,56 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
 # ------------------------------------------------------------------ sinks ---
 
 
+# Hash buckets of a keyed stage table; a micro-batch rewrites only the buckets
+# that hold keys it changed.
+UPSERT_BUCKETS = 64
+
+
 def run_keyed_state(
-    aggregated: DataFrame, finish: Callable[[DataFrame], DataFrame], output: str, checkpoint: str
+    aggregated: DataFrame, finish: Callable[[DataFrame], DataFrame], output: str, checkpoint_dir: str,
+    key: str | list[str] = "domain", buckets: int = UPSERT_BUCKETS,
 ) -> DataFrame:
-    """Run a streaming aggregation; each batch rewrites ``output`` from all state."""
+    """Run a streaming aggregation and upsert each batch's changed keys into ``output``.
+
+    The aggregation runs in update mode, so a batch carries only the keys whose
+    state changed.  ``output`` is partitioned into hash buckets of the key; a
+    batch reads the buckets it touches, replaces its keys there, and writes
+    those buckets back with dynamic partition overwrite.  A replayed batch
+    writes the same rows again.
+    """
+    spark = aggregated.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(output)
+        rows = finish(batch).withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        if path_exists(spark, output):
+            touched = rows.select("_bucket").distinct()
+            kept = (
+                spark.read.parquet(output)
+                .join(touched, "_bucket", "left_semi")
+                .join(rows.select(*keys), keys, "left_anti")
+            )
+            rows = checkpoint(kept.unionByName(rows))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(output)
+        )
 
     query = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        aggregated.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return aggregated.sparkSession.read.parquet(output)
+    return spark.read.parquet(output).drop("_bucket")
 
 
 def run_write_once(
-    stream: DataFrame, build: Callable[[DataFrame, int], DataFrame], key: str, output: str, checkpoint: str,
+    stream: DataFrame, build: Callable[[DataFrame, int], DataFrame], key: str, output: str, checkpoint_dir: str,
     empty_schema: str,
 ) -> DataFrame:
     """Append the rows of keys not yet in ``output``; each key is written once."""
@@ -116,7 +147,7 @@ def run_write_once(
         rows.write.mode("append").parquet(output)
 
     query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
@@ -142,36 +173,37 @@ def current_generation(spark: SparkSession, root: str, reset: bool, needs_output
 # ----------------------------------------------------------------- stages ---
 
 
-def audit_outcomes_stream(attempts: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def audit_outcomes_stream(attempts: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Per-domain audit outcome, updated in place as attempts arrive."""
-    return run_keyed_state(audit.outcome_per_domain(attempts), audit.outcome_columns, output, checkpoint)
+    return run_keyed_state(audit.outcome_per_domain(attempts), audit.outcome_columns, output, checkpoint_dir)
 
 
-def page_counts_stream(logs: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def page_counts_stream(logs: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Per-domain log page count (latest capture wins), updated as logs arrive."""
     return run_keyed_state(
-        pages.latest_logs(logs), lambda b: b.select("domain", pages.log_page_count().alias("pages_count")), output, checkpoint
+        pages.latest_logs(logs), lambda b: b.select("domain", pages.log_page_count().alias("pages_count")), output, checkpoint_dir
     )
 
 
-def subdomain_counts_stream(results: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def subdomain_counts_stream(results: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Per-domain subdomain count from finder output as it arrives."""
     return run_keyed_state(
         subdomains.source_counts(results),
         lambda b: subdomains.chosen_source(b).select("domain", "subdomain_count"),
         output,
-        checkpoint,
+        checkpoint_dir,
     )
 
 
-def latest_dns_stream(responses: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def latest_dns_stream(responses: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Latest capture of every DNS question, kept as resolver output arrives."""
     order = F.struct("captured_at", "stdout")
     latest = responses.groupBy("qname", "qtype").agg(
         F.max_by(F.struct("stdout", "error", "captured_at"), order).alias("_l")
     )
     return run_keyed_state(
-        latest, lambda b: b.select("qname", "qtype", "_l.stdout", "_l.error", "_l.captured_at"), output, checkpoint
+        latest, lambda b: b.select("qname", "qtype", "_l.stdout", "_l.error", "_l.captured_at"), output, checkpoint_dir,
+        key=["qname", "qtype"],
     )
 
 
@@ -186,7 +218,7 @@ REGISTRATION_SCHEMA = "rdap_link string, " + ", ".join(
 )
 
 
-def registration_stream(responses: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def registration_stream(responses: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Registration fields per link, written once from its first saved attempt."""
 
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -194,13 +226,13 @@ def registration_stream(responses: DataFrame, output: str, checkpoint: str) -> D
         return parsed.select("rdap_link", *rdap.FIELDS_WITH_ADDRESS)
 
     saved = responses.filter(rdap.is_saved())
-    return run_write_once(saved, build, "rdap_link", output, checkpoint, REGISTRATION_SCHEMA)
+    return run_write_once(saved, build, "rdap_link", output, checkpoint_dir, REGISTRATION_SCHEMA)
 
 
 DOMAIN_TABLE_SCHEMA = "domain string, count bigint, tld string, rdap string, rdap_link string"
 
 
-def domain_links_stream(archives: DataFrame, servers: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def domain_links_stream(archives: DataFrame, servers: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Domain table built as archives arrive; each domain is written once.
 
     ``count`` is the number of domain lines in all archives processed up to
@@ -231,4 +263,4 @@ def domain_links_stream(archives: DataFrame, servers: DataFrame, output: str, ch
         lines.unpersist()
         return out
 
-    return run_write_once(archives, build, "domain", output, checkpoint, DOMAIN_TABLE_SCHEMA)
+    return run_write_once(archives, build, "domain", output, checkpoint_dir, DOMAIN_TABLE_SCHEMA)
