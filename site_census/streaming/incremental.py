@@ -134,17 +134,22 @@ def run_keyed_state(
 
 def run_write_once(
     stream: DataFrame, build: Callable[[DataFrame, int], DataFrame], key: str, output: str, checkpoint_dir: str,
-    empty_schema: str,
+    empty_schema: str, buckets: int = UPSERT_BUCKETS,
 ) -> DataFrame:
-    """Append the rows of keys not yet in ``output``; each key is written once."""
+    """Append the rows of keys not yet in ``output``; each key is written once.
+
+    ``output`` is partitioned into hash buckets of the key, and a batch checks
+    only the buckets its keys fall in (at most ``buckets`` ids).
+    """
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = build(batch, batch_id)
+        rows = build(batch, batch_id).withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
         if path_exists(spark, output):
-            done = spark.read.schema(empty_schema).parquet(output).select(key)
+            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+            done = spark.read.parquet(output).filter(F.col("_bucket").isin(touched)).select(key)
             rows = rows.join(done, key, "left_anti")
-        rows.write.mode("append").parquet(output)
+        rows.write.mode("append").partitionBy("_bucket").parquet(output)
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -155,7 +160,8 @@ def run_write_once(
     query.awaitTermination()
     if not path_exists(spark, output):
         return spark.createDataFrame([], empty_schema)
-    return spark.read.schema(empty_schema).parquet(output)
+    columns = [f.split()[0] for f in empty_schema.split(", ")]
+    return spark.read.parquet(output).select(*columns)
 
 
 def current_generation(spark: SparkSession, root: str, reset: bool, needs_output: bool = True) -> str:
