@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
-    master: str = "local[8]",
+    master: str | None = "local[8]",
     app_name: str = "site_census",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
