@@ -16,6 +16,8 @@ FACETS = ["tld", "registrar_name", "registrar_country"]
 PREFERRED_SUFFIX = ".nl"
 # Below this estimate, a per-TLD distinct count is computed exactly.
 EXACT_BELOW = 200
+# HLL sketch size (log2 of buckets): relative standard error about 1.04 / 2**(14 / 2), i.e. 0.8%.
+HLL_LG_K = 14
 
 
 def facet_values(inventory: DataFrame) -> DataFrame:
@@ -32,15 +34,15 @@ def sites_per_tld(rows: DataFrame) -> DataFrame:
     return rows.groupBy("tld").agg(F.countDistinct("domain").alias("site_count"))
 
 
-def approx_sites_per_tld(rows: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_sites_per_tld(rows: DataFrame, lg_k: int = HLL_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct domains per TLD, exact for small groups.
 
-    HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
-    group, so a huge TLD costs no more memory than a small one.  Groups whose
-    estimate is under ``exact_below`` are recounted exactly; only their rows
-    take part in that second, small aggregation.
+    A HyperLogLog sketch (``hll_sketch_agg``) per group has a fixed size, so a
+    huge TLD costs no more memory than a small one, and partial sketches merge
+    map-side.  Groups whose estimate is under ``exact_below`` are recounted
+    exactly; only their rows take part in that second, small aggregation.
     """
-    approx = rows.groupBy("tld").agg(F.approx_count_distinct("domain", rsd).alias("_approx"))
+    approx = rows.groupBy("tld").agg(F.hll_sketch_estimate(F.hll_sketch_agg("domain", lg_k)).alias("_approx"))
     # Joins against per-TLD aggregates are planned as shuffle joins; adaptive
     # execution turns them into broadcasts once the aggregate's measured size
     # is known to be small, without computing it twice.
