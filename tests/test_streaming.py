@@ -17,10 +17,12 @@ from site_census.plans import incremental, queries, stages
 from tests.helpers import diff, rows_of_spark
 
 
-@pytest.fixture
-def arrivals(data_dir):
+@pytest.fixture(params=["sf0.01", "odd"])
+def arrivals(request, data_dir):
     """Copy a table into a folder of part files that arrive one by one."""
-    source = os.path.join(data_dir, "sf0.01")
+    source = os.path.join(data_dir, request.param)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {request.param} tables")
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
     def split(name: str, parts: int, sort_by: list[str] | None = None) -> list:
