@@ -11,11 +11,13 @@ large share of the pages is still spread over all tasks.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ _BATCH_ROWS = 8192
 CRAWL_CAP = 300
 MAX_DEPTH = 5
 
+# The anchor parser runs on executors; shipping it by value means the
+# executors need only pyarrow and the standard library, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _AnchorParser(HTMLParser):
     """Collects ``<a href>`` values and the first ``<base href>`` of a page."""

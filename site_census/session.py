@@ -22,7 +22,11 @@ def build_session(
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs are tuned for."""
+    """Build (or reuse) a session with the settings the jobs are tuned for.
+
+    ``checkpoint_dir`` is used only when the session does not already name a
+    shared folder in ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -37,12 +41,14 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoint_dir and not configured and spark.sparkContext.getCheckpointDir() is None:
+        # Only where the cluster names no shared folder (a laptop, a test run).
+        spark.sparkContext.setCheckpointDir(checkpoint_dir.rstrip("/") + "/checkpoints")
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -9,10 +9,12 @@ memory whole.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 LINE_SCHEMA = "archive string, member string, line_no bigint, domain string"
@@ -21,6 +23,10 @@ _ARROW_LINE_SCHEMA = pa.schema(
 )
 _BATCH_ROWS = 8192
 
+# The unpacking functions run on executors; shipping them by value means the
+# executors need only pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """All ``*.zip`` files under ``path`` (nested folders included) as binary rows.
