@@ -3,7 +3,8 @@
 Each function takes a session and ``base``, a folder of ``<name>.parquet``
 input tables, and returns a DataFrame.  Queries that produce a stage table
 write it to the shared folder (see :mod:`site_census.session`) and return
-what they wrote, read back.
+what they wrote, read back; the shared stages of :mod:`site_census.plans.stages`
+are written once per input and library version.
 """
 
 from __future__ import annotations
@@ -42,8 +43,7 @@ def rdap_server_map(spark: SparkSession, base: str) -> DataFrame:
 
 def domain_link_table(spark: SparkSession, base: str) -> DataFrame:
     """Domain table: total count, TLD, registration server and look-up link; written."""
-    rows = stages.domain_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS)
-    return save_table(rows, "domain_table", base)
+    return stages.domain_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS)
 
 
 def seed_urls(spark: SparkSession, base: str) -> DataFrame:
@@ -88,16 +88,14 @@ def load_raw_data(spark: SparkSession, base: str) -> DataFrame:
 
 def registration_table(spark: SparkSession, base: str) -> DataFrame:
     """Domain-table rows with the twenty registration fields of a saved look-up; written."""
-    rows = stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS)
-    return save_table(rows, "registration_table", base)
+    return stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS)
 
 
 def registration_table_no_address(spark: SparkSession, base: str) -> DataFrame:
     """The registration stage without the registrar's address fields; written."""
-    rows = stages.registration_rows(spark, base, address=False).select(
+    return stages.registration_rows(spark, base, address=False).select(
         *dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITHOUT_ADDRESS
     )
-    return save_table(rows, "registration_table_no_address", base)
 
 
 def rdap_entity_contacts(spark: SparkSession, base: str) -> DataFrame:
