@@ -71,3 +71,34 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_crawl_and_ranks_do_not_depend_on_partitioning(spark, data_dir):
+    from site_census.operators import domains as dom, inventory, links
+    from site_census.sources.archives import archive_lines
+
+    base = f"{data_dir}/sf0.01"
+    stored = spark.read.parquet(f"{base}/web_pages.parquet")
+    found = links.page_links(stored)
+    seeds = stored.select(F.regexp_extract("url", r"^(https://[^/]*)", 1).alias("seed")).distinct().filter("seed != ''")
+    seeds = seeds.select(F.col("seed").alias("domain"), "seed")
+    inv = spark.read.parquet(f"{base}/inventory_rows.parquet")
+    lines = archive_lines(spark.read.parquet(f"{base}/list_archives.parquet"))
+
+    def run():
+        return (
+            sorted(map(tuple, links.reachable_pages_capped(seeds, stored, found, cap=50).collect())),
+            sorted(map(tuple, dom.priority_order(lines).collect())),
+            sorted(map(tuple, inventory.facet_values(inv).collect())),
+        )
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
+    assert max(n for _, n in one[0]) > 1
