@@ -204,7 +204,6 @@ def complete_table(spark: SparkSession, base: str) -> DataFrame:
     registration rows, so repeated list lines do not multiply the stage work.
     """
     rows = stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS)
-    names = stages.registered_names(spark, base).select("domain")
     per_domain = (
         stages.subdomain_stage(spark, base)
         .join(stages.dns_stage(spark, base), "domain", "left")
@@ -261,7 +260,6 @@ def accessibility_by_tld(spark: SparkSession, base: str) -> DataFrame:
 
 def page_count_by_method(spark: SparkSession, base: str) -> DataFrame:
     """Log-based and crawl-based page counts per registered domain, and their difference."""
-    names = _names(spark, base)
     logged = stages.page_stage(spark, base).withColumnRenamed("pages_count", "log_count")
     crawled = stages.crawl_stage(spark, base).withColumnRenamed("pages_count", "crawl_count")
     return logged.join(crawled, "domain", "inner").select(
