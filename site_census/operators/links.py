@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ _BATCH_ROWS = 8192
 # Page-count cap of the browser crawl and depth limit of the same-host crawl.
 CRAWL_CAP = 300
 MAX_DEPTH = 5
+# Sites with at most this many usable edges are searched inside one task.
+LOCAL_EDGE_LIMIT = 200_000
 
 # The anchor parser runs on executors; shipping it by value means the
 # executors need only pyarrow and the standard library, not this package.
@@ -162,21 +165,61 @@ def _crawl_edges(pages: DataFrame, links: DataFrame) -> DataFrame:
     return own.unionByName(via_slash)
 
 
-def reachable_pages_capped(seeds: DataFrame, pages: DataFrame, links: DataFrame, cap: int = CRAWL_CAP) -> DataFrame:
-    """``domain, pages_count``: URLs reachable from each seed under its prefix, capped.
+def site_subgraphs(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """``domain, seed, key, dst``: the edges each site's crawl can use.
 
-    ``seeds`` has ``domain`` and ``seed`` (the start URL, also the prefix).  The
-    seed and reached pages that fail to load count, so the minimum is 1.  A
-    site stops expanding once it has ``cap`` URLs.
+    A site's crawl only visits URLs that start with its seed, so an edge
+    belongs to a site when both ends start with the seed.  Sites are found
+    per URL authority: each distinct authority of an edge key is expanded to
+    its prefixes (bounded by the authority's length) and equi-joined with the
+    seeds, so no edge is compared with every site.
+    """
+    sites = seeds.select("domain", "seed").distinct()
+    keyed = edges.withColumn("_auth", F.regexp_extract("key", r"^https://([^/?#]*)", 1)).filter(F.col("_auth") != "")
+    auths = keyed.select("_auth").distinct()
+    candidates = auths.select(
+        "_auth", F.explode(F.sequence(F.lit(1), F.length("_auth"))).alias("_i")
+    ).select("_auth", F.expr("concat('https://', substring(_auth, 1, _i))").alias("seed"))
+    owners = candidates.join(sites, "seed")
+    return (
+        keyed.join(owners, "_auth")
+        .filter(F.col("key").startswith(F.col("seed")) & F.col("dst").startswith(F.col("seed")))
+        .select("domain", "seed", "key", "dst")
+    )
+
+
+def _local_search(cap: int):
+    """Per-site search inside one task: the size of the reachable set, capped."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        seed = pdf["seed"].iloc[0]
+        adjacency: dict[str, list[str]] = {}
+        for key, dst in zip(pdf["key"], pdf["dst"]):
+            adjacency.setdefault(key, []).append(dst)
+        seen = {seed}
+        todo = [seed]
+        while todo and len(seen) < cap:
+            for nxt in adjacency.get(todo.pop(), ()):
+                if nxt not in seen:
+                    seen.add(nxt)
+                    todo.append(nxt)
+                    if len(seen) >= cap:
+                        break
+        return pd.DataFrame({"domain": [pdf["domain"].iloc[0]], "pages_count": [min(cap, len(seen))]})
+
+    return run
+
+
+def _frontier_rounds(sites: DataFrame, site_edges: DataFrame, cap: int) -> DataFrame:
+    """``domain, pages_count`` by distributed rounds, for sites too large for one task.
 
-    Each round is one job: the edges are hash-partitioned by URL once, the
-    visited set carries the round that reached each URL, and the frontier is
-    the last round's rows of the materialised visited set.
+    Each round is one job: the edges are hash-partitioned by (site, URL) once,
+    the visited set carries the round that reached each URL, and the frontier
+    is the last round's rows of the materialised visited set.
     """
-    spark = seeds.sparkSession
+    spark = sites.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = checkpoint(_crawl_edges(pages, links).repartition(parts, "key"))
-    sites = seeds.select("domain", "seed").distinct()
+    edges = checkpoint(site_edges.repartition(parts, "domain", "key"))
     visited = checkpoint(sites.select("domain", "seed", F.col("seed").alias("url"), F.lit(0).alias("round")))
     last = 0
     while True:
@@ -184,21 +227,53 @@ def reachable_pages_capped(seeds: DataFrame, pages: DataFrame, links: DataFrame,
         sizes = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
         active = frontier.join(sizes.filter(F.col("_n") < cap).select("domain"), "domain", "left_semi")
         step = (
-            active.join(edges, active["url"] == edges["key"], "inner")
-            .filter(F.col("dst").startswith(F.col("seed")))
-            .select("domain", "seed", F.col("dst").alias("url"))
+            active.join(edges.drop("seed"), (active["domain"] == edges["domain"]) & (active["url"] == edges["key"]))
+            .select(active["domain"], "seed", F.col("dst").alias("url"))
             .distinct()
         )
         new = step.join(visited.select("domain", "url"), ["domain", "url"], "left_anti")
-        nxt = checkpoint(visited.unionByName(new.withColumn("round", F.lit(last + 1))))
         last += 1
-        visited = nxt
+        visited = checkpoint(visited.unionByName(new.withColumn("round", F.lit(last))))
         if visited.filter(F.col("round") == last).isEmpty():
             break
     counts = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
     return counts.select("domain", F.least(F.col("_n"), F.lit(cap)).cast("long").alias("pages_count"))
 
 
+def reachable_pages_capped(
+    seeds: DataFrame, pages: DataFrame, links: DataFrame, cap: int = CRAWL_CAP, local_edges: int = LOCAL_EDGE_LIMIT
+) -> DataFrame:
+    """``domain, pages_count``: URLs reachable from each seed under its prefix, capped.
+
+    ``seeds`` has ``domain`` and ``seed`` (the start URL, also the prefix).  The
+    seed and reached pages that fail to load count, so the minimum is 1.
+
+    Sites whose usable edges number at most ``local_edges`` (counted first, so
+    the bound is proven) are searched inside one task each with
+    ``applyInPandas``; larger sites advance together in distributed frontier
+    rounds, retired once they reach ``cap``.  A site with no usable edge
+    reaches only its seed.
+    """
+    sites = seeds.select("domain", "seed").distinct()
+    sub = checkpoint(site_subgraphs(sites, _crawl_edges(pages, links)))
+    sizes = sub.groupBy("domain").agg(F.count(F.lit(1)).alias("_edges"))
+    small = sizes.filter(F.col("_edges") <= local_edges).select("domain")
+    large = sizes.filter(F.col("_edges") > local_edges).select("domain")
+    local = sub.join(small, "domain", "left_semi").groupBy("domain").applyInPandas(
+        _local_search(cap), "domain string, pages_count long"
+    )
+    big_sites = sites.join(large, "domain", "left_semi")
+    parts = [local]
+    if not big_sites.isEmpty():
+        parts.append(_frontier_rounds(big_sites, sub.join(large, "domain", "left_semi"), cap))
+    lone = sites.join(sizes, "domain", "left_anti").select("domain", F.lit(1).cast("long").alias("pages_count"))
+    parts.append(lone)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def site_seeds(pages: DataFrame) -> DataFrame:
     """One seed per distinct scheme and host of the stored URLs: ``seed``."""
     origin = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
