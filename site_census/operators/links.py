@@ -282,31 +282,89 @@ def site_seeds(pages: DataFrame) -> DataFrame:
     )
 
 
-def reachable_pages_by_depth(seeds: DataFrame, links: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """``seed, url, depth``: pages within ``max_depth`` same-host links of each seed.
+def _local_depths(max_depth: int):
+    """Per-seed breadth-first search inside one task: shortest depth of each URL."""
 
-    A link is followed when it is http(s) with the seed's host and port
-    (case-insensitive), fragment removed; shortest depth is kept.  One job per
-    depth, as in :func:`reachable_pages_capped`.
-    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        seed = pdf["seed"].iloc[0]
+        adjacency: dict[str, list[str]] = {}
+        for src, dst in zip(pdf["src"], pdf["dst"]):
+            if src is not None:
+                adjacency.setdefault(src, []).append(dst)
+        depth = {seed: 0}
+        level = [seed]
+        for d in range(1, max_depth + 1):
+            nxt = []
+            for url in level:
+                for target in adjacency.get(url, ()):
+                    if target not in depth:
+                        depth[target] = d
+                        nxt.append(target)
+            if not nxt:
+                break
+            level = nxt
+        return pd.DataFrame({"seed": seed, "url": list(depth), "depth": list(depth.values())})
+
+    return run
+
+
+def _depth_rounds(seeds: DataFrame, follow: DataFrame, max_depth: int) -> DataFrame:
+    """``seed, url, depth`` by distributed rounds (one job per depth), for large sites."""
     spark = seeds.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    follow = links.select(
-        "src", _strip_fragment(F.col("dst")).alias("dst"), F.lower(url_authority(F.col("dst"))).alias("_auth")
-    ).filter(F.lower(F.col("dst")).rlike("^https?://"))
-    follow = checkpoint(follow.distinct().repartition(parts, "src"))
-    start = seeds.select("seed", F.lower(url_authority(F.col("seed"))).alias("_seed_auth"))
-    visited = checkpoint(start.select("seed", "_seed_auth", F.col("seed").alias("url"), F.lit(0).alias("depth")))
+    follow = checkpoint(follow.repartition(parts, "src"))
+    visited = checkpoint(seeds.select("seed", F.col("seed").alias("url"), F.lit(0).alias("depth")))
     for depth in range(1, max_depth + 1):
         frontier = visited.filter(F.col("depth") == depth - 1)
         step = (
-            frontier.join(follow, frontier["url"] == follow["src"], "inner")
-            .filter(F.col("_auth") == F.col("_seed_auth"))
-            .select("seed", "_seed_auth", F.col("dst").alias("url"))
+            frontier.join(follow.drop("seed"), (frontier["url"] == follow["src"]) & (frontier["seed"] == follow["_for"]))
+            .select(frontier["seed"], F.col("dst").alias("url"))
             .distinct()
         )
         new = step.join(visited.select("seed", "url"), ["seed", "url"], "left_anti")
         visited = checkpoint(visited.unionByName(new.withColumn("depth", F.lit(depth))))
         if visited.filter(F.col("depth") == depth).isEmpty():
             break
-    return visited.select("seed", "url", F.col("depth").cast("int").alias("depth"))
+    return visited
+
+
+def reachable_pages_by_depth(
+    seeds: DataFrame, links: DataFrame, max_depth: int = MAX_DEPTH, local_edges: int = LOCAL_EDGE_LIMIT
+) -> DataFrame:
+    """``seed, url, depth``: pages within ``max_depth`` same-host links of each seed.
+
+    A link is followed when it is http(s) with the seed's host and port
+    (case-insensitive), fragment removed; shortest depth is kept.  Every
+    followed link has its source and target on the seed's authority, so the
+    links are assigned to seeds by an equi-join on the lower-cased authority.
+    Seeds with at most ``local_edges`` such links (counted first) are searched
+    inside one task each; larger ones advance in distributed rounds.
+    """
+    seeds = seeds.select("seed", F.lower(url_authority(F.col("seed"))).alias("_seed_auth")).distinct()
+    follow = links.select(
+        "src", _strip_fragment(F.col("dst")).alias("dst"), F.lower(url_authority(F.col("dst"))).alias("_auth")
+    ).filter(F.lower(F.col("dst")).rlike("^https?://") & (F.lower(url_authority(F.col("src"))) == F.col("_auth")))
+    sub = checkpoint(
+        follow.join(seeds, follow["_auth"] == seeds["_seed_auth"]).select(F.col("seed").alias("_for"), "src", "dst").distinct()
+    )
+    sizes = sub.groupBy("_for").agg(F.count(F.lit(1)).alias("_edges"))
+    small = sizes.filter(F.col("_edges") <= local_edges).select("_for")
+    large = sizes.filter(F.col("_edges") > local_edges).select("_for")
+    local = (
+        sub.join(small, "_for", "left_semi")
+        .withColumnRenamed("_for", "seed")
+        .groupBy("seed")
+        .applyInPandas(_local_depths(max_depth), "seed string, url string, depth int")
+    )
+    parts = [local]
+    big = seeds.join(large, seeds["seed"] == large["_for"], "left_semi")
+    if not big.isEmpty():
+        parts.append(_depth_rounds(big, sub.join(large, "_for", "left_semi"), max_depth))
+    lone = seeds.join(sizes, seeds["seed"] == sizes["_for"], "left_anti").select(
+        "seed", F.col("seed").alias("url"), F.lit(0).alias("depth")
+    )
+    parts.append(lone)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out.select("seed", "url", F.col("depth").cast("int").alias("depth"))

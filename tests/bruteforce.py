@@ -358,3 +358,33 @@ def ownership_groups(base: str) -> dict[str, tuple]:
     for d in emailed:
         groups[find(d)].append(d)
     return {d: (min(ms), len(ms)) for ms in groups.values() if len(ms) >= 2 for d in ms}
+
+
+def pages_by_depth(base: str, max_depth: int = 5) -> set[tuple]:
+    def authority(u):
+        m = re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", u)
+        return m.group(1).lower() if m else ""
+
+    out_links = defaultdict(list)
+    for src, _, dst in page_links(base):
+        out_links[src].append(re.sub(r"#.*$", "", dst, flags=re.S))
+    seeds = set()
+    for r in table(base, "web_pages"):
+        m = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", r["url"])
+        if m and m.group(1):
+            seeds.add(m.group(1) + "/")
+    rows = set()
+    for seed in seeds:
+        auth = authority(seed)
+        depth = {seed: 0}
+        level = [seed]
+        for d in range(1, max_depth + 1):
+            nxt = []
+            for u in level:
+                for v in out_links.get(u, ()):
+                    if v.lower().startswith(("http://", "https://")) and authority(v) == auth and v not in depth:
+                        depth[v] = d
+                        nxt.append(v)
+            level = nxt
+        rows |= {(seed, u, d) for u, d in depth.items()}
+    return rows

@@ -113,3 +113,9 @@ def test_crawl_depth_profile(spark, base):
 def test_ownership_groups(spark, base):
     got = {r["domain"]: (r["group_id"], r["group_size"]) for r in queries.ownership_groups(spark, base).collect()}
     assert got == bf.ownership_groups(base)
+
+
+def test_pages_by_depth(spark, base):
+    got = {tuple(r) for r in queries.pages_by_depth(spark, base).collect()}
+    want = bf.pages_by_depth(base)
+    assert got == want, (sorted(got - want)[:3], sorted(want - got)[:3])
