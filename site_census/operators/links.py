@@ -2,11 +2,12 @@
 
 Anchor extraction is the one HTML step and runs in ``mapInArrow`` with the
 standard ``html.parser`` (script contents and comments are not markup there)
-and ``urljoin``.  Everything after it is DataFrame work: reachability is a
-frontier loop of joins, each round adding the links of newly reached pages,
-with the visited set checkpointed every round so lineage stays short.  All
-sites advance together, and the join is keyed by URL, so one site holding a
-large share of the pages is still spread over all tasks.
+and ``urljoin``.  Reachability first assigns links to the sites that can use
+them (equi-joins on URL authorities).  A site whose link set is small (a
+counted, bounded number of edges) is searched inside one task; larger sites
+advance together in a frontier loop of joins, one job per round, with the
+visited set checkpointed every round, so a site holding a large share of the
+pages is spread over all tasks.
 """
 
 from __future__ import annotations
