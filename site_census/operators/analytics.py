@@ -33,6 +33,7 @@ def _normalize_names(items: Column) -> Column:
 
 
 def registrar_share_by_tld(domains: DataFrame) -> DataFrame:
+    """Domains per (TLD, registrar) and their share of the TLD's domains."""
     per = domains.groupBy("tld", "registrar_name").agg(F.count(F.lit(1)).alias("domains"))
     # One row per (tld, registrar) remains, so a window per TLD is small.
     total = F.sum("domains").over(Window.partitionBy("tld"))
@@ -40,18 +41,21 @@ def registrar_share_by_tld(domains: DataFrame) -> DataFrame:
 
 
 def registrations_by_year(domains: DataFrame) -> DataFrame:
+    """Domains per TLD and registration year (NULL when the date has no 4-digit year)."""
     head = F.substring("registration_date", 1, 4)
     year = F.when(head.rlike("^[0-9]{4}$"), head.cast("int"))
     return domains.groupBy("tld", year.alias("year")).agg(F.count(F.lit(1)).alias("domains"))
 
 
 def dnssec_adoption_by_tld(domains: DataFrame) -> DataFrame:
+    """Domains per TLD, how many have a signed delegation, and the share."""
     signed = F.sum(F.when(F.col("secureDNS_delegationSigned"), 1).otherwise(0)).cast("long")
     per = domains.groupBy("tld").agg(F.count(F.lit(1)).alias("domains"), signed.alias("signed"))
     return per.withColumn("share", (F.col("signed") / F.col("domains")).cast("double"))
 
 
 def nameserver_share(domains: DataFrame) -> DataFrame:
+    """Name servers (normalised) ranked by the domains that delegate to them."""
     names = _normalize_names(F.split("nameservers", ","))
     per = domains.select("domain", F.explode(names).alias("nameserver")).groupBy("nameserver").agg(
         F.count(F.lit(1)).alias("domains")
@@ -60,6 +64,7 @@ def nameserver_share(domains: DataFrame) -> DataFrame:
 
 
 def mail_host_share(profiles: DataFrame) -> DataFrame:
+    """Domains per mail exchanger host taken from the MX cell."""
     answers = _split_cell(F.col("nslookupMX"))
     hosts = F.transform(
         answers, lambda a: strip_one_trailing_dot(F.lower(F.regexp_extract(a, r"^\S*\s+(.*)$", 1)))
@@ -84,18 +89,21 @@ def dmarc_policy(cell: Column) -> Column:
 
 
 def dmarc_policy_by_tld(profiles: DataFrame) -> DataFrame:
+    """Distinct domains per TLD and DMARC policy."""
     return profiles.groupBy("tld", dmarc_policy(F.col("nslookuptxt_dmarc")).alias("policy")).agg(
         F.countDistinct("domain").alias("domains")
     )
 
 
 def shared_addresses(profiles: DataFrame) -> DataFrame:
+    """A-record addresses held by two or more domains, ranked."""
     rows = profiles.select("domain", F.explode(F.array_distinct(_split_cell(F.col("nslookupA")))).alias("address"))
     per = rows.groupBy("address").agg(F.count(F.lit(1)).alias("domains")).filter(F.col("domains") >= 2)
     return global_rank(per, [F.col("domains").desc(), F.col("address").asc()]).select("address", "domains", "rank")
 
 
 def nameserver_mismatch(domains: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Domains whose registry name servers and DNS name servers differ (both non-empty)."""
     rdap_ns = _normalize_names(F.split("nameservers", ","))
     dns_ns = _normalize_names(_split_cell(F.col("nslookupNS")))
     joined = domains.select("domain", "nameservers").join(profiles.select("domain", "nslookupNS"), "domain", "inner")
@@ -104,6 +112,7 @@ def nameserver_mismatch(domains: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def spf_adoption_by_tld(profiles: DataFrame) -> DataFrame:
+    """Domains per TLD, those publishing SPF, those whose TXT look-up failed, and the share."""
     cell = F.col("nslookupTXT")
     has_spf = F.exists(_split_cell(cell), lambda a: F.lower(a).startswith(SPF_PREFIX))
     per = profiles.groupBy("tld").agg(
