@@ -26,6 +26,7 @@ def named_queries() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the query, and write or show its result."""
     catalog = named_queries()
     parser = argparse.ArgumentParser(prog="site_census", description=__doc__.split("\n\n")[0])
     parser.add_argument("query", choices=sorted(catalog))

@@ -28,6 +28,7 @@ def domain_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def server_rows(spark: SparkSession, base: str) -> DataFrame:
+    """TLD-to-server rows of the bootstrap document, with service order."""
     return dom.rdap_server_rows(read_table(spark, base, "rdap_bootstrap"))
 
 
@@ -40,6 +41,7 @@ def domain_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, base: str) -> DataFrame:
+    """The registration look-up attempts of an inventory folder."""
     return read_table(spark, base, "rdap_responses")
 
 

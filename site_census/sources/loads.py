@@ -71,6 +71,7 @@ def read_table_jdbc(
 
 
 def report_name(prefix: str, run_time: dt.datetime) -> str:
+    """``<prefix>_yyyyMMdd_HHmmss`` for a run time."""
     return f"{prefix}_{run_time.strftime(REPORT_TIME_FORMAT)}"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_location(base_dir: str, name: str) -> str:
+    """Path of input table ``name`` in an inventory folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

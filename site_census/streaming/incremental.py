@@ -46,6 +46,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Does ``path`` exist on the session's file system?"""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
