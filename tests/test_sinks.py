@@ -50,3 +50,39 @@ def test_load_raw_data_replaces_table_and_registers_sorted_view(spark, data_dir)
     nl = [d for d in ordered if d.endswith(".nl")]
     assert ordered[: len(nl)] == sorted(nl) and ordered[len(nl):] == sorted(d for d in ordered if not d.endswith(".nl"))
     assert shared_root(spark)
+
+
+def test_shared_stage_is_reused_and_rebuilt_when_input_changes(spark, data_dir):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from site_census.plans import stages
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(os.path.join(data_dir, "sf0.001", "list_archives.parquet"), folder)
+    first = stages.domain_lines(spark, folder)
+    again = stages.domain_lines(spark, folder)
+    assert first.inputFiles() == again.inputFiles()
+    n = first.count()
+    # A second archive arrives: the table changes, so the stage is built anew.
+    tbl = pq.read_table(os.path.join(folder, "list_archives.parquet"))
+    extra = tbl.set_column(0, "path", pa.array(["extra/" + p for p in tbl.column("path").to_pylist()]))
+    pq.write_table(pa.concat_tables([tbl, extra]), os.path.join(folder, "list_archives.parquet"))
+    changed = stages.domain_lines(spark, folder)
+    assert changed.inputFiles() != first.inputFiles()
+    assert changed.count() == 2 * n
+
+
+def test_normalize_for_load(spark):
+    import pytest
+
+    df = spark.createDataFrame(
+        [("a.nl", 1.5, "x"), (None, 2.0, "y"), ("b.nl", float("nan"), "z")], "d string, s double, v string"
+    ).toDF(" Domain Name ", "Score", "v")
+    out = loads.normalize_for_load(df, "domain_name")
+    assert out.columns == ["domain_name", "score", "v"]
+    assert sorted(tuple(r) for r in out.collect()) == [("a.nl", "1.5", "x"), ("b.nl", None, "z")]
+    with pytest.raises(ValueError):
+        loads.normalize_for_load(df, "missing")
