@@ -297,3 +297,46 @@ WHERE http_status = 200
            WHEN NOT json_valid(body) THEN true
            ELSE json_type(body) <> 'OBJECT' END
 """
+
+
+# Registration fields compared between a link's first and latest saved response.
+CHANGE_FIELDS = ["registrar_name", "nameservers", "secureDNS_delegationSigned", "status"]
+
+
+def registration_changes(responses: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """For links saved in more than one run: fields whose value changed.
+
+    One aggregation on ``rdap_link`` keeps the first and the latest saved
+    attempt (by ``fetched_at``, then ``seq``) and the number of runs; only the
+    two chosen bodies are parsed.  One row per link and changed field.
+    """
+    fields = fields or CHANGE_FIELDS
+    order = F.struct("fetched_at", "seq")
+    payload = F.struct("body", "fetched_at", "seq")
+    ends = (
+        responses.filter(is_saved())
+        .groupBy("rdap_link")
+        .agg(
+            F.min_by(payload, order).alias("_first"),
+            F.max_by(payload, order).alias("_last"),
+            F.countDistinct("run_id").alias("_runs"),
+        )
+        .filter(F.col("_runs") >= 2)
+    )
+    first = parse_registration(ends.select("rdap_link", "_first.*"))
+    last = parse_registration(ends.select("rdap_link", "_last.*"))
+    pairs = first.select("rdap_link", *[F.col(f).cast("string").alias(f"a_{f}") for f in fields]).join(
+        last.select("rdap_link", *[F.col(f).cast("string").alias(f"b_{f}") for f in fields]), "rdap_link"
+    )
+    stacked = pairs.select(
+        "rdap_link",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(f).alias("field"), F.col(f"a_{f}").alias("first_value"), F.col(f"b_{f}").alias("latest_value"))
+                    for f in fields
+                ]
+            )
+        ),
+    )
+    return stacked.filter(~F.col("first_value").eqNullSafe(F.col("latest_value")))

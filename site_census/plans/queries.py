@@ -420,3 +420,8 @@ def crawl_depth_profile(spark: SparkSession, base: str) -> DataFrame:
     names = _names(spark, base)
     counts = stages.crawl_stage(spark, base).join(names, "domain", "inner")
     return analytics.crawl_depth_profile(counts, links.CRAWL_CAP)
+
+
+def registration_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Registration fields that changed between a link's first and latest saved look-up, across runs."""
+    return rdap.registration_changes(stages.responses(spark, base))
