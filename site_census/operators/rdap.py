@@ -307,8 +307,8 @@ def registration_changes(responses: DataFrame, fields: list[str] | None = None)
     """For links saved in more than one run: fields whose value changed.
 
     One aggregation on ``rdap_link`` keeps the first and the latest saved
-    attempt (by ``fetched_at``, then ``seq``) and the number of runs; only the
-    two chosen bodies are parsed.  One row per link and changed field.
+    attempt (by ``fetched_at``, then ``seq``) and the smallest and largest run;
+    only the two chosen bodies are parsed.  One row per link and changed field.
     """
     fields = fields or CHANGE_FIELDS
     order = F.struct("fetched_at", "seq")
@@ -319,9 +319,11 @@ def registration_changes(responses: DataFrame, fields: list[str] | None = None)
         .agg(
             F.min_by(payload, order).alias("_first"),
             F.max_by(payload, order).alias("_last"),
-            F.countDistinct("run_id").alias("_runs"),
+            F.min("run_id").alias("_first_run"),
+            F.max("run_id").alias("_last_run"),
         )
-        .filter(F.col("_runs") >= 2)
+        # Two or more runs exactly when the smallest and largest run differ.
+        .filter(F.col("_first_run") != F.col("_last_run"))
     )
     first = parse_registration(ends.select("rdap_link", "_first.*"))
     last = parse_registration(ends.select("rdap_link", "_last.*"))
