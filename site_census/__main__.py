@@ -35,9 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the environment's")
     parser.add_argument("--partitions", type=int, default=400, help="initial shuffle partitions (adaptive execution coalesces)")
+    parser.add_argument("--reset", action="store_true", help="incremental queries: start over with a new checkpoint")
     args = parser.parse_args(argv)
+    query = catalog[args.query]
+    if args.reset and "reset" not in inspect.signature(query).parameters:
+        parser.error(f"{args.query} is not incremental; --reset does not apply")
     spark = build_session(args.master, shuffle_partitions=args.partitions)
-    result = catalog[args.query](spark, args.base)
+    result = query(spark, args.base, reset=True) if args.reset else query(spark, args.base)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
