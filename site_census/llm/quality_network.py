@@ -87,7 +87,7 @@ def probability(network: ByteNetwork, best: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(best @ network.output + network.output_bias, -30, 30)))
 
 
-def fit_network(texts: pa.Array, good: np.ndarray, filters: int = 16, epochs: int = 12, seed: int = 3) -> ByteNetwork:
+def fit_network(texts: pa.Array, good: np.ndarray, filters: int = 16, updates: int = 1500, seed: int = 3) -> ByteNetwork:
     """Train by Adam on whole texts.  Without texts, every text scores one half."""
     rng = np.random.default_rng(seed)
     network = ByteNetwork(
@@ -100,10 +100,10 @@ def fit_network(texts: pa.Array, good: np.ndarray, filters: int = 16, epochs: in
     data, first = cells(*text_bytes(texts))
     params = [network.filters, network.filter_bias, network.output, np.zeros(1, np.float32)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    steps = 0
-    for epoch in range(epochs):
+    steps, batches = 0, max(1, len(good) // 32)
+    for _ in range(-(-updates // batches)):
         order = rng.permutation(len(good))
-        for batch in np.array_split(order, max(1, len(order) // 32)):
+        for batch in np.array_split(order, batches):
             spans = [np.arange(first[i], first[i + 1]) for i in batch]
             starts = np.concatenate([[0], np.cumsum([len(x) for x in spans])])
             x = data[np.concatenate(spans)]
@@ -120,7 +120,7 @@ def fit_network(texts: pa.Array, good: np.ndarray, filters: int = 16, epochs: in
             grads[1], grads[2], grads[3][0] = through.sum(axis=0), error @ best, error.sum()
             grads[0] += 1e-4 * params[0]
             steps += 1
-            rate = 0.01 * (1 - epoch / epochs)
+            rate = 0.01 * max(0.05, 1 - steps / updates)
             for p, g, (m, v) in zip(params, grads, moments):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
