@@ -49,8 +49,11 @@ def cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     padded[np.arange(len(data)) + np.repeat(first[:-1] * CELL - offsets[:-1], sizes)] = data
     n = int(first[-1])
     out = np.empty((n, CHANNELS), np.uint8)
-    place = np.repeat(np.arange(n, dtype=np.int32) * 256, CELL) + padded
-    out[:, :256] = np.bincount(place, minlength=n * 256).reshape(n, 256)
+    for i in range(0, n, 1 << 13):
+        block = padded[i * CELL : (i + (1 << 13)) * CELL]
+        rows = len(block) // CELL
+        place = np.repeat(np.arange(rows) * 256, CELL) + block
+        out[i : i + rows, :256] = np.bincount(place, minlength=rows * 256).reshape(rows, 256)
     out[:, 0] = 0
     for lag in range(1, LAGS + 1):
         same = np.zeros(len(padded), bool)
