@@ -45,6 +45,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def compress_texts(column: pa.Array) -> list[pa.Array]:
+    """``size`` in bytes and compressed ``packed`` bytes of each text, for moving texts between tasks.  Null is empty."""
+    codec = pa.Codec("zstd")
+    texts = [(text.as_py() or "").encode() for text in column]
+    return [pa.array([len(t) for t in texts], pa.int64()), pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())]
+
+
+def decompress_texts(table: pa.Table) -> pa.Array:
+    """The texts of a table with ``size`` and ``packed``."""
+    codec = pa.Codec("zstd")
+    rows = zip(table["packed"].to_pylist(), table["size"].to_pylist())
+    return pa.array([codec.decompress(p, n, asbytes=True) if n else b"" for p, n in rows], pa.large_binary()).cast(
+        pa.large_string()
+    )
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """True for the six bytes that separate words."""
     return (data == 32) | ((data >= 9) & (data <= 13))
