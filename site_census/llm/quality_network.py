@@ -170,3 +170,14 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
     )
+
+
+def keep_good(docs: DataFrame, network: ByteNetwork, good_from: float = GOOD_FROM) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose ``text`` scores ``good_from`` or more."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, limit=1 << 21):
+            best, _ = strongest(network, *cells(*text_bytes(batch["text"])))
+            yield batch.filter(pa.array(probability(network, best) >= good_from))
+
+    return docs.mapInArrow(keep, docs.schema)
