@@ -60,10 +60,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     texts of fewer than three lines stay as they are, and rows that repeat both
     id and text count as one document.
     """
-    rows = docs.select(
-        F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64("doc_id", "text").alias("copy"), F.col("text")
-    )
-    windows = line_windows(rows)
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64("doc_id", "text").alias("copy"))
+    windows = line_windows(rows.select("doc_id", "copy", "doc.text"))
     place = F.struct("doc_id", "copy", "first_line", "last_line")
     repeated = (
         windows.groupBy("window")
@@ -86,11 +84,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = rows.join(
         covered, (F.col("copy") == F.col("cut_copy")) & F.col("doc_id").eqNullSafe(F.col("cut_id")), "left"
     )
-    lines = joined.select("doc", "text", "cut", F.when(F.col("cut").isNotNull(), F.split("text", "\n")).alias("lines"))
+    lines = joined.select("doc", "cut", F.when(F.col("cut").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
     keep = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut"))
     return lines.select(
         "doc",
-        F.when(F.col("cut").isNull(), F.col("text"))
+        F.when(F.col("cut").isNull(), F.col("doc.text"))
         .otherwise(F.array_join(F.transform(keep, lambda i: F.col("lines")[i]), "\n"))
         .alias("text"),
         F.coalesce(F.size("cut"), F.lit(0)).alias("removed_lines"),
