@@ -27,7 +27,7 @@ from site_census.llm.text import compress_texts, decompress_texts, mix, span_has
 from site_census.sources.tables import read_table
 
 # Text bytes in a block: one block is in a worker's memory at a time.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 6_000_000
 # Roles of a document: its counts make the model, set the weights, or are not learned from.
 COUNTED, HELD_BACK, UNSEEN = 0, 1, 2
 _END, _START = np.uint64(0xE5D), np.uint64(0x57A127)
@@ -70,12 +70,17 @@ def terms(texts: pa.Array) -> Terms:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte, all lowest bytes first: the zeros of small values then compress to nothing."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit values as their number of used bytes, then all lowest bytes, all second bytes and so on."""
+    used = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    rows = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)
+    return bytes([used]) + rows[:, :used].T.tobytes()
 
 
 def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    used = planes[0]
+    rows = np.zeros(((len(planes) - 1) // used, 8), np.uint8)
+    rows[:, :used] = np.frombuffer(planes, np.uint8, offset=1).reshape(used, -1).T
+    return rows.view("<u8").ravel()
 
 
 def in_blocks(docs: DataFrame, role: Column, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
