@@ -25,7 +25,7 @@ from site_census.llm.vocabulary import SPLIT_PATTERN, load_ranks, rank_file, str
 from site_census.sources.tables import read_table
 
 # Pieces and token pairs that a worker remembers before it starts afresh.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 500_000
 
 
 class BytePairs:
