@@ -62,10 +62,19 @@ def url_host(c: Column | str) -> Column:
     return F.lower(F.regexp_extract(_col(c), _HOST_PATTERN, 1))
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text is valid JSON whose top-level value is an object.
+def is_json(c: Column | str) -> Column:
+    """True when the whole text is one valid JSON value.
 
-    ``json_object_keys`` is NULL for invalid JSON and for any other top-level
-    value (array, string, number, ``null``); ``{}`` gives an empty array.
+    Spark's parser stops at the end of the first value, so the text is parsed
+    inside a list and inside an object: what follows the value breaks one of them.
     """
-    return F.coalesce(F.json_object_keys(_col(c)).isNotNull(), F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"x":'), _col(c), F.lit("}")), "x string", strict)["x"]
+    null = F.trim(_col(c)) == "null"
+    return F.coalesce((F.size(listed) == 1) & (held.isNotNull() | null), F.lit(False))
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True when the text is valid JSON whose top-level value is an object."""
+    return is_json(c) & F.coalesce(_col(c).rlike(r"^[ \t\r\n]*\{"), F.lit(False))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from site_census.functions.text import after_last_dot, strip
-from site_census.operators.ordering import broadcast_if_small, global_rank
+from site_census.operators.ordering import global_rank
 from site_census.session import checkpoint
 
 BOOTSTRAP_SCHEMA = "services array<array<array<string>>>"
@@ -68,7 +68,7 @@ def with_rdap_link(df: DataFrame) -> DataFrame:
 
 def join_rdap_servers(domains: DataFrame, servers: DataFrame) -> DataFrame:
     """Left join on ``tld`` (exact): NULL ``rdap`` when unmapped, one row per server."""
-    return domains.join(broadcast_if_small(servers), "tld", "left")
+    return domains.join(servers, "tld", "left")
 
 
 def domain_link_rows(lines: DataFrame, servers: DataFrame, materialized: bool = False) -> DataFrame:

@@ -3,11 +3,10 @@
 Anchor extraction is the one HTML step and runs in ``mapInArrow`` with the
 standard ``html.parser`` (script contents and comments are not markup there)
 and ``urljoin``.  Reachability first assigns links to the sites that can use
-them (equi-joins on URL authorities).  A site whose link set is small (a
-counted, bounded number of edges) is searched inside one task; larger sites
-advance together in a frontier loop of joins, one job per round, with the
-visited set checkpointed every round, so a site holding a large share of the
-pages is spread over all tasks.
+them (equi-joins on URL authorities).  All sites then advance together in a
+frontier loop of joins, one job per round, with the visited set checkpointed
+every round, so a site holding a large share of the pages is spread over all
+tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -32,8 +30,6 @@ _BATCH_ROWS = 8192
 # Page-count cap of the browser crawl and depth limit of the same-host crawl.
 CRAWL_CAP = 300
 MAX_DEPTH = 5
-# Sites with at most this many usable edges are searched inside one task.
-LOCAL_EDGE_LIMIT = 200_000
 
 # The anchor parser runs on executors; shipping it by value means the
 # executors need only pyarrow and the standard library, not this package.
@@ -62,16 +58,20 @@ class _AnchorParser(HTMLParser):
 
     handle_startendtag = handle_starttag
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` is a comment up to the next ``>`` in HTML, whatever it says."""
+        return self.parse_bogus_comment(i)
+
 
 def anchors_of(url: str, html: str) -> list[str]:
     """Absolute targets of the page's anchors, in document order."""
     parser = _AnchorParser()
+    parser.feed(html)
+    parser.close()
     try:
-        parser.feed(html)
-        parser.close()
-    except Exception:
-        pass
-    base = urljoin(url, parser.base) if parser.base else url
+        base = urljoin(url, parser.base) if parser.base else url
+    except ValueError:  # a base that is no URL counts for nothing
+        base = url
     out = []
     for href in parser.hrefs:
         href = href.strip()
@@ -189,30 +189,8 @@ def site_subgraphs(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _local_search(cap: int):
-    """Per-site search inside one task: the size of the reachable set, capped."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        seed = pdf["seed"].iloc[0]
-        adjacency: dict[str, list[str]] = {}
-        for key, dst in zip(pdf["key"], pdf["dst"]):
-            adjacency.setdefault(key, []).append(dst)
-        seen = {seed}
-        todo = [seed]
-        while todo and len(seen) < cap:
-            for nxt in adjacency.get(todo.pop(), ()):
-                if nxt not in seen:
-                    seen.add(nxt)
-                    todo.append(nxt)
-                    if len(seen) >= cap:
-                        break
-        return pd.DataFrame({"domain": [pdf["domain"].iloc[0]], "pages_count": [min(cap, len(seen))]})
-
-    return run
-
-
 def _frontier_rounds(sites: DataFrame, site_edges: DataFrame, cap: int) -> DataFrame:
-    """``domain, pages_count`` by distributed rounds, for sites too large for one task.
+    """``domain, pages_count`` by rounds that all sites take together.
 
     Each round is one job: the edges are hash-partitioned by (site, URL) once,
     the visited set carries the round that reached each URL, and the frontier
@@ -241,38 +219,16 @@ def _frontier_rounds(sites: DataFrame, site_edges: DataFrame, cap: int) -> DataF
     return counts.select("domain", F.least(F.col("_n"), F.lit(cap)).cast("long").alias("pages_count"))
 
 
-def reachable_pages_capped(
-    seeds: DataFrame, pages: DataFrame, links: DataFrame, cap: int = CRAWL_CAP, local_edges: int = LOCAL_EDGE_LIMIT
-) -> DataFrame:
+def reachable_pages_capped(seeds: DataFrame, pages: DataFrame, links: DataFrame, cap: int = CRAWL_CAP) -> DataFrame:
     """``domain, pages_count``: URLs reachable from each seed under its prefix, capped.
 
     ``seeds`` has ``domain`` and ``seed`` (the start URL, also the prefix).  The
-    seed and reached pages that fail to load count, so the minimum is 1.
-
-    Sites whose usable edges number at most ``local_edges`` (counted first, so
-    the bound is proven) are searched inside one task each with
-    ``applyInPandas``; larger sites advance together in distributed frontier
-    rounds, retired once they reach ``cap``.  A site with no usable edge
-    reaches only its seed.
+    seed and reached pages that fail to load count, so the minimum is 1.  Sites
+    of every size advance together, one link step a round, and are retired once
+    they reach ``cap``.
     """
     sites = seeds.select("domain", "seed").distinct()
-    sub = checkpoint(site_subgraphs(sites, _crawl_edges(pages, links)))
-    sizes = sub.groupBy("domain").agg(F.count(F.lit(1)).alias("_edges"))
-    small = sizes.filter(F.col("_edges") <= local_edges).select("domain")
-    large = sizes.filter(F.col("_edges") > local_edges).select("domain")
-    local = sub.join(small, "domain", "left_semi").groupBy("domain").applyInPandas(
-        _local_search(cap), "domain string, pages_count long"
-    )
-    big_sites = sites.join(large, "domain", "left_semi")
-    parts = [local]
-    if not big_sites.isEmpty():
-        parts.append(_frontier_rounds(big_sites, sub.join(large, "domain", "left_semi"), cap))
-    lone = sites.join(sizes, "domain", "left_anti").select("domain", F.lit(1).cast("long").alias("pages_count"))
-    parts.append(lone)
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+    return _frontier_rounds(sites, checkpoint(site_subgraphs(sites, _crawl_edges(pages, links))), cap)
 
 
 def site_seeds(pages: DataFrame) -> DataFrame:
@@ -283,34 +239,8 @@ def site_seeds(pages: DataFrame) -> DataFrame:
     )
 
 
-def _local_depths(max_depth: int):
-    """Per-seed breadth-first search inside one task: shortest depth of each URL."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        seed = pdf["seed"].iloc[0]
-        adjacency: dict[str, list[str]] = {}
-        for src, dst in zip(pdf["src"], pdf["dst"]):
-            if src is not None:
-                adjacency.setdefault(src, []).append(dst)
-        depth = {seed: 0}
-        level = [seed]
-        for d in range(1, max_depth + 1):
-            nxt = []
-            for url in level:
-                for target in adjacency.get(url, ()):
-                    if target not in depth:
-                        depth[target] = d
-                        nxt.append(target)
-            if not nxt:
-                break
-            level = nxt
-        return pd.DataFrame({"seed": seed, "url": list(depth), "depth": list(depth.values())})
-
-    return run
-
-
 def _depth_rounds(seeds: DataFrame, follow: DataFrame, max_depth: int) -> DataFrame:
-    """``seed, url, depth`` by distributed rounds (one job per depth), for large sites."""
+    """``seed, url, depth`` by rounds, one job per depth, that all sites take together."""
     spark = seeds.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     follow = checkpoint(follow.repartition(parts, "src"))
@@ -329,17 +259,13 @@ def _depth_rounds(seeds: DataFrame, follow: DataFrame, max_depth: int) -> DataFr
     return visited
 
 
-def reachable_pages_by_depth(
-    seeds: DataFrame, links: DataFrame, max_depth: int = MAX_DEPTH, local_edges: int = LOCAL_EDGE_LIMIT
-) -> DataFrame:
+def reachable_pages_by_depth(seeds: DataFrame, links: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``seed, url, depth``: pages within ``max_depth`` same-host links of each seed.
 
     A link is followed when it is http(s) with the seed's host and port
     (case-insensitive), fragment removed; shortest depth is kept.  Every
     followed link has its source and target on the seed's authority, so the
     links are assigned to seeds by an equi-join on the lower-cased authority.
-    Seeds with at most ``local_edges`` such links (counted first) are searched
-    inside one task each; larger ones advance in distributed rounds.
     """
     seeds = seeds.select("seed", F.lower(url_authority(F.col("seed"))).alias("_seed_auth")).distinct()
     follow = links.select(
@@ -348,24 +274,4 @@ def reachable_pages_by_depth(
     sub = checkpoint(
         follow.join(seeds, follow["_auth"] == seeds["_seed_auth"]).select(F.col("seed").alias("_for"), "src", "dst").distinct()
     )
-    sizes = sub.groupBy("_for").agg(F.count(F.lit(1)).alias("_edges"))
-    small = sizes.filter(F.col("_edges") <= local_edges).select("_for")
-    large = sizes.filter(F.col("_edges") > local_edges).select("_for")
-    local = (
-        sub.join(small, "_for", "left_semi")
-        .withColumnRenamed("_for", "seed")
-        .groupBy("seed")
-        .applyInPandas(_local_depths(max_depth), "seed string, url string, depth int")
-    )
-    parts = [local]
-    big = seeds.join(large, seeds["seed"] == large["_for"], "left_semi")
-    if not big.isEmpty():
-        parts.append(_depth_rounds(big, sub.join(large, "_for", "left_semi"), max_depth))
-    lone = seeds.join(sizes, seeds["seed"] == sizes["_for"], "left_anti").select(
-        "seed", F.col("seed").alias("url"), F.lit(0).alias("depth")
-    )
-    parts.append(lone)
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out.select("seed", "url", F.col("depth").cast("int").alias("depth"))
+    return _depth_rounds(seeds, sub, max_depth).select("seed", "url", F.col("depth").cast("int").alias("depth"))

@@ -1,4 +1,4 @@
-"""Ordering, ranking and checked broadcasts.
+"""Ordering and ranking.
 
 ``global_rank`` numbers rows 1..n in a total order without gathering them into
 one partition: the rows are range-partitioned and sorted, materialised, and
@@ -14,23 +14,9 @@ from pyspark.sql import functions as F
 
 from site_census.session import checkpoint
 
-# Rows a side may hold before a join stops broadcasting it.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 _PARTITION_SHIFT = 1 << 33
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    Used for dimension tables (TLD mappings, per-TLD aggregates) whose size is
-    bounded by the number of TLDs but is checked rather than assumed; a larger
-    side falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: 1-based position of each row in ``order``.
 

@@ -16,15 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from site_census.functions.text import is_json_object
+from site_census.functions.text import is_json, is_json_object
 
 BODY_SCHEMA = (
     "ldhName string, status array<string>, "
-    "events array<struct<eventAction:string, eventDate:string>>, "
-    "entities array<struct<roles:array<string>, vcardArray:array<string>>>, "
-    "nameservers array<struct<ldhName:string>>, "
+    "events array<string>, entities array<string>, nameservers array<string>, "
     "secureDNS struct<delegationSigned:boolean>"
 )
+# List items are read one by one, so an item of the wrong type costs only itself.
+EVENT_SCHEMA = "eventAction string, eventDate string"
+ENTITY_SCHEMA = "roles array<string>, vcardArray array<string>"
+NAMESERVER_SCHEMA = "ldhName string"
 # Event actions that give the three date columns.
 EVENT_COLUMNS = {
     "registration_date": "registration",
@@ -87,15 +89,27 @@ def _field_equals(field: str, value: str):
     return lambda x: x[field] == value
 
 
-def _vcard_items(entity: Column) -> Column:
-    return F.from_json(F.get(entity["vcardArray"], 1), "array<array<string>>")
+def _items(values: Column, schema: str) -> Column:
+    """Each JSON text of a list parsed by ``schema``; no list counts as an empty one."""
+    return F.transform(F.coalesce(values, F.array().cast("array<string>")), lambda x: F.from_json(x, schema))
+
+
+def _entities(values: Column) -> Column:
+    """Roles and parsed jCard items of every entity."""
+    return F.transform(
+        _items(values, ENTITY_SCHEMA),
+        lambda e: F.struct(
+            F.coalesce(e["roles"], F.array().cast("array<string>")).alias("roles"),
+            _items(F.from_json(F.get(e["vcardArray"], 1), "array<string>"), "array<string>").alias("items"),
+        ),
+    )
 
 
 def _entity_contact(entity: Column, address: bool = True) -> Column:
     """Contact fields of one entity from its jCard: last fn, last email, last full adr."""
-    items = _vcard_items(entity)
+    items = entity["items"]
     fields = {
-        "roles": F.coalesce(entity["roles"], F.array().cast("array<string>")),
+        "roles": entity["roles"],
         "name": F.coalesce(F.get(_last(items, lambda x: F.get(x, 0) == "fn"), 3), F.lit("")),
         "email": F.coalesce(F.get(_last(items, lambda x: F.get(x, 0) == "email"), 3), F.lit("")),
     }
@@ -125,11 +139,10 @@ def parse_registration(chosen: DataFrame, address: bool = True) -> DataFrame:
     """
     doc = F.from_json("body", BODY_SCHEMA)
     parsed = chosen.select("rdap_link", "fetched_at", "seq", doc.alias("j"))
-    entities = F.coalesce(F.col("j.entities"), F.array().cast("array<struct<roles:array<string>,vcardArray:array<string>>>"))
     contacts = F.transform(
-        entities,
+        _entities(F.col("j.entities")),
         lambda e: F.struct(
-            _role_of(F.coalesce(e["roles"], F.array().cast("array<string>"))).alias("role"),
+            _role_of(e["roles"]).alias("role"),
             _entity_contact(e, address).alias("c"),
         ),
     )
@@ -140,7 +153,7 @@ def parse_registration(chosen: DataFrame, address: bool = True) -> DataFrame:
     }
     for out, action in EVENT_COLUMNS.items():
         cols[out] = F.coalesce(
-            _last(F.col("j.events"), _field_equals("eventAction", action))["eventDate"], F.lit("")
+            _last(_items(F.col("j.events"), EVENT_SCHEMA), _field_equals("eventAction", action))["eventDate"], F.lit("")
         )
     for role in ROLE_PRIORITY:
         last = _last(F.col("_contacts"), _field_equals("role", role))["c"]
@@ -152,7 +165,7 @@ def parse_registration(chosen: DataFrame, address: bool = True) -> DataFrame:
             for name in ADDRESS_FIELDS:
                 cols[f"registrar_{name}"] = F.coalesce(last[name], F.lit(""))
     cols["nameservers"] = F.coalesce(
-        F.array_join(F.transform(F.col("j.nameservers"), lambda n: F.coalesce(n["ldhName"], F.lit(""))), ",", ""),
+        F.array_join(F.transform(_items(F.col("j.nameservers"), NAMESERVER_SCHEMA), lambda n: F.coalesce(n["ldhName"], F.lit(""))), ",", ""),
         F.lit(""),
     )
     cols["secureDNS_delegationSigned"] = F.coalesce(F.col("j.secureDNS.delegationSigned"), F.lit(False))
@@ -175,7 +188,7 @@ def entity_contacts(responses: DataFrame) -> DataFrame:
     """One contact row per top-level entity of each link's chosen response."""
     doc = F.from_json("body", BODY_SCHEMA)
     chosen = chosen_responses(responses).select("rdap_link", doc["entities"].alias("entities"))
-    exploded = chosen.select("rdap_link", F.posexplode("entities").alias("pos", "e"))
+    exploded = chosen.select("rdap_link", F.posexplode(_entities(F.col("entities"))).alias("pos", "e"))
     contact = _entity_contact(F.col("e"), address=True)
     return exploded.select(
         "rdap_link", F.col("pos").cast("int").alias("pos"), contact.alias("c")
@@ -191,7 +204,7 @@ def body_rejects(responses: DataFrame) -> DataFrame:
     """Status-200 attempts whose body is not a JSON object, with the reason."""
     ok = distinct_attempts(responses).filter(F.col("http_status") == 200)
     reason = (
-        F.when(F.try_parse_json("body").isNull(), F.lit("invalid_json"))
+        F.when(~is_json("body"), F.lit("invalid_json"))
         .when(~is_json_object("body"), F.lit("not_object"))
     )
     return ok.select("seq", "run_id", "rdap_link", reason.alias("reason")).filter(F.col("reason").isNotNull())

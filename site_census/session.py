@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import pathlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,8 +85,8 @@ def source_digest(source: str) -> str:
 
 
 def table_path(spark: SparkSession, name: str, source: str) -> str:
-    """Location of stage table ``name`` built from input ``source``."""
-    return f"{shared_root(spark)}/tables/{name}/{source_digest(source)}"
+    """A new location for stage table ``name`` built from input ``source``; earlier results stay readable."""
+    return f"{shared_root(spark)}/tables/{name}/{source_digest(source)}/{uuid.uuid4().hex}"
 
 
 def save_table(
@@ -95,14 +96,14 @@ def save_table(
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
 ) -> DataFrame:
-    """Write ``df`` as stage table ``name`` (replacing it) and read it back.
+    """Write ``df`` as stage table ``name``, in a folder of its own for each run, and read it back.
 
     Reading the written table back gives downstream work a short lineage and
     lets a lost executor recompute from files instead of from the raw inputs.
     """
     spark = df.sparkSession
     path = table_path(spark, name, source)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
@@ -151,8 +152,6 @@ def reuse_stage(spark: SparkSession, name: str, base: str, tables: list[str], bu
     new one.  Each build writes its own ``v-<id>`` folder and readers
     take the first complete one, so two jobs building at once never mix files.
     """
-    import uuid
-
     key = f"{source_digest(base)}-{input_fingerprint(spark, base, tables)}-{code_digest()}"
     root = f"{shared_root(spark)}/stages/{name}/{key}"
     done = _complete_versions(spark, root)

@@ -143,12 +143,13 @@ def run_write_once(
     only the buckets its keys fall in (at most ``buckets`` ids).
     """
     spark = stream.sparkSession
+    stored = f"{empty_schema}, _bucket bigint"  # declared: a batch without rows writes no file to infer it from
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = build(batch, batch_id).withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
         if path_exists(spark, output):
             touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-            done = spark.read.parquet(output).filter(F.col("_bucket").isin(touched)).select(key)
+            done = spark.read.schema(stored).parquet(output).filter(F.col("_bucket").isin(touched)).select(key)
             rows = rows.join(done, key, "left_anti")
         rows.write.mode("append").partitionBy("_bucket").parquet(output)
 
@@ -162,7 +163,7 @@ def run_write_once(
     if not path_exists(spark, output):
         return spark.createDataFrame([], empty_schema)
     columns = [f.split()[0] for f in empty_schema.split(", ")]
-    return spark.read.parquet(output).select(*columns)
+    return spark.read.schema(stored).parquet(output).select(*columns)
 
 
 def current_generation(spark: SparkSession, root: str, reset: bool, needs_output: bool = True) -> str:

@@ -294,7 +294,7 @@ def page_links(base: str) -> list[tuple]:
     return [(u, i, dst) for u, r in best.items() for i, dst in enumerate(anchors_of(u, r["html"]))]
 
 
-def crawl_counts(base: str, cap: int = 300) -> dict[str, int]:
+def crawl_counts(base: str, cap: int = 300, domains: list[str] | None = None) -> dict[str, int]:
     latest = _latest(table(base, "web_pages"), lambda r: r["url"], lambda r: (r["fetched_at"], r["page_id"]))
     loaded = {u for u, r in latest.items() if r["http_status"] == 200}
     out_links = defaultdict(list)
@@ -309,7 +309,7 @@ def crawl_counts(base: str, cap: int = 300) -> dict[str, int]:
         return []
 
     out = {}
-    for d in registered(base):
+    for d in registered(base) if domains is None else domains:
         seed = "https://" + d
         seen = {seed}
         todo = [seed]

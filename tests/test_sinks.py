@@ -61,7 +61,7 @@ def test_shared_stage_is_reused_and_rebuilt_when_input_changes(spark, data_dir):
     from site_census.plans import stages
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    shutil.copy(os.path.join(data_dir, "sf0.001", "list_archives.parquet"), folder)
+    shutil.copyfile(os.path.join(data_dir, "sf0.001", "list_archives.parquet"), os.path.join(folder, "list_archives.parquet"))
     first = stages.domain_lines(spark, folder)
     again = stages.domain_lines(spark, folder)
     assert first.inputFiles() == again.inputFiles()
