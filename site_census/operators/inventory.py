@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from site_census.functions.text import strip
 from site_census.operators.ordering import global_rank, rank_within
 
 FACETS = ["tld", "registrar_name", "registrar_country"]
@@ -64,6 +65,34 @@ def sorted_order(domain: Column, row_no: Column, suffix: str = PREFERRED_SUFFIX)
     return [group.asc(), domain.asc(), row_no.asc()]
 
 
+def report_choice_counts(inventory: DataFrame) -> DataFrame:
+    """Rows and distinct sites for every filter request that some row meets.
+
+    A request picks a value in some of the three filter columns and leaves the
+    others open (''); spellings that differ in case or outer white space are one value.
+    """
+    facets = ["tld", "registrar_name", "registrar_country"]
+    rows = inventory.select(*[F.nullif(F.lower(strip(F.col(c))), F.lit("")).alias(c) for c in facets], F.lower(strip(F.col("domain"))).alias("domain"))
+    # Rows of one site and spelling are added up before each is dealt to the eight patterns.
+    rows = rows.groupBy(*facets, "domain").agg(F.count(F.lit(1)).alias("n"))
+    patterns = [[c for i, c in enumerate(facets) if bits >> i & 1] for bits in range(8)]
+    requests = F.explode(
+        F.array_compact(
+            F.array(*[
+                F.when(
+                    F.lit(True) if not picked else F.array_size(F.array_compact(F.array(*picked))) == len(picked),
+                    F.struct(*[(F.col(c) if c in picked else F.lit("")).alias(c) for c in facets]),
+                )
+                for picked in patterns
+            ])
+        )
+    )
+    by_site = rows.select(requests.alias("r"), "domain", "n").groupBy("r", "domain").agg(F.sum("n").alias("n"))
+    return by_site.groupBy("r").agg(F.sum("n").alias("row_count"), F.count("domain").alias("site_count")).select(
+        "r.*", "row_count", "site_count"
+    )
+
+
 def sorted_domains(rows: DataFrame, suffix: str = PREFERRED_SUFFIX) -> DataFrame:
     """``row_no, domain, rank`` in sorted-view order."""
     return global_rank(rows.select("row_no", "domain"), sorted_order(F.col("domain"), F.col("row_no"), suffix))

@@ -131,14 +131,15 @@ def _role_of(roles: Column) -> Column:
     return expr
 
 
-def parse_registration(chosen: DataFrame, address: bool = True) -> DataFrame:
+def parse_registration(chosen: DataFrame, address: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
     """Registration fields of each chosen response (``rdap_link`` + fields).
 
     Keeps ``fetched_at`` and ``seq`` of the response so that callers can pick
-    one response per domain.
+    one response per domain, and adds the ``extra`` columns over ``body``.
     """
+    extra = extra or {}
     doc = F.from_json("body", BODY_SCHEMA)
-    parsed = chosen.select("rdap_link", "fetched_at", "seq", doc.alias("j"))
+    parsed = chosen.select("rdap_link", "fetched_at", "seq", doc.alias("j"), *[c.alias(n) for n, c in extra.items()])
     contacts = F.transform(
         _entities(F.col("j.entities")),
         lambda e: F.struct(
@@ -170,7 +171,52 @@ def parse_registration(chosen: DataFrame, address: bool = True) -> DataFrame:
     )
     cols["secureDNS_delegationSigned"] = F.coalesce(F.col("j.secureDNS.delegationSigned"), F.lit(False))
     names = FIELDS_WITH_ADDRESS if address else FIELDS_WITHOUT_ADDRESS
-    return parsed.select("rdap_link", *[cols[n].alias(n) for n in names], "fetched_at", "seq")
+    return parsed.select("rdap_link", *[cols[n].alias(n) for n in names], "fetched_at", "seq", *extra)
+
+
+def earliest_fields(responses: DataFrame, address: bool = True) -> DataFrame:
+    """Registration fields of each link's earliest saved attempt.
+
+    Bodies are parsed where they are read, so only the short fields are moved
+    and, in a stream, kept as state.
+    """
+    parsed = parse_registration(responses.filter(is_saved()), address)
+    fields = F.struct(*[c for c in parsed.columns if c != "rdap_link"])
+    return (
+        parsed.groupBy("rdap_link")
+        .agg(F.min_by(fields, F.struct("fetched_at", "seq")).alias("_r"))
+        .select("rdap_link", "_r.*")
+    )
+
+
+def registration_expiry(responses: DataFrame) -> DataFrame:
+    """When each registration expires, and the days left at its latest saved look-up.
+
+    The date is that of the last event called ``expiration``: a day, meaning
+    midnight UTC, or a time with an offset.  A date that is missing, impossible
+    or written otherwise gives NULL.
+    """
+    events = _items(F.from_json("body", BODY_SCHEMA)["events"], EVENT_SCHEMA)
+    date = _last(events, _field_equals("eventAction", "expiration"))["eventDate"]
+    found = parse_registration(responses.filter(is_saved()), extra={"date": date})
+    latest = found.groupBy("rdap_link").agg(
+        F.max_by(F.struct("registrar_name", "fetched_at", "date"), F.struct("fetched_at", "seq")).alias("_r")
+    ).select("rdap_link", "_r.*")
+    # With an offset in the text, the session's time zone plays no part.
+    text = F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat("date", F.lit("T00:00:00Z"))).when(
+        F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"), F.col("date")
+    )
+    expires = F.expr("try_cast(_text AS timestamp)")
+    left = F.floor((F.unix_micros("expires_at") - F.unix_micros("checked_at")) / F.lit(86_400_000_000))
+    return (
+        latest.withColumn("_text", text)
+        .select(
+            "rdap_link",
+            F.expr("substring(rdap_link, instr(rdap_link, '/domain/') + 8)").alias("domain"),
+            "registrar_name", F.col("fetched_at").alias("checked_at"), expires.alias("expires_at"),
+        )
+        .withColumn("days_left", left.cast("long"))
+    )
 
 
 def registration_rows(domain_rows: DataFrame, responses: DataFrame, address: bool = True) -> DataFrame:
@@ -179,7 +225,7 @@ def registration_rows(domain_rows: DataFrame, responses: DataFrame, address: boo
     Output: the domain-table columns, the registration fields, and the chosen
     response's ``fetched_at``/``seq`` plus any input-order columns carried in.
     """
-    parsed = parse_registration(chosen_responses(responses), address)
+    parsed = earliest_fields(responses, address)
     linked = domain_rows.filter(F.col("rdap_link") != "")
     return linked.join(parsed, "rdap_link", "inner")
 

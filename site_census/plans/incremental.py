@@ -55,7 +55,7 @@ def incremental_dns_profile(spark: SparkSession, base: str, reset: bool = False)
 
 
 def incremental_registration(spark: SparkSession, base: str, reset: bool = False) -> DataFrame:
-    """Parse registration responses as they arrive; each link's fields are written once."""
+    """Parse registration responses as they arrive; each link keeps the fields of its earliest saved one."""
     home = stream_home(spark, "registration", base, reset)
     source = inc.table_stream(spark, base, "rdap_responses")
     return inc.registration_stream(source, f"{home}/output", f"{home}/checkpoint")

@@ -86,6 +86,16 @@ def load_raw_data(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------- registration ---
 
 
+def expiring_domains(spark: SparkSession, base: str) -> DataFrame:
+    """When each registration expires, and the days left at its latest look-up."""
+    return rdap.registration_expiry(stages.responses(spark, base))
+
+
+def report_choice_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and sites behind every choice of TLD, registrar and country."""
+    return inventory.report_choice_counts(read_table(spark, base, "inventory_rows"))
+
+
 def registration_table(spark: SparkSession, base: str) -> DataFrame:
     """Domain-table rows with the twenty registration fields of a saved look-up; written."""
     return stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS)

@@ -13,7 +13,7 @@ Two sink shapes are used:
   mode a micro-batch carries the keys it changed, and only the hash buckets of
   the stage table holding them are rewritten, so outcomes are updated in place
   at a cost that follows the change, and a replayed batch writes the same rows.
-* **Write once** (registration fields, domain table): each micro-batch takes
+* **Write once** (domain table): each micro-batch takes
   the keys it carries that the output does not hold yet and appends them; a
   replayed batch finds its keys already written and adds nothing.
 
@@ -92,7 +92,7 @@ UPSERT_BUCKETS = 64
 
 def run_keyed_state(
     aggregated: DataFrame, finish: Callable[[DataFrame], DataFrame], output: str, checkpoint_dir: str,
-    key: str | list[str] = "domain", buckets: int = UPSERT_BUCKETS,
+    key: str | list[str] = "domain", buckets: int = UPSERT_BUCKETS, schema: str | None = None,
 ) -> DataFrame:
     """Run a streaming aggregation and upsert each batch's changed keys into ``output``.
 
@@ -100,9 +100,15 @@ def run_keyed_state(
     state changed.  ``output`` is partitioned into hash buckets of the key; a
     batch reads the buckets it touches, replaces its keys there, and writes
     those buckets back with dynamic partition overwrite.  A replayed batch
-    writes the same rows again.
+    writes the same rows again.  With ``schema``, the output can be read even
+    when no batch so far had a row.
     """
     spark = aggregated.sparkSession
+
+    def stored() -> DataFrame:
+        reader = spark.read.schema(f"{schema}, _bucket bigint") if schema else spark.read
+        return reader.parquet(output)
+
     keys = [key] if isinstance(key, str) else list(key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +116,7 @@ def run_keyed_state(
         if path_exists(spark, output):
             touched = rows.select("_bucket").distinct()
             kept = (
-                spark.read.parquet(output)
+                stored()
                 .join(touched, "_bucket", "left_semi")
                 .join(rows.select(*keys), keys, "left_anti")
             )
@@ -130,7 +136,7 @@ def run_keyed_state(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output).drop("_bucket")
+    return stored().drop("_bucket")
 
 
 def run_write_once(
@@ -227,14 +233,11 @@ REGISTRATION_SCHEMA = "rdap_link string, " + ", ".join(
 
 
 def registration_stream(responses: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
-    """Registration fields per link, written once from its first saved attempt."""
-
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = rdap.parse_registration(rdap.chosen_responses(batch), address=True)
-        return parsed.select("rdap_link", *rdap.FIELDS_WITH_ADDRESS)
-
-    saved = responses.filter(rdap.is_saved())
-    return run_write_once(saved, build, "rdap_link", output, checkpoint_dir, REGISTRATION_SCHEMA)
+    """Registration fields per link, from its earliest saved attempt in whatever order attempts arrive."""
+    return run_keyed_state(
+        rdap.earliest_fields(responses), lambda b: b.select("rdap_link", *rdap.FIELDS_WITH_ADDRESS), output,
+        checkpoint_dir, key="rdap_link", schema=REGISTRATION_SCHEMA,
+    )
 
 
 DOMAIN_TABLE_SCHEMA = "domain string, count bigint, tld string, rdap string, rdap_link string"
