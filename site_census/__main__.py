@@ -1,7 +1,8 @@
 """Run one named query over an inventory folder.
 
     python -m site_census complete_table /data/inventory --out /data/out/complete
-    python -m site_census domain_report /data/inventory --show 20
+    python -m site_census domain_report /data/inventory --tld de --country DE --show 20
+    python -m site_census import_list_folder /data/lists --out /data/out/names
 
 The result is written as Parquet to ``--out`` (replacing it) or shown.
 """
@@ -30,18 +31,23 @@ def main(argv: list[str] | None = None) -> None:
     catalog = named_queries()
     parser = argparse.ArgumentParser(prog="site_census", description=__doc__.split("\n\n")[0])
     parser.add_argument("query", choices=sorted(catalog))
-    parser.add_argument("base", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("base", help="folder holding the input tables as <name>.parquet (import_list_folder: the lists)")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the environment's")
     parser.add_argument("--partitions", type=int, default=400, help="initial shuffle partitions (adaptive execution coalesces)")
     parser.add_argument("--reset", action="store_true", help="incremental queries: start over with a new checkpoint")
+    for option in ("tld", "registrar", "country"):
+        parser.add_argument(f"--{option}", help=f"domain_report: {option} to report; '' for all")
     args = parser.parse_args(argv)
     query = catalog[args.query]
-    if args.reset and "reset" not in inspect.signature(query).parameters:
-        parser.error(f"{args.query} is not incremental; --reset does not apply")
+    chosen = {"reset": args.reset or None, "tld": args.tld, "registrar": args.registrar, "country": args.country}
+    chosen = {name: value for name, value in chosen.items() if value is not None}
+    for name in chosen:
+        if name not in inspect.signature(query).parameters:
+            parser.error(f"--{name} does not apply to {args.query}")
     spark = build_session(args.master, shuffle_partitions=args.partitions)
-    result = query(spark, args.base, reset=True) if args.reset else query(spark, args.base)
+    result = query(spark, args.base, **chosen)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -96,9 +96,10 @@ def require_key(df: DataFrame, col: str = "domain") -> DataFrame:
 def domain_list(text_lines: DataFrame, col: str = "value") -> DataFrame:
     """Domains of a plain-text list (``spark.read.text``): stripped, blanks dropped.
 
-    Duplicates and case are kept.
+    Duplicates and case are kept; bytes that are no UTF-8 are dropped.
     """
-    return require_key(text_lines.select(F.col(col).alias("domain")), "domain")
+    valid = F.replace(F.make_valid_utf8(F.col(col)), F.lit("\ufffd"), F.lit(""))
+    return require_key(text_lines.select(valid.alias("domain")), "domain")
 
 
 def merge_lists(*frames: DataFrame) -> DataFrame:
@@ -109,6 +110,21 @@ def merge_lists(*frames: DataFrame) -> DataFrame:
     return merged
 
 
+def listed_names(archive_domains: DataFrame, text_domains: DataFrame) -> DataFrame:
+    """One row per name of two kinds of lists, whatever its case: ``domain, tld, archive_lines, text_lines``.
+
+    ``domain`` is the spelling that comes first in binary order.
+    """
+    lines = merge_lists(
+        require_key(archive_domains).select("domain", F.lit(1).alias("archive"), F.lit(0).alias("text")),
+        require_key(text_domains).select("domain", F.lit(0).alias("archive"), F.lit(1).alias("text")),
+    )
+    names = lines.groupBy(F.lower("domain").alias("_name")).agg(
+        F.min("domain").alias("domain"), F.sum("archive").alias("archive_lines"), F.sum("text").alias("text_lines")
+    )
+    return with_tld(names).select("domain", "tld", "archive_lines", "text_lines")
+
+
 def seed_urls(lines: DataFrame) -> DataFrame:
     """Start URLs per distinct domain: ``https://`` for crawls; audits keep a scheme."""
     has_scheme = F.col("domain").startswith("http://") | F.col("domain").startswith("https://")

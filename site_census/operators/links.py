@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from site_census.functions.text import url_authority, url_host
 from site_census.session import checkpoint
 
-LINK_SCHEMA = "src string, pos int, dst string"
-_ARROW_LINK_SCHEMA = pa.schema([("src", pa.string()), ("pos", pa.int32()), ("dst", pa.string())])
-_BATCH_ROWS = 8192
+# Pages parsed for one Arrow batch of links.
+_PAGES = 256
 # Page-count cap of the browser crawl and depth limit of the same-host crawl.
 CRAWL_CAP = 300
 MAX_DEPTH = 5
@@ -82,30 +81,6 @@ def anchors_of(url: str, html: str) -> list[str]:
     return out
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows: list[tuple[str, int, str]] = []
-    for batch in batches:
-        urls = batch.column("url").to_pylist()
-        pages = batch.column("html").to_pylist()
-        for url, html in zip(urls, pages):
-            if url is None or html is None:
-                continue
-            for pos, dst in enumerate(anchors_of(url, html)):
-                rows.append((url, pos, dst))
-            if len(rows) >= _BATCH_ROWS:
-                yield _links_batch(rows)
-                rows = []
-    if rows:
-        yield _links_batch(rows)
-
-
-def _links_batch(rows: list[tuple[str, int, str]]) -> pa.RecordBatch:
-    src, pos, dst = zip(*rows)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(src, pa.string()), pa.array(pos, pa.int32()), pa.array(dst, pa.string())], schema=_ARROW_LINK_SCHEMA
-    )
-
-
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Latest fetch of every URL (ties: larger page_id): ``url, http_status, page_id``."""
     return (
@@ -118,16 +93,25 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def page_links(pages: DataFrame) -> DataFrame:
     """Every anchor of every stored page: ``src, pos, dst``.
 
-    Per URL, the latest fetch with status 200 is parsed.  The choice is an
-    aggregation on ``url`` that carries the page text, so the parse runs on the
-    shuffled, evenly spread partitions.
+    Per URL, the latest fetch with status 200 counts.  Pages are parsed where
+    they are read, so only their links are moved to find the latest fetch.
     """
-    chosen = (
-        pages.filter(F.col("http_status") == 200)
-        .groupBy("url")
-        .agg(F.max_by(F.col("html"), F.struct("fetched_at", "page_id")).alias("html"))
-    )
-    return chosen.mapInArrow(_extract, LINK_SCHEMA)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _PAGES):
+                part = batch.slice(at, _PAGES)
+                found = [anchors_of(*page) for page in zip(part["url"].to_pylist(), part["html"].to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part["url"], part["fetched_at"], part["page_id"], pa.array(found, pa.list_(pa.string()))],
+                    names=["url", "fetched_at", "page_id", "links"],
+                )
+
+    kinds = {c: pages.schema[c].dataType.simpleString() for c in ("url", "fetched_at", "page_id")}
+    stored = pages.filter((F.col("http_status") == 200) & F.col("url").isNotNull() & F.col("html").isNotNull())
+    parsed = stored.select(*kinds, "html").mapInArrow(parse, ", ".join(f"{c} {t}" for c, t in kinds.items()) + ", links array<string>")
+    latest = parsed.groupBy("url").agg(F.max_by("links", F.struct("fetched_at", "page_id")).alias("links"))
+    return latest.select(F.col("url").alias("src"), F.posexplode("links").alias("pos", "dst"))
 
 
 def loaded_urls(pages: DataFrame) -> DataFrame:

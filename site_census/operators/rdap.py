@@ -69,17 +69,6 @@ def server_of(link: Column) -> Column:
     return F.substring_index(link, "/domain/", 1)
 
 
-def chosen_responses(responses: DataFrame) -> DataFrame:
-    """Per link, the earliest saved attempt: ``rdap_link, body, fetched_at, seq``."""
-    order = F.struct("fetched_at", "seq")
-    return (
-        responses.filter(is_saved())
-        .groupBy("rdap_link")
-        .agg(F.min_by(F.struct("body", "fetched_at", "seq"), order).alias("_c"))
-        .select("rdap_link", "_c.body", "_c.fetched_at", "_c.seq")
-    )
-
-
 def _last(arr: Column, pred) -> Column:
     return F.try_element_at(F.filter(arr, pred), F.lit(-1))
 
@@ -232,13 +221,13 @@ def registration_rows(domain_rows: DataFrame, responses: DataFrame, address: boo
 
 def entity_contacts(responses: DataFrame) -> DataFrame:
     """One contact row per top-level entity of each link's chosen response."""
-    doc = F.from_json("body", BODY_SCHEMA)
-    chosen = chosen_responses(responses).select("rdap_link", doc["entities"].alias("entities"))
-    exploded = chosen.select("rdap_link", F.posexplode(_entities(F.col("entities"))).alias("pos", "e"))
-    contact = _entity_contact(F.col("e"), address=True)
-    return exploded.select(
-        "rdap_link", F.col("pos").cast("int").alias("pos"), contact.alias("c")
-    ).select("rdap_link", "pos", "c.roles", "c.name", "c.email", *[f"c.{a}" for a in ADDRESS_FIELDS])
+    entities = _entities(F.from_json("body", BODY_SCHEMA)["entities"])
+    contacts = F.transform(entities, lambda e: _entity_contact(e, address=True))
+    parsed = responses.filter(is_saved()).select("rdap_link", "fetched_at", "seq", contacts.alias("contacts"))
+    chosen = parsed.groupBy("rdap_link").agg(F.min_by("contacts", F.struct("fetched_at", "seq")).alias("contacts"))
+    return chosen.select("rdap_link", F.posexplode("contacts").alias("pos", "c")).select(
+        "rdap_link", "pos", "c.roles", "c.name", "c.email", *[f"c.{a}" for a in ADDRESS_FIELDS]
+    )
 
 
 def distinct_attempts(responses: DataFrame) -> DataFrame:
@@ -365,39 +354,26 @@ CHANGE_FIELDS = ["registrar_name", "nameservers", "secureDNS_delegationSigned",
 def registration_changes(responses: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """For links saved in more than one run: fields whose value changed.
 
-    One aggregation on ``rdap_link`` keeps the first and the latest saved
-    attempt (by ``fetched_at``, then ``seq``) and the smallest and largest run;
-    only the two chosen bodies are parsed.  One row per link and changed field.
+    Bodies are parsed where they are read.  One aggregation on ``rdap_link``
+    keeps the fields of the first and of the latest saved attempt (by
+    ``fetched_at``, then ``seq``) and the smallest and largest run.  One row per
+    link and changed field.
     """
     fields = fields or CHANGE_FIELDS
     order = F.struct("fetched_at", "seq")
-    payload = F.struct("body", "fetched_at", "seq")
+    parsed = parse_registration(responses.filter(is_saved()), extra={"run_id": F.col("run_id")})
+    values = F.struct(*[F.col(f).cast("string").alias(f) for f in fields])
     ends = (
-        responses.filter(is_saved())
-        .groupBy("rdap_link")
+        parsed.groupBy("rdap_link")
         .agg(
-            F.min_by(payload, order).alias("_first"),
-            F.max_by(payload, order).alias("_last"),
-            F.min("run_id").alias("_first_run"),
-            F.max("run_id").alias("_last_run"),
+            F.min_by(values, order).alias("first"), F.max_by(values, order).alias("last"),
+            F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
         )
         # Two or more runs exactly when the smallest and largest run differ.
-        .filter(F.col("_first_run") != F.col("_last_run"))
-    )
-    first = parse_registration(ends.select("rdap_link", "_first.*"))
-    last = parse_registration(ends.select("rdap_link", "_last.*"))
-    pairs = first.select("rdap_link", *[F.col(f).cast("string").alias(f"a_{f}") for f in fields]).join(
-        last.select("rdap_link", *[F.col(f).cast("string").alias(f"b_{f}") for f in fields]), "rdap_link"
-    )
-    stacked = pairs.select(
-        "rdap_link",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f).alias("field"), F.col(f"a_{f}").alias("first_value"), F.col(f"b_{f}").alias("latest_value"))
-                    for f in fields
-                ]
-            )
-        ),
+        .filter(F.col("first_run") != F.col("last_run"))
     )
-    return stacked.filter(~F.col("first_value").eqNullSafe(F.col("latest_value")))
+    changes = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col("first")[f].alias("first_value"), F.col("last")[f].alias("latest_value"))
+        for f in fields
+    ])
+    return ends.select("rdap_link", F.inline(changes)).filter(~F.col("first_value").eqNullSafe(F.col("latest_value")))

@@ -2,9 +2,9 @@
 
 Each query streams one input table of ``base`` with ``availableNow`` and
 returns the stage table it maintains.  Checkpoint and output live under the
-shared folder in ``streams/<query>/<input location>-<library version>/gen=<n>``;
+shared folder in ``streams/<query>/<input location>-v<state version>/gen=<n>``;
 calling a query again resumes from its checkpoint and adds nothing for input
-already seen (a new library version starts its own checkpoint).  A
+already seen.  A
 reset (or an output that has gone missing) starts a new generation with a
 fresh checkpoint and output, leaving the old one untouched.
 """
@@ -14,14 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from site_census.operators import domains as dom
-from site_census.session import code_digest, shared_root, source_digest
+from site_census.session import shared_root, source_digest
 from site_census.sources.tables import read_table
 from site_census.streaming import incremental as inc
 
+# To be raised with any change after which old checkpoints or outputs no longer fit.
+STATE_VERSION = 2
+
 
 def stream_home(spark: SparkSession, name: str, base: str, reset: bool = False) -> str:
     """The generation folder a stream query runs in."""
-    root = f"{shared_root(spark)}/streams/{name}/{source_digest(base)}-{code_digest()}"
+    root = f"{shared_root(spark)}/streams/{name}/{source_digest(base)}-v{STATE_VERSION}"
     return inc.current_generation(spark, root, reset)
 
 

@@ -4,7 +4,7 @@ Each function takes a session and ``base``, a folder of ``<name>.parquet``
 input tables, and returns a DataFrame.  Queries that produce a stage table
 write it to the shared folder (see :mod:`site_census.session`) and return
 what they wrote, read back; the shared stages of :mod:`site_census.plans.stages`
-are written once per input and library version.
+are written once per session and input version.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from site_census.functions.text import strip
-from site_census.operators import analytics, audit, dns, domains as dom, inventory, links, pages, rdap, subdomains
+from site_census.operators import analytics, audit, dns, domains as dom, inventory, links, pages, rdap, refresh, site_links, subdomains
 from site_census.plans import stages
 from site_census.operators.ordering import global_rank
-from site_census.session import save_table, shared_root, table_path
+from site_census.session import checkpoint, save_table, shared_root, table_path
 from site_census.sources import loads
+from site_census.sources.archives import archive_lines, read_archive_files
 from site_census.sources.csv_io import read_stage_csv, write_stage_csv
 from site_census.sources.tables import read_table
 
@@ -83,6 +84,21 @@ def load_raw_data(spark: SparkSession, base: str) -> DataFrame:
     return loaded
 
 
+def import_list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load one row per name from every zip archive and text list (``*.txt``) under ``folder``.
+
+    Names that differ only in case are one.  ``count`` is the number of
+    non-blank lines in the whole folder; the result is written as a table.
+    """
+    texts = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(folder)
+    )
+    names = checkpoint(dom.listed_names(archive_lines(read_archive_files(spark, folder)), dom.domain_list(texts)))
+    total = names.agg(F.sum(F.col("archive_lines") + F.col("text_lines"))).first()[0]
+    table = names.select("domain", F.lit(total).cast("long").alias("count"), "tld", "archive_lines", "text_lines")
+    return loads.load_table(table, table_path(spark, "listed_names", folder))
+
+
 # ----------------------------------------------------------- registration ---
 
 
@@ -213,18 +229,37 @@ def complete_table(spark: SparkSession, base: str) -> DataFrame:
     each other there (one row per domain), then joined once to the
     registration rows, so repeated list lines do not multiply the stage work.
     """
-    rows = stages.registration_rows(spark, base).select(*dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS)
+    complete = _complete_rows(spark, base).drop(*dom.DOMAIN_ORDER)
+    return save_table(complete, "complete", base)
+
+
+def _complete_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The complete table with its input-order columns."""
     per_domain = (
         stages.subdomain_stage(spark, base)
         .join(stages.dns_stage(spark, base), "domain", "left")
         .join(stages.page_stage(spark, base), "domain", "left")
         .join(stages.audit_stage(spark, base), "domain", "left")
     )
-    complete = rows.join(per_domain, "domain", "left").select(
+    return stages.registration_rows(spark, base).join(per_domain, "domain", "left").select(
         *dom.DOMAIN_TABLE_COLUMNS, *rdap.FIELDS_WITH_ADDRESS, "subdomain_count", *dns.PROFILE_COLUMNS[:8],
-        dns.PTR_SLOT, dns.DMARC_SLOT, "pages_count", *audit.OUTCOME_COLUMNS,
+        dns.PTR_SLOT, dns.DMARC_SLOT, "pages_count", *audit.OUTCOME_COLUMNS, *dom.DOMAIN_ORDER,
     )
-    return save_table(complete, "complete", base)
+
+
+def _stored_and_fresh(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    stored = refresh.one_per_domain(read_table(spark, base, "inventory_rows"), ["row_no"])
+    return stored, refresh.one_per_domain(_complete_rows(spark, base), dom.DOMAIN_ORDER)
+
+
+def refresh_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """The stored inventory with the rows of a fresh build put in place of older ones; written."""
+    return save_table(refresh.merged_inventory(*_stored_and_fresh(spark, base)), "inventory", base)
+
+
+def inventory_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What a fresh build would change in the stored inventory: new and missing domains, changed fields."""
+    return refresh.inventory_changes(*_stored_and_fresh(spark, base))
 
 
 def dns_answers(spark: SparkSession, base: str) -> DataFrame:
@@ -325,6 +360,11 @@ def pages_by_depth(spark: SparkSession, base: str) -> DataFrame:
     return links.reachable_pages_by_depth(links.site_seeds(stored), stages.page_links(spark, base))
 
 
+def site_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Sites of the page store and of its links, scored by the links other sites give them."""
+    return site_links.site_rank(read_table(spark, base, "web_pages"), stages.page_links(spark, base))
+
+
 def completed_page_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per domain, the last earlier page-count row holding a valid integer."""
     return pages.completed_page_counts(read_table(spark, base, "prior_page_counts"))
@@ -350,7 +390,7 @@ def domain_report(
     run_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Filtered inventory rows with matching sites per TLD, exported under the run time."""
-    report = inventory.domain_report(_inventory(spark, base), tld, registrar, country)
+    report = save_table(inventory.domain_report(_inventory(spark, base), tld, registrar, country), "domain_report", base)
     when = run_time or dt.datetime.now(dt.timezone.utc)
     loads.export_report(report, f"{shared_root(spark)}/reports", when, prefix="domain_report")
     return report
@@ -411,6 +451,11 @@ def audit_failure_reasons(spark: SparkSession, base: str) -> DataFrame:
     return audit.failure_reasons(_attempts(spark, base))
 
 
+def accessibility_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Violated rules of each audited domain, gravest first, with the elements to mend."""
+    return audit.accessibility_backlog(_attempts(spark, base))
+
+
 def top_violated_rules(spark: SparkSession, base: str) -> DataFrame:
     """Tagged rules ranked by the domains whose first successful audit violates them."""
     per_rule = audit.violated_rules(_attempts(spark, base)).groupBy("rule_id").agg(F.count(F.lit(1)).alias("domains"))

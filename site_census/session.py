@@ -2,18 +2,20 @@
 
 Jobs cut long lineages with ``DataFrame.checkpoint()`` and write stage tables
 into the shared folder that the cluster names in ``spark.checkpoint.dir``.
-When a session names none (a laptop, a test), the folder falls back to one
-under ``spark.sql.warehouse.dir``.
+A local session that names none (a laptop, a test) uses one under
+``spark.sql.warehouse.dir``; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import pathlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from site_census.sources.tables import table_location
 
 
 def build_session(
@@ -62,6 +64,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/site_census"
 
@@ -114,62 +118,35 @@ def save_table(
 
 # ------------------------------------------------------------ stage reuse ---
 
+# Location of each stage table built in this process, by session, stage and input version.
+_built: dict[tuple[str, str, str, str], str] = {}
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def input_fingerprint(spark: SparkSession, base: str, tables: list[str]) -> str:
-    """Digest of the files (path, length, modification time) of input ``tables``."""
-    parts = []
-    for name in tables:
-        fs, hpath = _fs(spark, f"{base.rstrip('/')}/{name}.parquet")
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return source_digest("\n".join(sorted(parts)))
 
+def input_version(spark: SparkSession, base: str, tables: list[str]) -> str:
+    """Digest of the name, length and modification time of every file of the input ``tables``.
 
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this package's source, so a new library version never reuses old outputs."""
-    root = pathlib.Path(__file__).resolve().parent
-    h = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        h.update(path.relative_to(root).as_posix().encode("utf-8"))
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
+    Spark lists the files; none is opened.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([table_location(base, name) for name in tables])
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    )
+    n, total = files.agg(F.count("file"), F.sum("file")).first()
+    return f"{n}-{total}"
 
 
-def reuse_stage(spark: SparkSession, name: str, base: str, tables: list[str], build) -> DataFrame:
-    """Stage table ``name`` of ``base``, built once per version of its inputs.
+def reuse_stage(
+    spark: SparkSession, name: str, base: str, tables: list[str], build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Stage table ``name`` of ``base``, built once per session and again when an input file changes.
 
-    The table is keyed by a fingerprint of its input files and by the library
-    version (:func:`code_digest`), so a changed input or changed code builds a
-    new one.  Each build writes its own ``v-<id>`` folder and readers
-    take the first complete one, so two jobs building at once never mix files.
+    Every build has a folder of its own, so what an earlier call returned stays readable.
     """
-    key = f"{source_digest(base)}-{input_fingerprint(spark, base, tables)}-{code_digest()}"
-    root = f"{shared_root(spark)}/stages/{name}/{key}"
-    done = _complete_versions(spark, root)
-    if not done:
-        path = f"{root}/v-{uuid.uuid4().hex}"
-        build().write.mode("errorifexists").parquet(path)
-        done = _complete_versions(spark, root)
-    return spark.read.parquet(done[0])
-
-
-def _complete_versions(spark: SparkSession, root: str) -> list[str]:
-    fs, hpath = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        path = status.getPath()
-        if status.isDirectory() and path.getName().startswith("v-"):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-                out.append(path.toString())
-    return sorted(out)
+    key = (spark.sparkContext.applicationId, name, base, input_version(spark, base, tables))
+    if key not in _built:
+        path = table_path(spark, name, base)
+        build().write.parquet(path)
+        _built[key] = path
+    return spark.read.parquet(_built[key])

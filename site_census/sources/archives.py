@@ -12,6 +12,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -57,36 +58,31 @@ def _member_lines(archive: str, data: bytes) -> Iterator[tuple[str, str, int, st
                         yield archive, info.filename, line_no, domain
 
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows: list[tuple[str, str, int, str]] = []
-    for batch in batches:
-        paths = batch.column("path")
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            data = contents[i].as_py()
-            if data is None:
-                continue
-            for row in _member_lines(paths[i].as_py(), data):
-                rows.append(row)
-                if len(rows) >= _BATCH_ROWS:
-                    yield _to_batch(rows)
-                    rows = []
-    if rows:
-        yield _to_batch(rows)
-
-
-def _to_batch(rows: list[tuple[str, str, int, str]]) -> pa.RecordBatch:
-    cols = list(zip(*rows))
-    return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(cols, _ARROW_LINE_SCHEMA)], schema=_ARROW_LINE_SCHEMA)
-
-
-def archive_lines(archives: DataFrame) -> DataFrame:
+def archive_lines(archives: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every non-blank line of every member of every archive.
 
     ``archives`` has ``path`` and ``content`` (zip bytes).  Members are decoded
     as UTF-8 with invalid bytes dropped; lines end at LF, CRLF or CR and a
     missing final newline still ends the last line.  ``line_no`` is the 1-based
     line position in its member, blank lines counted; ``domain`` is the
-    stripped line.  Case, repeats and header words are kept.
+    stripped line.  Case, repeats and header words are kept.  Each line also
+    carries its archive's ``extra`` columns.  Archives are spread over the
+    tasks first, since many of them may lie in one file of the table.
     """
-    return archives.select("path", "content").mapInArrow(_unzip, LINE_SCHEMA)
+    extra = extra or []
+
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data = batch["content"][i].as_py()
+                if data is None:
+                    continue
+                lines = _member_lines(batch["path"][i].as_py(), data)
+                while rows := list(islice(lines, _BATCH_ROWS)):
+                    columns = [pa.array(c, t.type) for c, t in zip(zip(*rows), _ARROW_LINE_SCHEMA)]
+                    repeated = [pa.repeat(batch[c][i], len(rows)) for c in extra]
+                    yield pa.RecordBatch.from_arrays(columns + repeated, names=[*_ARROW_LINE_SCHEMA.names, *extra])
+
+    schema = ", ".join([LINE_SCHEMA, *[f"{c} {archives.schema[c].dataType.simpleString()}" for c in extra]])
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path", "content", *extra).repartition(tasks, "path").mapInArrow(unzip, schema)

@@ -17,6 +17,9 @@ from pyspark.sql.types import StringType, StructType
 # unquoted empty field is NULL.  The marker is a lone NUL character.
 _EMPTY_MARKER = "\u0000"
 
+# Most rows of one file: values may hold line breaks, so a file is read by one task.
+FILE_ROWS = 1_000_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -35,6 +38,7 @@ def write_stage_csv(df: DataFrame, path: str, mode: str = "overwrite", quote_all
         .option("quoteAll", "true" if quote_all else "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", str(FILE_ROWS))
         .csv(path)
     )
 

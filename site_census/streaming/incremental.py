@@ -6,16 +6,14 @@ file order, ``maxFilesPerTrigger`` at a time) and run with
 last one and stops.  Progress lives in the checkpoint, so a stopped or failed
 run resumes where it left off and a rerun adds nothing.
 
-Two sink shapes are used:
+A micro-batch writes a folder of its own, ``batch_id=<n>``; a replayed batch
+replaces that folder, so a crash at any point neither loses nor doubles rows:
 
-* **Keyed state** (audit outcomes, page counts, subdomain counts, latest DNS
-  captures): a streaming aggregation keeps one state row per key; in update
-  mode a micro-batch carries the keys it changed, and only the hash buckets of
-  the stage table holding them are rewritten, so outcomes are updated in place
-  at a cost that follows the change, and a replayed batch writes the same rows.
-* **Write once** (domain table): each micro-batch takes
-  the keys it carries that the output does not hold yet and appends them; a
-  replayed batch finds its keys already written and adds nothing.
+* **Keyed state** (audit outcomes, page counts, subdomain counts, registration
+  fields, latest DNS captures): a streaming aggregation keeps one state row per
+  key, and a batch writes only the keys it changed.  A reader takes each key's
+  newest row.  Now and then a batch writes all keys, and readers start there.
+* **Write once** (domain table): a batch writes the keys that no earlier batch has.
 
 State grows with the number of keys; for very many keys use the RocksDB state
 store provider (``spark.sql.streaming.stateStore.providerClass``).
@@ -24,9 +22,13 @@ store provider (``spark.sql.streaming.stateStore.providerClass``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from site_census.operators import audit, dns, domains as dom, pages, rdap, subdomains
 from site_census.session import checkpoint
@@ -85,91 +87,73 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
 # ------------------------------------------------------------------ sinks ---
 
 
-# Hash buckets of a keyed stage table; a micro-batch rewrites only the buckets
-# that hold keys it changed.
-UPSERT_BUCKETS = 64
+# Every so many batches, one writes all keys and readers skip what came before.
+FULL_EVERY = 50
+
+
+def batches(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """Rows written so far with their ``batch_id``."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(output)
+
+
+def newest_rows(written: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row of the latest batch, from the last batch on that wrote all keys."""
+    last = written.agg(F.max("batch_id")).first()[0] or 0
+    rest = [c for c in written.columns if c not in (*keys, "batch_id")]
+    newest = (
+        written.filter(F.col("batch_id") >= last - last % FULL_EVERY)
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
+    )
+    return newest.select(*keys, "_row.*").select(*[c for c in written.columns if c != "batch_id"])
 
 
 def run_keyed_state(
     aggregated: DataFrame, finish: Callable[[DataFrame], DataFrame], output: str, checkpoint_dir: str,
-    key: str | list[str] = "domain", buckets: int = UPSERT_BUCKETS, schema: str | None = None,
+    key: str | list[str] = "domain",
 ) -> DataFrame:
-    """Run a streaming aggregation and upsert each batch's changed keys into ``output``.
+    """Run a streaming aggregation and return the newest row of every key.
 
     The aggregation runs in update mode, so a batch carries only the keys whose
-    state changed.  ``output`` is partitioned into hash buckets of the key; a
-    batch reads the buckets it touches, replaces its keys there, and writes
-    those buckets back with dynamic partition overwrite.  A replayed batch
-    writes the same rows again.  With ``schema``, the output can be read even
-    when no batch so far had a row.
+    state changed.
     """
     spark = aggregated.sparkSession
-
-    def stored() -> DataFrame:
-        reader = spark.read.schema(f"{schema}, _bucket bigint") if schema else spark.read
-        return reader.parquet(output)
-
     keys = [key] if isinstance(key, str) else list(key)
+    schema = finish(aggregated).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch).withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-        if path_exists(spark, output):
-            touched = rows.select("_bucket").distinct()
-            kept = (
-                stored()
-                .join(touched, "_bucket", "left_semi")
-                .join(rows.select(*keys), keys, "left_anti")
-            )
-            rows = checkpoint(kept.unionByName(rows))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(output)
-        )
+        rows = finish(batch)
+        if batch_id and batch_id % FULL_EVERY == 0:
+            earlier = newest_rows(batches(spark, output, schema).filter(F.col("batch_id") < batch_id), keys)
+            same = reduce(and_, [earlier[k].eqNullSafe(rows[k]) for k in keys])
+            rows = earlier.join(rows, same, "left_anti").unionByName(rows)
+        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return stored().drop("_bucket")
+    run_available(aggregated.writeStream.outputMode("update"), write, checkpoint_dir)
+    return newest_rows(batches(spark, output, schema), keys)
 
 
 def run_write_once(
     stream: DataFrame, build: Callable[[DataFrame, int], DataFrame], key: str, output: str, checkpoint_dir: str,
-    empty_schema: str, buckets: int = UPSERT_BUCKETS,
+    schema: StructType,
 ) -> DataFrame:
-    """Append the rows of keys not yet in ``output``; each key is written once.
-
-    ``output`` is partitioned into hash buckets of the key, and a batch checks
-    only the buckets its keys fall in (at most ``buckets`` ids).
-    """
+    """Write the rows of keys that no earlier batch has written; each key is written once."""
     spark = stream.sparkSession
-    stored = f"{empty_schema}, _bucket bigint"  # declared: a batch without rows writes no file to infer it from
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = build(batch, batch_id).withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        if path_exists(spark, output):
-            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-            done = spark.read.schema(stored).parquet(output).filter(F.col("_bucket").isin(touched)).select(key)
-            rows = rows.join(done, key, "left_anti")
-        rows.write.mode("append").partitionBy("_bucket").parquet(output)
-
-    query = (
-        stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+        done = batches(spark, output, schema).filter(F.col("batch_id") < batch_id).select(key)
+        build(batch, batch_id).join(done, key, "left_anti").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    run_available(stream.writeStream, write, checkpoint_dir)
+    return batches(spark, output, schema).drop("batch_id")
+
+
+def run_available(writer: DataStreamWriter, write: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Process the input that has arrived, batch by batch, and stop."""
+    query = writer.option("checkpointLocation", checkpoint_dir).foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], empty_schema)
-    columns = [f.split()[0] for f in empty_schema.split(", ")]
-    return spark.read.schema(stored).parquet(output).select(*columns)
 
 
 def current_generation(spark: SparkSession, root: str, reset: bool, needs_output: bool = True) -> str:
@@ -227,20 +211,17 @@ def profiles_from_latest(latest: DataFrame) -> DataFrame:
     return dns.dns_profile(domains, latest)
 
 
-REGISTRATION_SCHEMA = "rdap_link string, " + ", ".join(
-    f"{f} boolean" if f == "secureDNS_delegationSigned" else f"{f} string" for f in rdap.FIELDS_WITH_ADDRESS
-)
-
-
 def registration_stream(responses: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Registration fields per link, from its earliest saved attempt in whatever order attempts arrive."""
     return run_keyed_state(
         rdap.earliest_fields(responses), lambda b: b.select("rdap_link", *rdap.FIELDS_WITH_ADDRESS), output,
-        checkpoint_dir, key="rdap_link", schema=REGISTRATION_SCHEMA,
+        checkpoint_dir, key="rdap_link",
     )
 
 
-DOMAIN_TABLE_SCHEMA = "domain string, count bigint, tld string, rdap string, rdap_link string"
+DOMAIN_TABLE_SCHEMA = (
+    StructType().add("domain", "string").add("count", "long").add("tld", "string").add("rdap", "string").add("rdap_link", "string")
+)
 
 
 def domain_links_stream(archives: DataFrame, servers: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
@@ -254,10 +235,7 @@ def domain_links_stream(archives: DataFrame, servers: DataFrame, output: str, ch
     totals = output.rstrip("/") + "_line_totals"
 
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        lines = archive_lines(batch.select("path", "content")).join(
-            batch.select(F.col("path").alias("archive"), "modified_at"), "archive"
-        )
-        lines = lines.cache()
+        lines = checkpoint(archive_lines(batch, extra=["modified_at"]))
         n_batch = lines.count()
         # One folder per batch, overwritten on replay, so totals never double.
         spark.createDataFrame([(n_batch,)], "lines long").write.mode("overwrite").parquet(
@@ -269,9 +247,6 @@ def domain_links_stream(archives: DataFrame, servers: DataFrame, output: str, ch
         rows = dom.with_rdap_link(rows.withColumn("count", F.lit(total).cast("long")))
         order = ["modified_at", "archive", "member", "line_no", "service_pos"]
         first = dom.first_rows(rows.select("domain", "count", "tld", "rdap", "rdap_link", *order), "domain", order)
-        out = first.select("domain", "count", "tld", "rdap", "rdap_link").cache()
-        out.count()
-        lines.unpersist()
-        return out
+        return first.select("domain", "count", "tld", "rdap", "rdap_link")
 
     return run_write_once(archives, build, "domain", output, checkpoint_dir, DOMAIN_TABLE_SCHEMA)

@@ -56,7 +56,7 @@ def test_hot_key_choices_combine_before_the_shuffle(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     responses = spark.read.parquet(os.path.join(base, "rdap_responses.parquet"))
     captures = spark.read.parquet(os.path.join(base, "dns_responses.parquet"))
-    for df in (rdap.chosen_responses(responses), dns.per_name_captures(captures)):
+    for df in (rdap.earliest_fields(responses), dns.per_name_captures(captures)):
         plan = _plan(df).split("== Physical Plan ==")[-1].split("\n\n")[0]
         # A partial aggregate below the exchange and a final one above it.
         assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2, plan

@@ -56,7 +56,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
     def run():
         return (
-            sorted(map(tuple, rdap.parse_registration(rdap.chosen_responses(responses)).drop("fetched_at").collect())),
+            sorted(map(tuple, rdap.earliest_fields(responses).drop("fetched_at").collect())),
             sorted(map(tuple, audit.outcome_columns(audit.outcome_per_domain(attempts)).collect()), key=str),
             sorted(map(tuple, subdomains.chosen_source(subdomains.source_counts(results)).collect())),
             sorted(map(tuple, global_rank(responses.select("seq").distinct(), [F.col("seq")]).collect())),

@@ -103,7 +103,7 @@ def test_registration_stream_writes_each_link_once(spark, arrivals):
     land("rdap_responses", chunks[1], 3)
     got = incremental.incremental_registration(spark, target)
     responses = spark.read.parquet(f"{source}/rdap_responses.parquet")
-    batch = rdap.parse_registration(rdap.chosen_responses(responses)).select("rdap_link", *rdap.FIELDS_WITH_ADDRESS)
+    batch = rdap.earliest_fields(responses).select("rdap_link", *rdap.FIELDS_WITH_ADDRESS)
     assert got.count() == got.select("rdap_link").distinct().count()
     assert rows_of_spark(got) == rows_of_spark(batch)
 
