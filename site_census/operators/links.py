@@ -4,9 +4,8 @@ Anchor extraction is the one HTML step and runs in ``mapInArrow`` with the
 standard ``html.parser`` (script contents and comments are not markup there)
 and ``urljoin``.  Reachability first assigns links to the sites that can use
 them (equi-joins on URL authorities).  All sites then advance together in a
-frontier loop of joins, one job per round, with the visited set checkpointed
-every round, so a site holding a large share of the pages is spread over all
-tasks.
+frontier loop of joins that checkpoints each round's new URLs, so a site
+holding a large share of the pages is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import count
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -29,6 +29,8 @@ _PAGES = 256
 # Page-count cap of the browser crawl and depth limit of the same-host crawl.
 CRAWL_CAP = 300
 MAX_DEPTH = 5
+# Rounds after which the URLs found so far are written together, so that plans stay short.
+MERGE_ROUNDS = 10
 
 # The anchor parser runs on executors; shipping it by value means the
 # executors need only pyarrow and the standard library, not this package.
@@ -176,17 +178,14 @@ def site_subgraphs(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def _frontier_rounds(sites: DataFrame, site_edges: DataFrame, cap: int) -> DataFrame:
     """``domain, pages_count`` by rounds that all sites take together.
 
-    Each round is one job: the edges are hash-partitioned by (site, URL) once,
-    the visited set carries the round that reached each URL, and the frontier
-    is the last round's rows of the materialised visited set.
+    The edges are hash-partitioned by (site, URL) once.  Each round writes only
+    the URLs that it reaches first; they are the next round's frontier.
     """
     spark = sites.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = checkpoint(site_edges.repartition(parts, "domain", "key"))
-    visited = checkpoint(sites.select("domain", "seed", F.col("seed").alias("url"), F.lit(0).alias("round")))
-    last = 0
-    while True:
-        frontier = visited.filter(F.col("round") == last)
+    frontier = visited = checkpoint(sites.select("domain", "seed", F.col("seed").alias("url")))
+    for done in count(1):
         sizes = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
         active = frontier.join(sizes.filter(F.col("_n") < cap).select("domain"), "domain", "left_semi")
         step = (
@@ -195,10 +194,12 @@ def _frontier_rounds(sites: DataFrame, site_edges: DataFrame, cap: int) -> DataF
             .distinct()
         )
         new = step.join(visited.select("domain", "url"), ["domain", "url"], "left_anti")
-        last += 1
-        visited = checkpoint(visited.unionByName(new.withColumn("round", F.lit(last))))
-        if visited.filter(F.col("round") == last).isEmpty():
+        frontier = checkpoint(new.select("domain", "seed", "url"))
+        if frontier.isEmpty():
             break
+        visited = visited.unionByName(frontier)
+        if done % MERGE_ROUNDS == 0:
+            visited = checkpoint(visited)
     counts = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
     return counts.select("domain", F.least(F.col("_n"), F.lit(cap)).cast("long").alias("pages_count"))
 
@@ -224,22 +225,24 @@ def site_seeds(pages: DataFrame) -> DataFrame:
 
 
 def _depth_rounds(seeds: DataFrame, follow: DataFrame, max_depth: int) -> DataFrame:
-    """``seed, url, depth`` by rounds, one job per depth, that all sites take together."""
+    """``seed, url, depth`` by rounds, one per depth, that all sites take together."""
     spark = seeds.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     follow = checkpoint(follow.repartition(parts, "src"))
-    visited = checkpoint(seeds.select("seed", F.col("seed").alias("url"), F.lit(0).alias("depth")))
+    frontier = visited = checkpoint(seeds.select("seed", F.col("seed").alias("url"), F.lit(0).alias("depth")))
     for depth in range(1, max_depth + 1):
-        frontier = visited.filter(F.col("depth") == depth - 1)
         step = (
             frontier.join(follow.drop("seed"), (frontier["url"] == follow["src"]) & (frontier["seed"] == follow["_for"]))
             .select(frontier["seed"], F.col("dst").alias("url"))
             .distinct()
         )
         new = step.join(visited.select("seed", "url"), ["seed", "url"], "left_anti")
-        visited = checkpoint(visited.unionByName(new.withColumn("depth", F.lit(depth))))
-        if visited.filter(F.col("depth") == depth).isEmpty():
+        frontier = checkpoint(new.select("seed", "url", F.lit(depth).alias("depth")))
+        if frontier.isEmpty():
             break
+        visited = visited.unionByName(frontier)
+        if depth % MERGE_ROUNDS == 0:
+            visited = checkpoint(visited)
     return visited
 
 

@@ -21,7 +21,7 @@ def latest_logs(logs: DataFrame) -> DataFrame:
     """Latest capture per domain (ties: greater log): ``domain, log, error``."""
     return (
         logs.groupBy("domain")
-        .agg(F.max_by(F.struct("log", "error"), F.struct("captured_at", "log")).alias("_l"))
+        .agg(F.max(F.struct("captured_at", "log", "error")).alias("_l"))
         .select("domain", "_l.log", "_l.error")
     )
 

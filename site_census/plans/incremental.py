@@ -19,7 +19,7 @@ from site_census.sources.tables import read_table
 from site_census.streaming import incremental as inc
 
 # To be raised with any change after which old checkpoints or outputs no longer fit.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def stream_home(spark: SparkSession, name: str, base: str, reset: bool = False) -> str:

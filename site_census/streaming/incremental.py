@@ -195,10 +195,7 @@ def subdomain_counts_stream(results: DataFrame, output: str, checkpoint_dir: str
 
 def latest_dns_stream(responses: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
     """Latest capture of every DNS question, kept as resolver output arrives."""
-    order = F.struct("captured_at", "stdout")
-    latest = responses.groupBy("qname", "qtype").agg(
-        F.max_by(F.struct("stdout", "error", "captured_at"), order).alias("_l")
-    )
+    latest = responses.groupBy("qname", "qtype").agg(F.max(F.struct("captured_at", "stdout", "error")).alias("_l"))
     return run_keyed_state(
         latest, lambda b: b.select("qname", "qtype", "_l.stdout", "_l.error", "_l.captured_at"), output, checkpoint_dir,
         key=["qname", "qtype"],
