@@ -7,17 +7,17 @@ when both follow the rules.
 
 from __future__ import annotations
 
+import html
 import io
 import json
 import os
 import re
 import zipfile
 from collections import defaultdict
+from urllib.parse import urljoin
 
 import pyarrow.parquet as pq
 
-from site_census.operators.links import anchors_of
-
 ROLE_PRIORITY = ["registrant", "administrative", "technical", "registrar", "reseller"]
 PREFIX = {"registrant": "registrant", "administrative": "admin", "technical": "tech", "registrar": "registrar", "reseller": "reseller"}
 TAGS = {"wcag2a", "wcag2aa", "wcag21a", "wcag21aa", "best-practice"}
@@ -221,7 +221,7 @@ def dns_profile(base: str) -> dict[str, tuple]:
             r = latest.get((a, "PTR"))
             if r is None:
                 continue
-            ptr += ["Error: " + r["error"]] if r["error"] is not None else _answers(r["stdout"], "PTR")
+            ptr += ["Error: " + r["error"]] if r["error"] is not None else _drop(_answers(r["stdout"], "PTR"))
         r = latest.get(("_dmarc." + d, "TXT"))
         if r is None:
             dmarc = ""
@@ -288,10 +288,24 @@ def audit(base: str) -> dict[str, tuple]:
     return out
 
 
+def anchors(url: str, text: str) -> list[str]:
+    """Absolute targets of ``<a href>`` outside comments and scripts, found with patterns."""
+    text = re.sub(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "", text)
+    value = r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+
+    def targets(tag: str) -> list[str]:
+        tags = re.findall(rf"""(?is)<{tag}(\s(?:[^>"']|"[^"]*"|'[^']*')*)>""", text)
+        found = [re.search("(?is)" + value, attributes) for attributes in tags]
+        return [html.unescape("".join(m.groups(""))).strip() for m in found if m]
+
+    start = urljoin(url, next(iter(targets("base")), ""))
+    return [urljoin(start, target) for target in targets("a")]
+
+
 def page_links(base: str) -> list[tuple]:
     best = _latest([r for r in table(base, "web_pages") if r["http_status"] == 200], lambda r: r["url"],
                    lambda r: (r["fetched_at"], r["page_id"]))
-    return [(u, i, dst) for u, r in best.items() for i, dst in enumerate(anchors_of(u, r["html"]))]
+    return [(u, i, dst) for u, r in best.items() for i, dst in enumerate(anchors(u, r["html"]))]
 
 
 def crawl_counts(base: str, cap: int = 300, domains: list[str] | None = None) -> dict[str, int]:
