@@ -1,13 +1,15 @@
-"""Remove passages that repeat across documents, found by windows of three lines.
+"""Remove passages that repeat across documents, found by windows of three lines or sentences.
 
-Every three consecutive non-blank lines form a window.  A window that occurs
-more than once keeps its first occurrence, by document id and then by line; the
-lines that later occurrences cover are removed.  Overlapping windows join, so a
-long repeated passage goes as a whole.
+A unit is a sentence, or what a line has of one.  Every three consecutive units
+form a window; a text of one or two units is a single window.  A window that
+occurs more than once keeps its first occurrence, by document id and then by
+place; the units that later occurrences cover are removed.  Overlapping windows
+join, so a long repeated passage goes as a whole, also from inside a line.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,83 +17,122 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from site_census.llm.text import bounded_slices, span_hashes, text_bytes, window_hashes, word_spans
+from site_census.llm.text import bounded_slices, is_space, span_hashes, text_bytes, window_hashes
 from site_census.sources.tables import read_table
 
-WINDOW_LINES = 3
+WINDOW_UNITS = 3
+# A stop with closing quotes and brackets, and the space up to the next word of the line; Chinese
+# and Japanese stops need no space.  Initials, list numbers and titles do not end a sentence.
+SENTENCE_END = re.compile(
+    rb"(?:[.!?]|\xe2\x80\xa6)"
+    rb"(?<!^[A-Za-z0-9]\.)(?<![^A-Za-z0-9\x80-\xff][A-Za-z0-9]\.)(?<![^A-Za-z0-9\x80-\xff][\xc3-\xd4][\x80-\xbf]\.)"
+    rb"(?<!\b[0-9][0-9]\.)(?<!\b(?:Mr|Ms|Dr)\.)(?<!\bMrs\.)(?<!\bProf\.)"
+    rb"(?:[\"')\]]|\xe2\x80[\x99\x9d]|\xc2\xbb)*[ \t\v\f\r]+(?=\S)"
+    rb"|(?:\xe3\x80\x82|\xef\xbc[\x81\x9f])(?:\xe2\x80[\x99\x9d]|\xe3\x80[\x8d\x8f])*[ \t\v\f\r]*(?=\S)"
+)
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """Hash, first and last line number of each window of each text, beside the text's ``doc_id`` and ``copy``.
+def text_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Begin and end of every unit with the space around it, of its words alone, and its text's index.
 
-    White space at either end of a line does not count, and blank lines are passed over.
+    Blank lines belong to no unit.
+    """
+    raw = data.tobytes()
+    stops = [a + m.end() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in SENTENCE_END.finditer(raw[a:b])]
+    borders = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1, np.array(stops, np.int64)]))
+    filled = np.flatnonzero(~is_space(data))
+    at = np.searchsorted(filled, borders)
+    some = np.flatnonzero(np.diff(at))
+    begins = borders[some]
+    return begins, borders[some + 1], filled[at[some]], filled[at[some + 1] - 1] + 1, np.searchsorted(offsets, begins, "right") - 1
+
+
+def unit_windows(docs: DataFrame) -> DataFrame:
+    """Hash and place of each window of each text, beside the text's ``doc_id`` and ``copy``.
+
+    ``bounds`` are the bytes of the text where the window's units begin, and where the last one ends.
+    White space at either end of a unit does not count, and blank lines are passed over.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             data, offsets = text_bytes(batch["text"])
-            starts, ends, owner = word_spans(data, offsets)
-            breaks = np.flatnonzero(data == 10)
-            line = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[owner])
-            change = (np.diff(line) != 0) | (np.diff(owner) != 0)
-            first = np.concatenate([[0], np.flatnonzero(change) + 1]) if len(starts) else np.zeros(0, np.int64)
-            last = np.append(first[1:] - 1, len(starts) - 1)[: len(first)]
-            hashes, at = window_hashes(span_hashes(data, starts[first], ends[last]), owner[first], WINDOW_LINES)
-            rows = pa.array(owner[first][at])
-            yield pa.record_batch(
-                [
-                    batch["doc_id"].take(rows), batch["copy"].take(rows), pa.array(hashes.view(np.int64)),
-                    pa.array(line[first][at].astype(np.int32)),
-                    pa.array(line[first][at + WINDOW_LINES - 1].astype(np.int32)),
-                ],
-                names=["doc_id", "copy", "window", "first_line", "last_line"],
-            )
+            begins, ends, first, last, owner = text_units(data, offsets)
+            hashes = span_hashes(data, first, last)
+            units = np.minimum(np.bincount(owner, minlength=batch.num_rows), WINDOW_UNITS)[owner]
+            for width in range(1, WINDOW_UNITS + 1):
+                of = np.flatnonzero(units == width)
+                found, at = window_hashes(hashes[of], owner[of], width)
+                low = of[at]
+                rows = owner[low]
+                bounds = np.stack([*[begins[low + k] for k in range(width)], ends[low + width - 1]], axis=1) - offsets[rows][:, None]
+                yield pa.record_batch(
+                    [
+                        batch["doc_id"].take(pa.array(rows)), batch["copy"].take(pa.array(rows)), pa.array(found.view(np.int64)),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(low) + 1, dtype=np.int32) * (width + 1)), pa.array(bounds.ravel().astype(np.int32))
+                        ),
+                    ],
+                    names=["doc_id", "copy", "window", "bounds"],
+                )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "copy", "text").mapInArrow(
-        windows, f"doc_id {kind}, copy long, window long, first_line int, last_line int"
-    )
+    return docs.select("doc_id", "copy", "text").mapInArrow(windows, f"doc_id {kind}, copy long, window long, bounds array<int>")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` (a struct of the row's own columns), its remaining ``text`` and ``removed_lines``.
 
-    Every row stays, also when nothing of its text is left.  Null stays null,
-    texts of fewer than three lines stay as they are, and rows that repeat both
-    id and text count as one document.
+    ``removed_lines`` counts each sentence of a line by itself.  Every row
+    stays, also when nothing of its text is left.  Null stays null, and rows
+    that repeat both id and text count as one document.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64("doc_id", "text").alias("copy"))
-    windows = line_windows(rows.select("doc_id", "copy", "doc.text"))
-    place = F.struct("doc_id", "copy", "first_line", "last_line")
+    windows = unit_windows(rows.select("doc_id", "copy", "doc.text"))
+    windows = windows.select("*", F.get("bounds", F.lit(0)).alias("start"), F.element_at("bounds", -1).alias("end"))
+    place = F.struct("doc_id", "copy", "start", "end")
     repeated = (
         windows.groupBy("window")
         .agg(F.min(place).alias("first"), F.max(place).alias("final"))
         .where("first != final")
         .select("window", "first")
     )
-    # A later occurrence that overlaps the first one leaves the first one's lines alone.
+    # A later occurrence that overlaps the first one leaves the first one's units alone.
     same_text = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.copy") == F.col("copy"))
-    start = F.when(same_text, F.greatest("first_line", F.col("first.last_line") + 1)).otherwise(F.col("first_line"))
     covered = (
         windows.join(repeated, "window")
-        .where(~(same_text & (F.col("first.first_line") == F.col("first_line"))))
-        .select("doc_id", "copy", start.alias("start"), "last_line")
-        .where("start <= last_line")
+        .where(~(same_text & (F.col("first.start") == F.col("start"))))
+        .select("doc_id", "copy", "bounds", F.when(same_text, F.col("first.end")).otherwise(0).alias("free"), F.posexplode("bounds").alias("k", "begin"))
+        .select("doc_id", "copy", "free", "begin", F.get("bounds", F.col("k") + 1).alias("end"))
+        .where("end IS NOT NULL AND begin >= free")
         .groupBy("doc_id", "copy")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "last_line")))).alias("cut"))
+        .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("cut"))
         .select(F.col("doc_id").alias("cut_id"), F.col("copy").alias("cut_copy"), "cut")
     )
     joined = rows.join(
         covered, (F.col("copy") == F.col("cut_copy")) & F.col("doc_id").eqNullSafe(F.col("cut_id")), "left"
     )
-    lines = joined.select("doc", "cut", F.when(F.col("cut").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
-    keep = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut"))
-    return lines.select(
+    size, cut = F.octet_length("doc.text"), F.col("cut")
+    # What lies between one removed unit and the next, before the first and after the last.
+    gaps = F.transform(
+        F.sequence(F.lit(0), F.size(cut)),
+        lambda i: F.struct(
+            F.coalesce(F.get(cut, i - 1)["end"], F.lit(0)).alias("low"), F.coalesce(F.get(cut, i)["begin"], size).alias("high")
+        ),
+    )
+    kept = F.transform(
+        F.filter(gaps, lambda g: g["low"] < g["high"]),
+        lambda g: F.col("doc.text").cast("binary").substr(g["low"] + 1, g["high"] - g["low"]).cast("string"),
+    )
+    # Without the last unit, the space before it separates nothing.
+    at_end = (F.element_at(cut, -1)["end"] == size) & ~F.col("doc.text").endswith("\n")
+    return joined.select(
         "doc",
-        F.when(F.col("cut").isNull(), F.col("doc.text"))
-        .otherwise(F.array_join(F.transform(keep, lambda i: F.col("lines")[i]), "\n"))
+        F.when(cut.isNull(), F.col("doc.text"))
+        .when(at_end, F.regexp_replace(F.array_join(kept, ""), r"\s\z", ""))
+        .otherwise(F.array_join(kept, ""))
         .alias("text"),
-        F.coalesce(F.size("cut"), F.lit(0)).alias("removed_lines"),
+        F.coalesce(F.size(F.array_distinct(cut["begin"])), F.lit(0)).alias("removed_lines"),
     )
 
 

@@ -120,19 +120,43 @@ def test_large_groups_meet_slot_by_slot(spark, monkeypatch):
 
 
 def test_repeated_passages(spark, base, texts):
-    places = collections.defaultdict(list)
+    places, units = collections.defaultdict(list), {}
     for doc, text in texts.items():
-        lines = text.split("\n")
-        full = [i for i, line in enumerate(lines) if line.strip(SPACES)]
-        for a, b, c in zip(full, full[1:], full[2:]):
-            places[tuple(lines[i].strip(SPACES) for i in (a, b, c))].append((doc, a, c))
+        stop = r"(?<=[.!?])(?<!\b\w\.)(?<!\b\d\d\.)(?<!\b[MD][rs]\.)"
+        pieces = units[doc] = [x for x in re.findall(rf".*?(?:{stop} +(?=\S)|\n|\Z)", text, re.S) if x]
+        full = [i for i, piece in enumerate(pieces) if piece.strip(SPACES)]
+        width = min(3, len(full))
+        for k in range(len(full) - width + 1 if full else 0):
+            at = full[k : k + width]
+            places[tuple(pieces[i].strip(SPACES) for i in at)].append((doc, at[0], at[-1]))
     cut = collections.defaultdict(set)
     for found in places.values():
         first, *later = sorted(found)
         for doc, a, c in later:
             cut[doc] |= set(range(max(a, first[2] + 1) if doc == first[0] else a, c + 1))
+    assert any(cut.values())
     for doc, row in _by_id(repeated_lines.without_repeated_lines(spark, base)).items():
-        assert row["text"] == "\n".join(x for i, x in enumerate(texts[doc].split("\n")) if i not in cut[doc])
+        left = "".join(x for i, x in enumerate(units[doc]) if i not in cut[doc])
+        if len(units[doc]) - 1 in cut[doc] and not texts[doc].endswith("\n"):
+            left = re.sub(r"\s\Z", "", left)
+        assert row["text"] == left
+
+
+def test_repeated_passages_inside_lines_and_short_copies(spark):
+    """Texts made up for the test."""
+    passage = "Der Fluss war über Nacht gestiegen. Nobody had seen Mr. J. R. Hall leave! Was the bridge still open?"
+    rows = [
+        (1, f"It began in May. {passage} They waited."), (2, f"Élan first.\nAn own start. {passage} An own end.\nLast line"),
+        (3, "Only one line"), (4, "Only one line"), (5, "Two parts. Of one text"), (6, "Two parts. Of one text"), (7, "Two parts."),
+        (8, f"Own words. {passage}"), (9, "Dr. J. R. R. Hall came."), (10, "Dr. J. R. R. Hill went."),
+        (11, "a\nb\nc\nd"), (12, "x\na\n\nb\nc\n\ny"), (13, "一。二。三。四。"), (14, "零。一。二。三。五。"), (15, "Ha. Ho ho.\nHa. Ho ho.\nHa. Ho ho."),
+    ]
+    got = _by_id(repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc.doc_id", "text", "removed_lines"))
+    changed = {
+        2: ("Élan first.\nAn own start. An own end.\nLast line", 3), 4: ("", 1), 6: ("", 2), 8: ("Own words.", 3),
+        12: ("x\n\ny", 3), 14: ("零。五。", 3), 15: ("Ha. Ho ho.\nHa.", 3),
+    }
+    assert {d: (r["text"], r["removed_lines"]) for d, r in got.items()} == {d: changed.get(d, (t, 0)) for d, t in rows}
 
 
 def test_mix_comes_near_its_targets(spark, data_dir):
