@@ -40,12 +40,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class.
+    """Keep one document of each near-duplicate class, the one with the smallest id.
 
-    Rows that repeat both id and text become one; rows without an id stay.
+    An id may stand for several texts: each is a document of its own.  Rows that
+    repeat both id and text become one; those without an id come last.
     """
-    others = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    copy = F.xxhash64("doc_id", "text")
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", copy.alias("copy"))
+    classes = near_duplicate_classes(docs.select(key.alias("doc_id"), "text"))
+    others = classes.where("doc_id != class_id").select(
+        F.col("doc_id.doc_id").alias("other_id"), F.col("doc_id.copy").alias("other_copy")
+    ).distinct()
+    same = (copy == F.col("other_copy")) & F.col("doc_id").eqNullSafe(F.col("other_id"))
+    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from site_census.llm import interpolation, language, mixing, near_duplicates, packing, quality_network, quality_rules
 from site_census.llm import byte_pairs, repeated_lines, vector_search, vocabulary
 from pyspark.sql import functions as F
@@ -76,3 +77,14 @@ def test_vectors_with_gaps_take_no_part(spark):
         (0, 1, 100, 5 << 20), (0, 2, 7, 1 << 20), (0, 3, 7, 1 << 20)
     ]
     assert vector_search.top_inner_products(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_one_document_of_each_class_when_ids_repeat(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, nearer = " ".join(words), " ".join([*words, "more"]), " ".join([*words, "again"])
+    other, pair = "a text of its own under an id that repeats", [" ".join(reversed(words)), " ".join([*reversed(words), "more"])]
+    rows = [(1, text), (2, near), (2, other), (3, pair[0]), (3, pair[1]), (None, nearer), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(1, text), (2, other), (4, None), (5, "")} < set(kept)
+    assert [t in pair for d, t in kept if d == 3] == [True]
