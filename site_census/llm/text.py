@@ -66,9 +66,8 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text index of every word; words never cross texts."""
-    word = ~is_space(data)
+def runs(word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text index of every run of true bytes; runs never cross texts."""
     begins, closes = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     closes[:-1] &= ~word[1:]
@@ -80,6 +79,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text index of every word; words never cross texts."""
+    return runs(~is_space(data), offsets)
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z, and all others as they are."""
+    return np.where((data >= 65) & (data <= 90), data | 32, data)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
