@@ -28,8 +28,8 @@ SAMPLE_ROWS = 1 << 16
 MOST_LISTS = 1 << 13
 # Vectors that a list should hold, while there are fewer lists than that.
 LIST_ROWS = 200
-# Vectors, and queries, of one list that are compared in one group.
-_GROUP_ROWS = 1 << 13
+# Components of the vectors, and of the queries, that one task compares at a time.
+_GROUP_VALUES = 1 << 21
 # Queries that are compared with every vector to find out how many lists must be read.
 TRIAL_QUERIES = 64
 _BLOCK = 1024
@@ -69,6 +69,7 @@ class Centroids:
         # A few links to anywhere keep the graph in one piece.
         self.links = np.concatenate([np.concatenate(near), draw.integers(0, n, (n, _DEGREE // 4))], axis=1).astype(np.int32)
         self.entries = draw.permutation(n)[: int(4 * n**0.5)]
+        self.shelves = np.zeros(n, np.int64)
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors with the component that gives all of them the same norm."""
@@ -122,9 +123,11 @@ class Centroids:
         ids, away = self.nearest(self.lifted(vectors), copies)
         return ids, (away <= ratio * away[:, :1]) & (ids >= 0)
 
-    def set_reach(self, sizes: np.ndarray, least: int) -> None:
-        """Let queries read all lists, given how many vectors each holds; they must always find ``least`` vectors."""
-        self.sizes, self.least, self.width, self.ratio = sizes, least, len(sizes), np.inf
+    def set_lists(self, lists: np.ndarray, sizes: np.ndarray, shelves: np.ndarray, least: int) -> None:
+        """Take note of how many vectors the lists hold and on which shelf they lie; queries must find ``least`` vectors."""
+        self.sizes = np.zeros(len(self.centres), np.int64)
+        self.sizes[lists], self.shelves[lists] = sizes, shelves
+        self.least, self.width, self.ratio = least, len(self.centres), np.inf
 
     def narrow_reach(self, queries: np.ndarray, owner: np.ndarray, lists: list[list[int]], recall: float) -> None:
         """Let queries read only lists so near that they find the share ``recall`` of known results.
@@ -190,7 +193,7 @@ def learn_centroids(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, list_row
 
 
 def _in_lists(vectors: DataFrame, centroids: dict[int, Centroids], choose: str, *settings) -> DataFrame:
-    """Add ``length`` and the ``lists`` that ``choose``, a method of the centroids, gives each vector."""
+    """The lists that ``choose``, a method of the centroids, gives each vector: a row for each shelf they lie on."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,20 +204,22 @@ def _in_lists(vectors: DataFrame, centroids: dict[int, Centroids], choose: str,
                     if length not in shared.value:
                         continue
                     ids, take = getattr(shared.value[length], choose)(matrix, *settings)
-                    cuts = np.concatenate([[0], np.cumsum(take.sum(axis=1))]).astype(np.int32)
-                    rows = part.take(pa.array(at))
+                    row, lists = np.nonzero(take)[0], ids[take]
+                    shelf = shared.value[length].shelves[lists]
+                    order = np.lexsort((lists, shelf, row))
+                    row, lists, shelf = row[order], lists[order], shelf[order]
+                    cuts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(shelf, prepend=-1))
+                    rows = part.take(pa.array(at[row[cuts]]))
                     yield pa.record_batch(
-                        [*rows.columns, pa.array(np.full(len(at), length, np.int32)), pa.ListArray.from_arrays(cuts, ids[take].astype(np.int32))],
-                        names=[*rows.schema.names, "length", "lists"],
+                        [
+                            *rows.columns, pa.array(np.full(len(cuts), length, np.int32)), pa.array(shelf[cuts]),
+                            pa.ListArray.from_arrays(np.append(cuts, len(lists)).astype(np.int32), lists.astype(np.int32)),
+                        ],
+                        names=[*rows.schema.names, "length", "shelf", "lists"],
                     )
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(place, f"vec_id long, vector {kind}, length int, lists array<int>")
-
-
-def _by_list(placed: DataFrame) -> DataFrame:
-    """A row for each list that a vector is in or a query reads."""
-    return placed.withColumn("list", F.explode("lists")).drop("lists")
+    return vectors.mapInArrow(place, f"vec_id long, vector {kind}, length int, shelf long, lists array<int>")
 
 
 def _best(ids: np.ndarray, vectors: np.ndarray, owners: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -257,7 +262,7 @@ def _narrow(filed: DataFrame, queries: DataFrame, centroids: dict[int, Centroids
 
 
 def _compare(k: int):
-    """The best ``k`` vectors of one list for each of a group of queries."""
+    """The best ``k`` vectors on one shelf for each of a group of queries, each compared with its lists only."""
 
     def matrix(column: pa.ChunkedArray) -> np.ndarray:
         return pa.concat_arrays(column.chunks).flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -265,12 +270,29 @@ def _compare(k: int):
     def compare(filed: pa.Table, asked: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if filed.num_rows and asked.num_rows:
+            filed = filed.sort_by("list")
             ids, vectors = filed["vec_id"].to_numpy(), matrix(filed["vector"])
-            owners, queries = asked["vec_id"].to_numpy(), matrix(asked["vector"])
-            for first in range(0, len(owners), 256):
-                some = owners[first : first + 256]
-                row, at, scores = _best(ids, vectors, some, queries[first : first + 256], k)
-                found.append((some[row], ids[at], scores))
+            held, starts = np.unique(filed["list"].to_numpy(), return_index=True)
+            stops = np.append(starts[1:], len(ids))
+            for first in range(0, asked.num_rows, 1024):
+                part = asked.slice(first, 1024).combine_chunks()
+                owners, queries = part["vec_id"].to_numpy(), matrix(part["vector"])
+                lists = pa.concat_arrays(part["lists"].chunks)
+                reader, wanted = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+                best = []
+                for name, start, stop in zip(held, starts, stops):
+                    some = reader[wanted == name]
+                    if len(some):
+                        row, at, scores = _best(ids[start:stop], vectors[start:stop], owners[some], queries[some], k)
+                        best.append((some[row], ids[start + at], scores))
+                if best:
+                    row, at, scores = map(np.concatenate, zip(*best))
+                    order = np.lexsort((at, -scores, row))
+                    row, at, scores = row[order], at[order], scores[order]
+                    once = np.diff(row, prepend=-1).astype(bool) | np.diff(at, prepend=-1).astype(bool)  # filed in two lists
+                    row, at, scores = row[once], at[once], scores[once]
+                    top = np.arange(len(row)) - np.searchsorted(row, row) < k
+                    found.append((owners[row[top]], at[top], scores[top]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], names=["query_id", "vec_id", "score"])
 
     return compare
@@ -289,38 +311,43 @@ def nearest_in_lists(
     results of ``TRIAL_QUERIES`` queries, which are compared with every vector.
 
     Of equal vectors only those with the ``k + 1`` smallest ids can ever be found,
-    and only they are filed.  Lists that hold or answer very many rows are dealt
+    and only they are filed.  Shelves that hold or answer very many rows are dealt
     over several groups.
     """
     places = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
     vectors = vectors.withColumn("place", F.row_number().over(places)).where(F.col("place") <= k + 1).select("vec_id", "vector")
     vectors = stored(vectors, "filed-vectors")
     centroids = learn_centroids(vectors, list_rows=list_rows)
-    filed = stored(_in_lists(vectors, centroids, "file", copies, ratio), "posting-lists")
-    sizes = stored(_by_list(filed).groupBy("length", "list").agg(F.count(F.lit(1)).alias("n")), "list-sizes")
+    placed = stored(_in_lists(vectors, centroids, "file", copies, ratio), "posting-lists")
+    filed = placed.select("vec_id", "vector", "length", F.explode("lists").alias("list"))
+    # Lists whose centres are neighbours mostly have neighbouring numbers: together they fill a shelf, which is moved as one.
+    shelf_rows = F.greatest(F.lit(1), F.floor(_GROUP_VALUES / F.greatest("length", F.lit(1))))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("list")) - F.col("n")
+    sizes = filed.groupBy("length", "list").agg(F.count(F.lit(1)).alias("n"))
+    sizes = stored(sizes.withColumn("shelf", F.floor(before / shelf_rows)), "list-sizes")
     for length, part in sizes.toPandas().groupby("length"):
-        held = np.zeros(len(centroids[length].centres), np.int64)
-        held[part["list"]] = part["n"]
-        centroids[length].set_reach(held, copies * (k + 1))
+        centroids[length].set_lists(*(part[c].to_numpy() for c in ("list", "n", "shelf")), least=copies * (k + 1))
     queries = queries.select("vec_id", "vector")
-    _narrow(filed, queries, centroids, k, recall)
+    _narrow(placed, queries, centroids, k, recall)
     asked = stored(_in_lists(queries, centroids, "probe"), "list-queries")
-    loads = _by_list(asked).groupBy("length", "list").agg(F.count(F.lit(1)).alias("asked"))
-    grid = sizes.join(loads, ["length", "list"]).select(
-        "length", "list", F.ceil(F.col("n") / _GROUP_ROWS).alias("row_groups"), F.ceil(F.col("asked") / _GROUP_ROWS).alias("query_groups")
-    )
-    grid = stored(grid, "list-groups")
+
+    def groups(rows: Column) -> Column:
+        return F.ceil(rows / shelf_rows)
+
+    loads = asked.groupBy("length", "shelf").agg(groups(F.count(F.lit(1))).alias("query_groups"))
+    shelves = sizes.groupBy("length", "shelf").agg(groups(F.sum("n")).alias("row_groups")).join(loads, ["length", "shelf"])
+    shelves = stored(shelves, "shelves")
 
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
     own = F.xxhash64("vec_id")
-    left = _by_list(filed).join(grid, ["length", "list"]).withColumn("a", F.pmod(own, "row_groups")).withColumn("b", every("query_groups"))
-    right = _by_list(asked).join(grid, ["length", "list"]).withColumn("b", F.pmod(own, "query_groups")).withColumn("a", every("row_groups"))
-    keys, columns = ["length", "list", "a", "b"], ["length", "list", "a", "b", "vec_id", "vector"]
-    found = left.select(*columns).groupBy(*keys).cogroup(right.select(*columns).groupBy(*keys)).applyInArrow(
-        _compare(k), "query_id long, vec_id long, score double"
-    )
+    left = filed.join(sizes.drop("n"), ["length", "list"]).join(shelves, ["length", "shelf"])
+    left = left.withColumn("a", F.pmod(own, "row_groups")).withColumn("b", every("query_groups"))
+    right = asked.join(shelves, ["length", "shelf"]).withColumn("b", F.pmod(own, "query_groups")).withColumn("a", every("row_groups"))
+    keys = ["length", "shelf", "a", "b"]
+    left, right = left.select(*keys, "list", "vec_id", "vector"), right.select(*keys, "lists", "vec_id", "vector")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_compare(k), "query_id long, vec_id long, score double")
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
 
