@@ -1,13 +1,14 @@
 """Mine phrases whose words keep company more often than chance explains.
 
 A sample of the documents proposes phrases that may be frequent.  One pass over
-all documents then counts, exactly, every proposed phrase and its negative border:
-the phrases that were not proposed although the phrases one word shorter were, at
-both ends.  A frequent phrase that was not proposed is a failure of the border;
-phrases around it are counted in a further pass, until no pass finds another.
-
-The proposals reach the tasks as a bitmap of fixed size.  Phrases that share a bit
-with a proposed one are counted too, which costs time but changes no count.
+all documents then counts every proposed phrase and its negative border: the
+phrases that were not proposed although the phrases one word shorter were, at both
+ends.  A frequent phrase that was not proposed is a failure of the border; phrases
+around it are counted in a further pass, until no pass finds another.
+
+These passes count by hash.  The last one counts the frequent phrases by their text.
+Known phrases reach the tasks as a bitmap of fixed size.  Phrases that share a bit
+with one of them are counted too, which costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ PROPOSAL_BITS = 1 << 26
 _PART_BITS = 1 << 15
 # A phrase is proposed from this share of the count that a frequent one would have in the sample.
 _CAUTION = 0.4
-_ROWS = 1 << 17
+# Text bytes that a task splits into words at once.
+_SLICE = 4 << 20
 
 
 class Words:
@@ -53,12 +55,7 @@ class Words:
         salts = span_hashes(names, cuts[:-1], cuts[1:])
         self.hashes = [span_hashes(data, starts, ends) ^ mix(salts)[self.lang]]
 
-        keep = word.copy()
-        after = ends[ends < len(data)]
-        keep[after] = True  # the byte after a word becomes the space before the next
-        place = np.concatenate([[0], np.cumsum(keep)])
-        self.text = np.where(word, data, 32).astype(np.uint8)[keep]
-        self.starts, self.ends = place[starts], place[ends]
+        self.data, self.word, self.spans = data, word, (starts, ends)
 
     def phrases(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every phrase of ``width`` words, and the index of its first word."""
@@ -66,13 +63,23 @@ class Words:
             return self.hashes[0], np.arange(len(self.owner))
         return window_hashes(self.hashes[0], self.piece, width)
 
-    def texts(self, first: np.ndarray, width: int) -> pa.Array:
-        """Phrases of ``width`` words as text."""
-        starts = self.starts[first]
-        sizes = self.ends[first + width - 1] - starts
-        cuts = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.text[np.repeat(starts - cuts[:-1], sizes) + np.arange(cuts[-1])]
-        return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+    def joined(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All words with one space after each, and where each starts and ends."""
+        starts, ends = self.spans
+        keep = self.word.copy()
+        keep[ends[ends < len(keep)]] = True  # the byte after a word becomes the space before the next
+        place = np.concatenate([[0], np.cumsum(keep)])
+        return np.where(self.word, self.data, 32).astype(np.uint8)[keep], place[starts], place[ends]
+
+
+def _texts(joined: tuple[np.ndarray, np.ndarray, np.ndarray], first: np.ndarray, width: int) -> pa.Array:
+    """The phrases of ``width`` words from each word ``first`` on."""
+    data, starts, ends = joined
+    starts = starts[first]
+    sizes = ends[first + width - 1] - starts
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
+    data = data[np.repeat(starts - cuts[:-1], sizes) + np.arange(cuts[-1])]
+    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -86,89 +93,81 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
-    out = np.zeros(PROPOSAL_BITS // 8, np.uint8)
-    size = _PART_BITS // 8
-    for part, bits in parts.toLocalIterator():
-        out[(part - 1) * size : part * size] = np.frombuffer(bits, np.uint8)
-    return out
-
+    out = np.zeros((PROPOSAL_BITS // _PART_BITS, _PART_BITS // 8), np.uint8)
+    for part, bits in parts.collect():
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
 
-def propose_phrases(docs: DataFrame, min_count: float, longest: int) -> DataFrame:
-    """``phrase_hash`` of the phrases of up to ``longest`` words found at least ``min_count`` times."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
-            words = Words(batch)
-            for width in range(1, longest + 1):
-                kinds, counts = np.unique(words.phrases(width)[0], return_counts=True)
-                yield pa.record_batch([pa.array(kinds.view(np.int64)), pa.array(counts)], names=["phrase_hash", "n"])
+def _around(bits: np.ndarray, shorter: np.ndarray, at: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Whether both ends of the phrases from words ``longer`` on are known; ``shorter`` phrases start at words ``at``."""
+    inside = np.zeros(longer[-1] + 2 if len(longer) else 0, bool)
+    near = at < len(inside)
+    inside[at[near]] = _has(bits, shorter[near])
+    return inside[longer] & inside[longer + 1]
 
-    counts = docs.mapInArrow(count, "phrase_hash long, n long").groupBy("phrase_hash").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_count).select("phrase_hash")
 
+def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, widths: range) -> DataFrame:
+    """Counts by hash of phrases in and around the known ones: ``phrase_hash, is_open, n``.
 
-def count_phrases(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, longest: int) -> DataFrame:
-    """Exact counts of the phrases in and around the ``known`` ones: ``lang, phrase, n_words, phrase_hash, is_known, n``.
-
-    These are the phrases whose first and last words but one are known phrases,
-    and all single words.  What an earlier pass counted around ``before`` is left
-    out.  The first pass also returns each language's number of words, as the
-    count of a phrase of no words.
+    These are all single words, and the phrases of as many words as ``widths``
+    says whose ends, one word shorter, are both known.  What an earlier pass
+    counted around ``before`` is left out.  ``is_open`` marks a phrase that is not
+    known and could be the end of a longer one.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((known, before))
-
-    def around(bits: np.ndarray, shorter: np.ndarray, at: np.ndarray, longer: np.ndarray) -> np.ndarray:
-        """Whether both ends of the phrases that start at words ``longer`` are known."""
-        inside = np.zeros(longer[-1] + 2 if len(longer) else 0, bool)
-        near = at < len(inside)
-        inside[at[near]] = _has(bits, shorter[near])
-        return inside[longer] & inside[longer + 1]
+    shared = docs.sparkSession.sparkContext.broadcast((known, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, old = shared.value
-        for batch in bounded_slices(batches):
-            words = Words(batch)
-            shorter = None
-            for width in range(1, longest + 1):
+        for batch in bounded_slices(batches, limit=_SLICE):
+            words, shorter = Words(batch), None
+            for width in range(max(1, widths.start - 1), widths.stop):
                 hashes, at = now = words.phrases(width)
                 if shorter:
-                    wanted = around(bits, *shorter, at)
+                    wanted = _around(bits, *shorter, at)
                     if old is not None:
-                        wanted &= ~around(old, *shorter, at)
-                    hashes, at = hashes[wanted], at[wanted]
+                        wanted &= ~_around(old, *shorter, at)
+                    hashes = hashes[wanted]
                 shorter = now
-                if width == 1 and old is not None:
-                    continue
-                kinds, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                first = at[first]
-                is_known = _has(bits, kinds)
-                for i in range(0, len(kinds), _ROWS):
-                    part = slice(i, i + _ROWS)
-                    n = len(kinds[part])
+                if width in widths and (width > 1 or old is None):
+                    kinds, counts = np.unique(hashes, return_counts=True)
+                    is_open = ~_has(bits, kinds) if width < widths.stop - 1 else np.zeros(len(kinds), bool)
                     yield pa.record_batch(
-                        [
-                            words.langs.take(pa.array(words.lang[first[part]])), words.texts(first[part], width),
-                            pa.array(np.full(n, width, np.int32)), pa.array(kinds[part].view(np.int64)),
-                            pa.array(is_known[part]), pa.array(counts[part]),
-                        ],
-                        names=["lang", "phrase", "n_words", "phrase_hash", "is_known", "n"],
+                        [pa.array(kinds.view(np.int64)), pa.array(is_open), pa.array(counts.astype(np.int32))],
+                        names=["phrase_hash", "is_open", "n"],
                     )
-            if old is None:
-                n = len(words.langs)
-                yield pa.record_batch(
-                    [
-                        words.langs, pa.array([""] * n), pa.array(np.zeros(n, np.int32)), pa.array(np.zeros(n, np.int64)),
-                        pa.array(np.ones(n, bool)), pa.array(np.bincount(words.lang, minlength=n)),
-                    ],
-                    names=["lang", "phrase", "n_words", "phrase_hash", "is_known", "n"],
-                )
-
-    found = docs.mapInArrow(count, "lang string, phrase string, n_words int, phrase_hash long, is_known boolean, n long")
-    return found.groupBy("lang", "phrase").agg(
-        F.max("n_words").alias("n_words"), F.max("phrase_hash").alias("phrase_hash"), F.max("is_known").alias("is_known"),
-        F.sum("n").alias("n"),
-    )
+
+    found = docs.mapInArrow(count, "phrase_hash long, is_open boolean, n int")
+    return found.groupBy("phrase_hash").agg(F.max("is_open").alias("is_open"), F.sum("n").alias("n"))
+
+
+def propose_phrases(sample: DataFrame, min_count: float, longest: int) -> np.ndarray:
+    """Bitmap of the phrases of up to ``longest`` words that a sample holds at least ``min_count`` times."""
+    known = np.zeros(PROPOSAL_BITS // 8, np.uint8)
+    for width in range(1, longest + 1):
+        known |= _bitmap(count_around(sample, known, None, range(width, width + 1)).where(F.col("n") >= min_count))
+    return known
+
+
+def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+    """Exact counts of the ``frequent`` phrases, and of all words of each language: ``lang, phrase, n_words, n``."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, limit=_SLICE):
+            words = Words(batch)
+            joined, n = words.joined(), len(words.langs)
+            rows = [(words.langs, pa.array([""] * n), np.zeros(n, np.int32), np.bincount(words.lang, minlength=n))]
+            for width in range(1, longest + 1):
+                hashes, at = words.phrases(width)
+                held = _has(shared.value, hashes)
+                _, first, counts = np.unique(hashes[held], return_index=True, return_counts=True)
+                first = at[held][first]
+                rows.append((words.langs.take(pa.array(words.lang[first])), _texts(joined, first, width), np.full(len(first), width, np.int32), counts))
+            for columns in rows:
+                yield pa.record_batch([*map(pa.array, columns)], names=["lang", "phrase", "n_words", "n"])
+
+    return docs.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sample_share: float = 0.1) -> DataFrame:
@@ -179,23 +178,19 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sa
     phrase of no words that counts all its words.  A null language is ``und``;
     null and empty texts have no words.
     """
-    texts = docs.select("text", F.col("lang").cast("string").alias("lang"))
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < sample_share * 1_000_000
-    sample = docs.where(drawn).select("text", F.col("lang").cast("string").alias("lang"))
-    known = _bitmap(propose_phrases(sample, max(1, _CAUTION * sample_share * min_count), longest - 1))
-    before, passes = None, []
+    docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
+    sample, texts = stored(docs.where(drawn).drop("doc_id"), "phrase-sample"), docs.drop("doc_id")
+    known = propose_phrases(sample, max(1, _CAUTION * sample_share * min_count), longest - 1)
+    before, frequent = None, np.zeros_like(known)
     while True:
-        counts = count_phrases(texts, known, before, longest)
-        counts = stored(counts.where((F.col("n") >= min_count) | (F.col("n_words") == 0)), "phrase-counts")
-        passes.append(counts)
-        missed = counts.where(~F.col("is_known") & (F.col("n_words") < longest))
+        counts = stored(count_around(texts, known, before, range(1, longest + 1)).where(F.col("n") >= min_count), "phrase-counts")
+        frequent |= _bitmap(counts)
+        missed = counts.where("is_open")
         if missed.isEmpty():
             break
         before, known = known, known | _bitmap(missed)
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    return found.select("lang", "phrase", "n_words", "n")
+    return stored(count_texts(texts, frequent, longest).where((F.col("n") >= min_count) | (F.col("n_words") == 0)), "phrase-texts")
 
 
 def _part(first: Column | int, size: Column) -> Column:
