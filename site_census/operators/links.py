@@ -3,9 +3,10 @@
 Anchor extraction is the one HTML step and runs in ``mapInArrow`` with the
 standard ``html.parser`` (script contents and comments are not markup there)
 and ``urljoin``.  Reachability first assigns links to the sites that can use
-them (equi-joins on URL authorities).  All sites then advance together in a
-frontier loop of joins that checkpoints each round's new URLs, so a site
-holding a large share of the pages is spread over all tasks.
+them (equi-joins on URL authorities).  The capped crawl then deals the links to
+blocks of bounded size: many small sites share one, a large site has several.  A
+task follows links within its block as far as they lead, and only URLs of other
+blocks wait for the next round.  The depth search takes one link step a round.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import count
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -22,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from site_census.functions.text import url_authority, url_host
-from site_census.session import checkpoint
+from site_census.operators.chains import chain_ends
+from site_census.session import checkpoint, save_table
 
 # Pages parsed for one Arrow batch of links.
 _PAGES = 256
 # Page-count cap of the browser crawl and depth limit of the same-host crawl.
 CRAWL_CAP = 300
 MAX_DEPTH = 5
+# Links of one site, or of several small ones, that a task searches at once.
+BLOCK_LINKS = 100_000
 # Rounds after which the URLs found so far are written together, so that plans stay short.
 MERGE_ROUNDS = 10
 
@@ -159,15 +162,15 @@ def site_subgraphs(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     belongs to a site when both ends start with the seed.  Sites are found
     per URL authority: each distinct authority of an edge key is expanded to
     its prefixes (bounded by the authority's length) and equi-joined with the
-    seeds, so no edge is compared with every site.
+    seeds' authorities, so no edge is compared with every site.
     """
-    sites = seeds.select("domain", "seed").distinct()
-    keyed = edges.withColumn("_auth", F.regexp_extract("key", r"^https://([^/?#]*)", 1)).filter(F.col("_auth") != "")
-    auths = keyed.select("_auth").distinct()
-    candidates = auths.select(
-        "_auth", F.explode(F.sequence(F.lit(1), F.length("_auth"))).alias("_i")
-    ).select("_auth", F.expr("concat('https://', substring(_auth, 1, _i))").alias("seed"))
-    owners = candidates.join(sites, "seed")
+    def authority(url: str) -> Column:
+        return F.regexp_extract(url, r"^https://([^/?#]*)", 1)
+
+    sites = seeds.select("domain", "seed", authority("seed").alias("_start")).distinct()
+    keyed = edges.withColumn("_auth", authority("key")).filter(F.col("_auth") != "")
+    starts = keyed.select("_auth").distinct().select("_auth", F.explode(F.sequence(F.lit(1), F.length("_auth"))).alias("_i"))
+    owners = starts.select("_auth", F.expr("substring(_auth, 1, _i)").alias("_start")).join(sites, "_start")
     return (
         keyed.join(owners, "_auth")
         .filter(F.col("key").startswith(F.col("seed")) & F.col("dst").startswith(F.col("seed")))
@@ -175,45 +178,108 @@ def site_subgraphs(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _frontier_rounds(sites: DataFrame, site_edges: DataFrame, cap: int) -> DataFrame:
-    """``domain, pages_count`` by rounds that all sites take together.
+def _shorten_chains(edges: DataFrame) -> DataFrame:
+    """Edges of ``domain, key, dst, pages`` in which each chain of URLs is one URL that stands for many.
 
-    The edges are hash-partitioned by (site, URL) once.  Each round writes only
-    the URLs that it reaches first; they are the next round's frontier.
+    A URL with one way in and one way out is passed exactly when the URL before
+    it is.  A row of them keeps its first URL, which leads to where the last one
+    led; ``pages`` is the number of URLs that ``dst`` stands for.
     """
-    spark = sites.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = checkpoint(site_edges.repartition(parts, "domain", "key"))
-    frontier = visited = checkpoint(sites.select("domain", "seed", F.col("seed").alias("url")))
-    for done in count(1):
-        sizes = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
-        active = frontier.join(sizes.filter(F.col("_n") < cap).select("domain"), "domain", "left_semi")
-        step = (
-            active.join(edges.drop("seed"), (active["domain"] == edges["domain"]) & (active["url"] == edges["key"]))
-            .select(active["domain"], "seed", F.col("dst").alias("url"))
-            .distinct()
-        )
-        new = step.join(visited.select("domain", "url"), ["domain", "url"], "left_anti")
-        frontier = checkpoint(new.select("domain", "seed", "url"))
-        if frontier.isEmpty():
-            break
-        visited = visited.unionByName(frontier)
-        if done % MERGE_ROUNDS == 0:
-            visited = checkpoint(visited)
-    counts = visited.groupBy("domain").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.select("domain", F.least(F.col("_n"), F.lit(cap)).cast("long").alias("pages_count"))
-
-
-def reachable_pages_capped(seeds: DataFrame, pages: DataFrame, links: DataFrame, cap: int = CRAWL_CAP) -> DataFrame:
+    edges = save_table(edges, "crawl_chains", "")
+    inner = (
+        edges.groupBy("domain", F.col("key").alias("url")).agg(F.count(F.lit(1)).alias("out"), F.max("dst").alias("next"))
+        .join(edges.groupBy("domain", F.col("dst").alias("url")).agg(F.count(F.lit(1)).alias("in")), ["domain", "url"])
+        .where("`out` = 1 AND `in` = 1")
+    )
+    ends = chain_ends(inner.select(F.struct("domain", "url").alias("node"), F.struct("domain", F.col("next").alias("url")).alias("next")))
+    ends = ends.select("node.domain", "node.url", F.col("end.url").alias("end"), "steps")
+    from_chain = ends.select("domain", F.col("url").alias("key"), F.lit(True).alias("inside"), "end")
+    into_chain = ends.select("domain", F.col("url").alias("dst"), F.lit(True).alias("enters"), "steps")
+    marked = edges.join(from_chain, ["domain", "key"], "left").join(into_chain, ["domain", "dst"], "left")
+    ways_in = marked.where("inside IS NULL").select("domain", "key", "dst", F.coalesce("steps", F.lit(1)).cast("long").alias("pages"))
+    firsts = marked.where("inside IS NULL AND enters").select("domain", F.col("dst").alias("key"))
+    onward = firsts.join(from_chain, ["domain", "key"]).select("domain", "key", F.col("end").alias("dst"), F.lit(1).cast("long").alias("pages"))
+    return ways_in.unionByName(onward)
+
+
+def _search_block(cap: int):
+    """Follow the links of one block from the URLs that are new to it."""
+
+    def search(edges: pa.Table, reached: pa.Table) -> pa.Table:
+        sites: dict[str, tuple[dict[str, int], list[str]]] = {}
+        for domain, url, pages, is_new in zip(*(reached[c].to_pylist() for c in ("domain", "url", "pages", "is_new"))):
+            seen, queue = sites.setdefault(domain, ({}, []))
+            seen[url] = pages
+            if is_new:
+                queue.append(url)
+        ways: dict[tuple[str, str], list[tuple[str, int]]] = {}
+        for domain, key, dst, pages in zip(*(edges[c].to_pylist() for c in ("domain", "key", "dst", "pages"))):
+            if domain in sites:
+                ways.setdefault((domain, key), []).append((dst, pages))
+        found = []
+        for domain, (seen, queue) in sites.items():
+            size = sum(seen.values())
+            for url in queue:  # grows while it is read
+                for dst, pages in ways.get((domain, url), ()) if size < cap else ():
+                    if dst not in seen:
+                        seen[dst] = pages
+                        size += pages
+                        queue.append(dst)
+                        found.append((domain, dst, pages))
+        block = edges["block"][0] if edges.num_rows else pa.scalar(None, pa.int64())
+        columns = list(zip(*found)) or [(), (), ()]
+        kinds = (pa.string(), pa.string(), pa.int64())
+        return pa.table([*[pa.array(c, t) for c, t in zip(columns, kinds)], pa.repeat(block, len(found))], names=["domain", "url", "pages", "from_block"])
+
+    return search
+
+
+def reachable_pages_capped(
+    seeds: DataFrame, pages: DataFrame, links: DataFrame, cap: int = CRAWL_CAP, block_links: int = BLOCK_LINKS
+) -> DataFrame:
     """``domain, pages_count``: URLs reachable from each seed under its prefix, capped.
 
     ``seeds`` has ``domain`` and ``seed`` (the start URL, also the prefix).  The
-    seed and reached pages that fail to load count, so the minimum is 1.  Sites
-    of every size advance together, one link step a round, and are retired once
-    they reach ``cap``.
+    seed and reached pages that fail to load count, so the minimum is 1.  A block
+    holds about ``block_links`` links.  Sites are retired once they reach ``cap``.
+    Where a site is spread over several blocks, its chains are shortened first, so
+    that they do not take a round for every step.
     """
     sites = seeds.select("domain", "seed").distinct()
-    return _frontier_rounds(sites, checkpoint(site_subgraphs(sites, _crawl_edges(pages, links))), cap)
+    edges = site_subgraphs(sites, _crawl_edges(pages, links)).where("dst != seed AND dst != key").select("domain", "key", "dst").distinct()
+    edges = save_table(edges, "crawl_links", "")
+    large = edges.groupBy("domain").count().where(F.col("count") > block_links)
+    large = save_table(large.select("domain", F.ceil(F.col("count") / block_links).alias("parts")), "crawl_large_sites", "")
+    split = edges.join(large.select("domain"), "domain", "left_semi")
+    whole = edges.join(large.select("domain"), "domain", "left_anti").withColumn("pages", F.lit(1).cast("long"))
+    if not large.isEmpty():
+        whole = whole.unionByName(_shorten_chains(split))
+    blocks = max(edges.count() // block_links + 1, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def placed(rows: DataFrame, url: str) -> DataFrame:
+        part = F.when(F.isnull("parts"), 0).otherwise(F.pmod(F.xxhash64(url), "parts"))
+        return rows.join(large, "domain", "left").withColumn("block", F.pmod(F.xxhash64("domain", part), F.lit(blocks))).drop("parts")
+
+    edges = save_table(placed(whole, "key"), "crawl_blocks", "")
+    start = sites.select("domain", F.col("seed").alias("url"), F.lit(1).cast("long").alias("pages"))
+    reached = save_table(placed(start, "url"), "crawl_reached", "")
+    known = reached.withColumn("is_new", F.lit(True))
+    while True:
+        found = edges.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+            _search_block(cap), "domain string, url string, pages long, from_block long"
+        )
+        found = placed(found, "url").groupBy("domain", "url").agg(
+            F.max("pages").alias("pages"), F.max("block").alias("block"), F.min(F.col("from_block") != F.col("block")).alias("waits")
+        )
+        new = save_table(found.join(reached.select("domain", "url"), ["domain", "url"], "left_anti"), "crawl_reached", "")
+        reached = reached.unionByName(new.drop("waits"))
+        sizes = reached.groupBy("domain").agg(F.sum("pages").alias("size"))
+        if new.where("waits").isEmpty():
+            return sizes.select("domain", F.least("size", F.lit(cap)).cast("long").alias("pages_count"))
+        waiting = new.where("waits").join(sizes.where(F.col("size") < cap), "domain", "left_semi")
+        waiting = waiting.select("domain", "url", F.lit(True).alias("is_new"))
+        known = reached.join(waiting.select("domain").distinct(), "domain", "left_semi").join(waiting, ["domain", "url"], "left")
+        known = known.withColumn("is_new", F.coalesce("is_new", F.lit(False)))
 
 
 def site_seeds(pages: DataFrame) -> DataFrame:
