@@ -21,14 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from site_census.llm.bitmaps import bitmap_of, empty_bitmap, in_bitmap
 from site_census.llm.tables import stored
 from site_census.llm.text import bounded_slices, lower_case, mix, runs, span_hashes, text_bytes, window_hashes
 from site_census.sources.tables import read_table
 
-# Bits of the bitmap of proposed phrases: 8 MB.
-PROPOSAL_BITS = 1 << 26
-# Bits of one part of a bitmap, as Spark's bitmap functions make them.
-_PART_BITS = 1 << 15
 # A phrase is proposed from this share of the count that a frequent one would have in the sample.
 _CAUTION = 0.4
 # Text bytes that a task splits into words at once.
@@ -82,33 +79,16 @@ def _texts(joined: tuple[np.ndarray, np.ndarray, np.ndarray], first: np.ndarray,
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
-def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = (hashes & np.uint64(len(bits) * 8 - 1)).astype(np.int64)
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """Bitmap of the ``phrase_hash`` column, put together from parts of equal size."""
-    bit = F.col("phrase_hash").bitwiseAND(PROPOSAL_BITS - 1) + 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
-    )
-    out = np.zeros((PROPOSAL_BITS // _PART_BITS, _PART_BITS // 8), np.uint8)
-    for part, bits in parts.collect():
-        out[part - 1] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
-
-
 def _around(bits: np.ndarray, shorter: np.ndarray, at: np.ndarray, longer: np.ndarray) -> np.ndarray:
     """Whether both ends of the phrases from words ``longer`` on are known; ``shorter`` phrases start at words ``at``."""
     inside = np.zeros(longer[-1] + 2 if len(longer) else 0, bool)
     near = at < len(inside)
-    inside[at[near]] = _has(bits, shorter[near])
+    inside[at[near]] = in_bitmap(bits, shorter[near])
     return inside[longer] & inside[longer + 1]
 
 
 def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, widths: range) -> DataFrame:
-    """Counts by hash of phrases in and around the known ones: ``phrase_hash, is_open, n``.
+    """Counts by hash of phrases in and around the known ones: ``item, is_open, n``.
 
     These are all single words, and the phrases of as many words as ``widths``
     says whose ends, one word shorter, are both known.  What an earlier pass
@@ -131,21 +111,21 @@ def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None,
                 shorter = now
                 if width in widths and (width > 1 or old is None):
                     kinds, counts = np.unique(hashes, return_counts=True)
-                    is_open = ~_has(bits, kinds) if width < widths.stop - 1 else np.zeros(len(kinds), bool)
+                    is_open = ~in_bitmap(bits, kinds) if width < widths.stop - 1 else np.zeros(len(kinds), bool)
                     yield pa.record_batch(
                         [pa.array(kinds.view(np.int64)), pa.array(is_open), pa.array(counts.astype(np.int32))],
-                        names=["phrase_hash", "is_open", "n"],
+                        names=["item", "is_open", "n"],
                     )
 
-    found = docs.mapInArrow(count, "phrase_hash long, is_open boolean, n int")
-    return found.groupBy("phrase_hash").agg(F.max("is_open").alias("is_open"), F.sum("n").alias("n"))
+    found = docs.mapInArrow(count, "item long, is_open boolean, n int")
+    return found.groupBy("item").agg(F.max("is_open").alias("is_open"), F.sum("n").alias("n"))
 
 
 def propose_phrases(sample: DataFrame, min_count: float, longest: int) -> np.ndarray:
     """Bitmap of the phrases of up to ``longest`` words that a sample holds at least ``min_count`` times."""
-    known = np.zeros(PROPOSAL_BITS // 8, np.uint8)
+    known = empty_bitmap()
     for width in range(1, longest + 1):
-        known |= _bitmap(count_around(sample, known, None, range(width, width + 1)).where(F.col("n") >= min_count))
+        known |= bitmap_of(count_around(sample, known, None, range(width, width + 1)).where(F.col("n") >= min_count))
     return known
 
 
@@ -160,7 +140,7 @@ def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFram
             rows = [(words.langs, pa.array([""] * n), np.zeros(n, np.int32), np.bincount(words.lang, minlength=n))]
             for width in range(1, longest + 1):
                 hashes, at = words.phrases(width)
-                held = _has(shared.value, hashes)
+                held = in_bitmap(shared.value, hashes)
                 _, first, counts = np.unique(hashes[held], return_index=True, return_counts=True)
                 first = at[held][first]
                 rows.append((words.langs.take(pa.array(words.lang[first])), _texts(joined, first, width), np.full(len(first), width, np.int32), counts))
@@ -185,11 +165,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sa
     before, frequent = None, np.zeros_like(known)
     while True:
         counts = stored(count_around(texts, known, before, range(1, longest + 1)).where(F.col("n") >= min_count), "phrase-counts")
-        frequent |= _bitmap(counts)
+        frequent |= bitmap_of(counts)
         missed = counts.where("is_open")
         if missed.isEmpty():
             break
-        before, known = known, known | _bitmap(missed)
+        before, known = known, known | bitmap_of(missed)
     return stored(count_texts(texts, frequent, longest).where((F.col("n") >= min_count) | (F.col("n_words") == 0)), "phrase-texts")
 
 

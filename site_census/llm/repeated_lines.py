@@ -5,6 +5,9 @@ form a window; a text of one or two units is a single window.  A window that
 occurs more than once keeps its first occurrence, by document id and then by
 place; the units that later occurrences cover are removed.  Overlapping windows
 join, so a long repeated passage goes as a whole, also from inside a line.
+
+Few windows repeat.  They are found by counting hashes alone, and only their places
+are moved.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from site_census.llm.bitmaps import bitmap_of, in_bitmap
+from site_census.llm.tables import stored
 from site_census.llm.text import bounded_slices, is_space, span_hashes, text_bytes, window_hashes
 from site_census.sources.tables import read_table
 
@@ -47,37 +52,56 @@ def text_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return begins, borders[some + 1], filled[at[some]], filled[at[some + 1] - 1] + 1, np.searchsorted(offsets, begins, "right") - 1
 
 
-def unit_windows(docs: DataFrame) -> DataFrame:
-    """Hash and place of each window of each text, beside the text's ``doc_id`` and ``copy``.
+def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of the windows of each width, the texts they are in, and the bytes where their units begin and the last one ends."""
+    begins, ends, first, last, owner = text_units(data, offsets)
+    hashes = span_hashes(data, first, last)
+    units = np.minimum(np.bincount(owner, minlength=len(offsets) - 1), WINDOW_UNITS)[owner]
+    for width in range(1, WINDOW_UNITS + 1):
+        of = np.flatnonzero(units == width)
+        found, at = window_hashes(hashes[of], owner[of], width)
+        low = of[at]
+        bounds = np.stack([*[begins[low + k] for k in range(width)], ends[low + width - 1]], axis=1)
+        yield found, owner[low], bounds - offsets[owner[low]][:, None]
+
+
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Hash (``item``) of every window that occurs more than once in the documents' ``text``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches):
+            found = np.concatenate([hashes for hashes, _, _ in _windows(*text_bytes(batch["text"]))])
+            kinds, counts = np.unique(found, return_counts=True)
+            yield pa.record_batch([pa.array(kinds.view(np.int64)), pa.array(counts.astype(np.int32))], names=["item", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "item long, n int").groupBy("item").agg(F.sum("n").alias("n"))
+    return counts.where("n > 1").select("item")
+
+
+def window_places(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Hash and place of each window in the bitmap ``wanted``, beside its text's ``doc_id`` and ``copy``.
 
     ``bounds`` are the bytes of the text where the window's units begin, and where the last one ends.
     White space at either end of a unit does not count, and blank lines are passed over.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            data, offsets = text_bytes(batch["text"])
-            begins, ends, first, last, owner = text_units(data, offsets)
-            hashes = span_hashes(data, first, last)
-            units = np.minimum(np.bincount(owner, minlength=batch.num_rows), WINDOW_UNITS)[owner]
-            for width in range(1, WINDOW_UNITS + 1):
-                of = np.flatnonzero(units == width)
-                found, at = window_hashes(hashes[of], owner[of], width)
-                low = of[at]
-                rows = owner[low]
-                bounds = np.stack([*[begins[low + k] for k in range(width)], ends[low + width - 1]], axis=1) - offsets[rows][:, None]
+            for found, rows, bounds in _windows(*text_bytes(batch["text"])):
+                at = np.flatnonzero(in_bitmap(shared.value, found))
+                rows, bounds = pa.array(rows[at]), bounds[at]
+                cuts = np.arange(len(at) + 1, dtype=np.int32) * bounds.shape[1]
                 yield pa.record_batch(
                     [
-                        batch["doc_id"].take(pa.array(rows)), batch["copy"].take(pa.array(rows)), pa.array(found.view(np.int64)),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.arange(len(low) + 1, dtype=np.int32) * (width + 1)), pa.array(bounds.ravel().astype(np.int32))
-                        ),
+                        batch["doc_id"].take(rows), batch["copy"].take(rows), pa.array(found[at].view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(cuts), pa.array(bounds.ravel().astype(np.int32))),
                     ],
                     names=["doc_id", "copy", "window", "bounds"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "copy", "text").mapInArrow(windows, f"doc_id {kind}, copy long, window long, bounds array<int>")
+    return docs.select("doc_id", "copy", "text").mapInArrow(places, f"doc_id {kind}, copy long, window long, bounds array<int>")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -88,15 +112,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     that repeat both id and text count as one document.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), F.xxhash64("doc_id", "text").alias("copy"))
-    windows = unit_windows(rows.select("doc_id", "copy", "doc.text"))
+    texts = rows.select("doc_id", "copy", "doc.text")
+    windows = stored(window_places(texts, bitmap_of(repeated_windows(texts))), "repeated-windows")
     windows = windows.select("*", F.get("bounds", F.lit(0)).alias("start"), F.element_at("bounds", -1).alias("end"))
     place = F.struct("doc_id", "copy", "start", "end")
-    repeated = (
-        windows.groupBy("window")
-        .agg(F.min(place).alias("first"), F.max(place).alias("final"))
-        .where("first != final")
-        .select("window", "first")
-    )
+    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first != final")
+    # Written first, so that Spark can split a very common window over several tasks of the join.
+    repeated = stored(repeated.select("window", "first"), "first-windows")
     # A later occurrence that overlaps the first one leaves the first one's units alone.
     same_text = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.copy") == F.col("copy"))
     covered = (
