@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from site_census.functions.text import strip
-from site_census.operators import analytics, audit, dns, domains as dom, inventory, links, pages, rdap, refresh, site_links, subdomains
+from site_census.operators import analytics, audit, dns, domains as dom, inventory, links, lookalikes, pages, rdap, redirects, refresh, site_links, subdomains
 from site_census.plans import stages
 from site_census.operators.ordering import global_rank
 from site_census.session import checkpoint, save_table, shared_root, table_path
@@ -52,6 +52,18 @@ def seed_urls(spark: SparkSession, base: str) -> DataFrame:
     return dom.seed_urls(stages.domain_lines(spark, base))
 
 
+def landing_sites(spark: SparkSession, base: str) -> DataFrame:
+    """Where each listed domain's address finally leads, so that forwarding and parked domains are not crawled as sites."""
+    return redirects.landing_sites(seed_urls(spark, base), read_table(spark, base, "redirect_answers"))
+
+
+def lookalike_domains(spark: SparkSession, base: str) -> DataFrame:
+    """Listed names that imitate a protected name, with the kind of slip and when they were first listed."""
+    archives = read_table(spark, base, "list_archives").select(F.col("path").alias("archive"), "modified_at")
+    listed = stages.domain_lines(spark, base).join(archives, "archive")
+    return lookalikes.lookalike_domains(listed, read_table(spark, base, "protected_names"))
+
+
 def priority_order(spark: SparkSession, base: str) -> DataFrame:
     """Domain lines ranked for fetching: bare .nl, deeper .nl, the rest."""
     return dom.priority_order(stages.domain_lines(spark, base))

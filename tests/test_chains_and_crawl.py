@@ -7,6 +7,7 @@ import pytest
 from site_census.operators import links
 from site_census.operators.chains import chain_ends
 
+
 def _stored(spark, ways):
     """One page for each URL, with its links."""
     return spark.createDataFrame(
