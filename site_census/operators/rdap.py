@@ -264,7 +264,12 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def throttle_flags(responses: DataFrame, threshold: int = 15, block_size: int = 1_000_000) -> DataFrame:
-    """Running count of HTTP 429 answers per run and server, in ``seq`` order.
+    """Running count of HTTP 429 answers per run and server, in ``seq`` order, flagged from ``threshold`` on."""
+    return flag_attempts(distinct_attempts(responses), threshold, block_size)
+
+
+def flag_attempts(attempts: DataFrame, threshold: int = 15, block_size: int = 1_000_000) -> DataFrame:
+    """:func:`throttle_flags` of attempts that each occur once.
 
     A run/server pair can hold a large share of all attempts (a burst of 429s
     on one server), so the running count is not one window over the pair.
@@ -273,7 +278,7 @@ def throttle_flags(responses: DataFrame, threshold: int = 15, block_size: int =
     are added from a small per-block table.  ``seq`` is unique per attempt, so
     no window partition holds more than ``block_size`` rows.
     """
-    rows = distinct_attempts(responses).select(
+    rows = attempts.select(
         "seq", "run_id", server_of(F.col("rdap_link")).alias("server"), "http_status",
         F.floor(F.col("seq") / F.lit(block_size)).cast("long").alias("_block"),
         F.when(F.col("http_status") == 429, F.lit(1)).otherwise(F.lit(0)).alias("_hit"),

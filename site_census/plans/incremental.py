@@ -64,6 +64,13 @@ def incremental_registration(spark: SparkSession, base: str, reset: bool = False
     return inc.registration_stream(source, f"{home}/output", f"{home}/checkpoint")
 
 
+def incremental_throttle_flags(spark: SparkSession, base: str, reset: bool = False) -> DataFrame:
+    """Flag throttled look-up attempts as answers arrive in any order; resumable."""
+    home = stream_home(spark, "throttle_flags", base, reset)
+    source = inc.table_stream(spark, base, "rdap_responses")
+    return inc.throttle_flags_stream(source, f"{home}/output", f"{home}/checkpoint")
+
+
 def incremental_domain_links(spark: SparkSession, base: str, reset: bool = False) -> DataFrame:
     """Add each new domain of arriving list archives to the domain table once."""
     home = stream_home(spark, "domain_links", base, reset)

@@ -14,9 +14,11 @@ replaces that folder, so a crash at any point neither loses nor doubles rows:
   key, and a batch writes only the keys it changed.  A reader takes each key's
   newest row.  Now and then a batch writes all keys, and readers start there.
 * **Write once** (domain table): a batch writes the keys that no earlier batch has.
+* **First copies** (look-up attempts): keys seen before are remembered in a RocksDB
+  state store on the executors' disks, so a batch reads none of the earlier output.
 
 State grows with the number of keys; for very many keys use the RocksDB state
-store provider (``spark.sql.streaming.stateStore.providerClass``).
+store provider (``spark.sql.streaming.stateStore.providerClass``) everywhere.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from site_census.operators import audit, dns, domains as dom, pages, rdap, subdo
 from site_census.session import checkpoint
 from site_census.sources.archives import archive_lines
 
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Files taken per micro-batch by default.
 FILES_PER_TRIGGER = 1
 
@@ -150,6 +153,26 @@ def run_write_once(
     return batches(spark, output, schema).drop("batch_id")
 
 
+def run_first_copies(stream: DataFrame, key: str, output: str, checkpoint_dir: str) -> DataFrame:
+    """Write the first row of every ``key`` to arrive, and return all written so far.
+
+    Copies may arrive far apart: every key stays in the state store.
+    """
+    spark = stream.sparkSession
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKS_DB)
+    try:
+        run_available(
+            stream.dropDuplicates([key]).writeStream,
+            lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"),
+            checkpoint_dir,
+        )
+    finally:
+        spark.conf.set(setting, before)
+    return batches(spark, output, stream.schema).drop("batch_id")
+
+
 def run_available(writer: DataStreamWriter, write: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
     """Process the input that has arrived, batch by batch, and stop."""
     query = writer.option("checkpointLocation", checkpoint_dir).foreachBatch(write).trigger(availableNow=True).start()
@@ -216,6 +239,16 @@ def registration_stream(responses: DataFrame, output: str, checkpoint_dir: str)
     )
 
 
+def throttle_flags_stream(responses: DataFrame, output: str, checkpoint_dir: str) -> DataFrame:
+    """Running rate-limit counts over all attempts that have arrived.
+
+    Only what the counts need of each attempt is kept.  They are made when the
+    result is read, so an attempt that arrives late corrects all later ones.
+    """
+    attempts = responses.select("seq", "run_id", "rdap_link", "http_status")
+    return rdap.flag_attempts(run_first_copies(attempts, "seq", output, checkpoint_dir))
+
+
 DOMAIN_TABLE_SCHEMA = (
     StructType().add("domain", "string").add("count", "long").add("tld", "string").add("rdap", "string").add("rdap_link", "string")
 )

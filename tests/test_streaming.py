@@ -57,6 +57,21 @@ def test_audit_outcomes_stream_matches_batch_and_restart_adds_nothing(spark, arr
     assert again == want
 
 
+def test_throttle_flags_stream_corrects_earlier_rows(spark, arrivals):
+    source, target, split, land = arrivals
+    chunks = split("rdap_responses", 3, ["fetched_at"])
+    land("rdap_responses", chunks[2], 0)  # the latest attempts arrive first
+    land("rdap_responses", chunks[0], 1)
+    early = incremental.incremental_throttle_flags(spark, target)
+    assert early.count() == early.select("seq").distinct().count() > 0
+    land("rdap_responses", chunks[1], 2)
+    land("rdap_responses", chunks[2], 3)  # the same rows once more
+    want = rows_of_spark(rdap.throttle_flags(spark.read.parquet(f"{source}/rdap_responses.parquet")))
+    for _ in range(2):  # a restart adds nothing
+        got = rows_of_spark(incremental.incremental_throttle_flags(spark, target))
+        assert got == want, diff(got, want)
+
+
 def test_page_counts_stream_matches_batch(spark, arrivals):
     source, target, split, land = arrivals
     for i, chunk in enumerate(split("crawl_logs", 2)):
