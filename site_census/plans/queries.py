@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from site_census.functions.text import strip
-from site_census.operators import analytics, audit, dns, domains as dom, inventory, links, lookalikes, pages, rdap, redirects, refresh, site_links, subdomains
+from site_census.operators import analytics, audit, dns, domains as dom, inventory, links, lookalikes, pages, rdap, redirects, refresh, site_links, stage_files, subdomains
 from site_census.plans import stages
 from site_census.operators.ordering import global_rank
 from site_census.session import checkpoint, save_table, shared_root, table_path
 from site_census.sources import loads
 from site_census.sources.archives import archive_lines, read_archive_files
 from site_census.sources.csv_io import read_stage_csv, write_stage_csv
+from site_census.sources.split_csv import cell_lines, csv_records
 from site_census.sources.tables import read_table
 
 # Stages whose captures are tracked for coverage, with the column that names
@@ -52,6 +53,17 @@ def seed_urls(spark: SparkSession, base: str) -> DataFrame:
     return dom.seed_urls(stages.domain_lines(spark, base))
 
 
+def import_stage_files(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory rows from the CSV files that earlier runs of the stages left; written.
+
+    Records with a wrong number of fields go to the quarantine table ``stage_file_rejects``.
+    """
+    records = stage_files.with_headers(csv_records(cell_lines(read_table(spark, base, "stage_files"))))
+    records = save_table(records, "stage_file_records", base)
+    save_table(records.where(~stage_files.well_formed()).select("path", "record", "fields"), "stage_file_rejects", base)
+    return save_table(stage_files.inventory_rows(records.where(stage_files.well_formed())), "imported_inventory", base)
+
+
 def landing_sites(spark: SparkSession, base: str) -> DataFrame:
     """Where each listed domain's address finally leads, so that forwarding and parked domains are not crawled as sites."""
     return redirects.landing_sites(seed_urls(spark, base), read_table(spark, base, "redirect_answers"))
