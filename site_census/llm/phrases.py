@@ -27,9 +27,11 @@ from site_census.llm.text import bounded_slices, lower_case, mix, runs, span_has
 from site_census.sources.tables import read_table
 
 # A phrase is proposed from this share of the count that a frequent one would have in the sample.
-_CAUTION = 0.4
+_CAUTION = 0.3
 # Text bytes that a task splits into words at once.
 _SLICE = 4 << 20
+# Counts that a task gathers before it adds them up and sends them.
+_HELD_ROWS = 2_000_000
 
 
 class Words:
@@ -87,6 +89,17 @@ def _around(bits: np.ndarray, shorter: np.ndarray, at: np.ndarray, longer: np.nd
     return inside[longer] & inside[longer + 1]
 
 
+def _newly_around(known: np.ndarray, added: np.ndarray, shorter: np.ndarray, at: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Positions among ``longer`` of the phrases whose ends are both known, and one of them in the bitmap ``added``."""
+    fresh = at[in_bitmap(added, shorter)]
+    first = np.unique(np.concatenate([fresh, fresh - 1]))
+    place = np.searchsorted(longer, first)
+    place = place[place < len(longer)]
+    place = place[longer[place] == first[: len(place)]]
+    ends = np.searchsorted(at, np.stack([longer[place], longer[place] + 1]))
+    return place[in_bitmap(known, shorter[ends]).all(axis=0)]
+
+
 def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, widths: range) -> DataFrame:
     """Counts by hash of phrases in and around the known ones: ``item, is_open, n``.
 
@@ -95,21 +108,18 @@ def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None,
     counted around ``before`` is left out.  ``is_open`` marks a phrase that is not
     known and could be the end of a longer one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((known, before))
+    shared = docs.sparkSession.sparkContext.broadcast((known, None if before is None else known & ~before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, old = shared.value
+        bits, added = shared.value
         for batch in bounded_slices(batches, limit=_SLICE):
             words, shorter = Words(batch), None
             for width in range(max(1, widths.start - 1), widths.stop):
                 hashes, at = now = words.phrases(width)
                 if shorter:
-                    wanted = _around(bits, *shorter, at)
-                    if old is not None:
-                        wanted &= ~_around(old, *shorter, at)
-                    hashes = hashes[wanted]
+                    hashes = hashes[_around(bits, *shorter, at) if added is None else _newly_around(bits, added, *shorter, at)]
                 shorter = now
-                if width in widths and (width > 1 or old is None):
+                if width in widths and (width > 1 or added is None):
                     kinds, counts = np.unique(hashes, return_counts=True)
                     is_open = ~in_bitmap(bits, kinds) if width < widths.stop - 1 else np.zeros(len(kinds), bool)
                     yield pa.record_batch(
@@ -129,28 +139,38 @@ def propose_phrases(sample: DataFrame, min_count: float, longest: int) -> np.nda
     return known
 
 
+def _added_up(counts: pa.Table) -> pa.Table:
+    """One row a phrase, so that a task sends each about once."""
+    keys = ["lang", "phrase", "n_words"]
+    return counts.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+
 def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
     """Exact counts of the ``frequent`` phrases, and of all words of each language: ``lang, phrase, n_words, n``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("n", pa.int64())]).empty_table()
         for batch in bounded_slices(batches, limit=_SLICE):
             words = Words(batch)
             joined, n = words.joined(), len(words.langs)
             rows = [(words.langs, pa.array([""] * n), np.zeros(n, np.int32), np.bincount(words.lang, minlength=n))]
             for width in range(1, longest + 1):
                 hashes, at = words.phrases(width)
-                held = in_bitmap(shared.value, hashes)
-                _, first, counts = np.unique(hashes[held], return_index=True, return_counts=True)
-                first = at[held][first]
+                known = in_bitmap(shared.value, hashes)
+                _, first, counts = np.unique(hashes[known], return_index=True, return_counts=True)
+                first = at[known][first]
                 rows.append((words.langs.take(pa.array(words.lang[first])), _texts(joined, first, width), np.full(len(first), width, np.int32), counts))
-            for columns in rows:
-                yield pa.record_batch([*map(pa.array, columns)], names=["lang", "phrase", "n_words", "n"])
+            held = pa.concat_tables([held, *(pa.table([*map(pa.array, columns)], schema=held.schema) for columns in rows)])
+            if held.num_rows > _HELD_ROWS:
+                yield from _added_up(held).to_batches()
+                held = held.slice(0, 0)
+        yield from _added_up(held).to_batches()
 
     return docs.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sample_share: float = 0.1) -> DataFrame:
+def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sample_share: float = 0.15) -> DataFrame:
     """All phrases of up to ``longest`` words that a language's documents hold ``min_count`` times or more.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``.  Returns ``lang, phrase,
