@@ -56,8 +56,6 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
 def ngram_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs and triples in each text, lower-cased, every byte counted."""
     n = len(offsets) - 1
-    if len(data) < 3:
-        return np.zeros((n, BUCKETS), np.float32)
     low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
     owner = np.repeat(np.arange(n, dtype=np.int64) * BUCKETS, np.diff(offsets))
     counts = np.zeros(n * BUCKETS, np.float32)

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from site_census.llm import interpolation, language, mixing, near_duplicates, packing, quality_network, quality_rules
 from site_census.llm import byte_pairs, repeated_lines, vector_search, vocabulary
+from site_census.llm.text import text_bytes
 from pyspark.sql import functions as F
 
 LONG = "many words of one very long text " * 40_000
@@ -66,6 +67,13 @@ def test_text_without_a_letter_has_no_language(spark):
     assert {r["lang_pred"] for r in language.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_short_texts_score_alike_whatever_lies_beside_them():
+    for short in ("", "a", "le", "the"):
+        alone = language.ngram_shares(*text_bytes(pa.array([short])))
+        beside = language.ngram_shares(*text_bytes(pa.array([short, "another text"])))
+        assert (alone[0] == beside[0]).all() and alone.any() == (len(short) > 1)
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [
         (0, [1.0, 2.0]), (100, [1.0, 2.0]), (1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]),
