@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from site_census.llm.tables import fold
+from site_census.llm.tables import bounded_sample, fold
 from site_census.llm.text import bounded_slices, text_bytes
 from site_census.sources.tables import read_table
 
@@ -91,14 +91,14 @@ def fit_languages(texts: pa.Array, langs: list[str], epochs: int = 30, seed: int
     return LanguageModel(names, code, weights, bias)
 
 
-def sample_by_language(docs: DataFrame, rows: int, longest: int) -> DataFrame:
-    """About ``rows`` texts in all, as many of each language, of at most ``longest`` characters, chosen by a hash of the id."""
+def sample_by_language(docs: DataFrame, rows: int, most_bytes: int) -> DataFrame:
+    """About ``rows`` texts in all, of any length and as many of each language, with at most ``most_bytes`` together."""
     counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not counts:
         return docs
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows / len(counts) / n)])
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) < chance[F.col("lang")] * float(1 << 30)
-    return docs.where(drawn & F.length("text").between(1, longest))
+    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(11)), F.lit(1 << 30)) < chance[F.col("lang")] * float(1 << 30)
+    return bounded_sample(docs.where(drawn & (F.length("text") > 0)), 2 * rows, most_bytes, seed=11)
 
 
 def _has_letter(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -141,15 +141,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: f
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean")
 
 
-def document_languages(spark: SparkSession, base: str, sample_rows: int = 3000, longest: int = 20_000) -> DataFrame:
+def document_languages(spark: SparkSession, base: str, sample_rows: int = 3000, sample_bytes: int = 32 << 20) -> DataFrame:
     """Predicted language of every document.
 
-    Learns from about ``sample_rows`` labelled texts outside fold 2 of 4;
+    Learns from about ``sample_rows`` labelled texts, of ``sample_bytes`` at most, outside fold 2 of 4;
     ``held_out`` marks the documents of that fold.
     """
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
     held_out = fold(F.col("doc_id"), 4) == 2
-    sample = sample_by_language(docs.where(~held_out & F.col("lang").isNotNull()), sample_rows, longest).toPandas()
-    sample = sample.sort_values("doc_id")
+    sample = sample_by_language(docs.where(~held_out & F.col("lang").isNotNull()), sample_rows, sample_bytes).toPandas()
+    sample = sample.sort_values(["doc_id", "lang", "text"])
     model = fit_languages(pa.array(sample["text"], pa.string()), sample["lang"].tolist())
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")

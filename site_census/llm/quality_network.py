@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from site_census.llm.tables import fold
+from site_census.llm.tables import bounded_sample, fold
 from site_census.llm.text import bounded_slices, text_bytes
 from site_census.sources.tables import read_table
 
@@ -62,8 +62,10 @@ def cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return out, first
 
 
-def strongest(network: ByteNetwork, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each filter's highest answer per text, not below 0, and the chunk (by its first cell) that gave it."""
+def strongest(
+    network: ByteNetwork, data: np.ndarray, first: np.ndarray, locate: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's highest answer per text, not below 0, and with ``locate`` the chunk (by its first cell) that gave it."""
     answers = data.astype(np.float32) / CELL @ network.filters
     chunks = answers.copy()
     inner = np.ones(len(answers), bool)
@@ -80,7 +82,7 @@ def strongest(network: ByteNetwork, data: np.ndarray, first: np.ndarray) -> tupl
     full = np.flatnonzero(np.diff(first) > 0)
     if len(full):
         best[full] = np.maximum(0, np.maximum.reduceat(chunks, first[:-1][full], axis=0))
-        for i in full if len(full) <= 64 else ():
+        for i in full if locate else ():
             where[i] = first[i] + chunks[first[i] : first[i + 1]].argmax(axis=0)
     return best, where
 
@@ -111,7 +113,7 @@ def fit_network(texts: pa.Array, good: np.ndarray, filters: int = 16, updates: i
             starts = np.concatenate([[0], np.cumsum([len(x) for x in spans])])
             x = data[np.concatenate(spans)]
             network.output_bias = float(params[3][0])
-            best, where = strongest(network, x, starts)
+            best, where = strongest(network, x, starts, locate=True)
             error = ((probability(network, best) - good[batch]) / len(batch)).astype(np.float32)
             through = error[:, None] * network.output * (best > 0)
             grads = [np.zeros_like(p) for p in params]
@@ -132,13 +134,12 @@ def fit_network(texts: pa.Array, good: np.ndarray, filters: int = 16, updates: i
     return network
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, rows: int, longest: int) -> DataFrame:
-    """At most ``rows`` labelled texts of at most ``longest`` characters, chosen by a hash of the id."""
+def training_texts(docs: DataFrame, labels: DataFrame, rows: int, most_bytes: int) -> DataFrame:
+    """At most ``rows`` labelled texts of any length, with at most ``most_bytes`` together."""
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "quality").limit(rows)
-    return (
-        docs.where(F.length("text") <= longest).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    )
+    # An id may stand for many rows, so the rows found are bounded once more.
+    return bounded_sample(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), rows, most_bytes, seed=7)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, score_col: str = "score") -> DataFrame:
@@ -155,11 +156,11 @@ def score_quality(docs: DataFrame, network: ByteNetwork, score_col: str = "score
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, {score_col} double")
 
 
-def learn_quality(spark: SparkSession, base: str, sample_rows: int = 4000, longest: int = 10_000) -> ByteNetwork:
-    """Network trained on up to ``sample_rows`` labelled documents outside fold 0 of 5."""
+def learn_quality(spark: SparkSession, base: str, sample_rows: int = 4000, sample_bytes: int = 32 << 20) -> ByteNetwork:
+    """Network trained on up to ``sample_rows`` labelled documents, of ``sample_bytes`` at most, outside fold 0 of 5."""
     labels = read_table(spark, base, "labels").where(fold(F.col("doc_id"), 5) != 0)
-    sample = training_texts(read_table(spark, base, "documents"), labels, sample_rows, longest).toPandas()
-    sample = sample.sort_values(["doc_id", "quality"])
+    sample = training_texts(read_table(spark, base, "documents"), labels, sample_rows, sample_bytes).toPandas()
+    sample = sample.sort_values(["doc_id", "quality", "text"])
     return fit_network(pa.array(sample["text"], pa.string()), sample["quality"].to_numpy() == 1)
 
 
