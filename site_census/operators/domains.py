@@ -93,13 +93,26 @@ def require_key(df: DataFrame, col: str = "domain") -> DataFrame:
     return df.withColumn(col, strip(F.col(col))).filter(F.col(col).isNotNull() & (F.col(col) != ""))
 
 
+def without_invalid_bytes(text: Column) -> Column:
+    """Text whose bytes that are no UTF-8 are dropped; a replacement character that the text itself holds stays.
+
+    Spark can only turn such bytes into replacement characters, so genuine ones are set aside first.
+    """
+    mark = "\ue000"
+    for old, new in ((mark, mark + "a"), ("\ufffd", mark + "b")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.make_valid_utf8(text)
+    for old, new in (("\ufffd", ""), (mark + "b", "\ufffd"), (mark + "a", mark)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def domain_list(text_lines: DataFrame, col: str = "value") -> DataFrame:
     """Domains of a plain-text list (``spark.read.text``): stripped, blanks dropped.
 
     Duplicates and case are kept; bytes that are no UTF-8 are dropped.
     """
-    valid = F.replace(F.make_valid_utf8(F.col(col)), F.lit("\ufffd"), F.lit(""))
-    return require_key(text_lines.select(valid.alias("domain")), "domain")
+    return require_key(text_lines.select(without_invalid_bytes(F.col(col)).alias("domain")), "domain")
 
 
 def merge_lists(*frames: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from site_census.plans import stages
 from site_census.operators.ordering import global_rank
 from site_census.session import checkpoint, save_table, shared_root, table_path
 from site_census.sources import loads
-from site_census.sources.archives import archive_lines, read_archive_files
+from site_census.sources.archives import archive_file_lines
 from site_census.sources.csv_io import read_stage_csv, write_stage_csv
 from site_census.sources.split_csv import cell_lines, csv_records
 from site_census.sources.tables import read_table
@@ -117,7 +117,7 @@ def import_list_folder(spark: SparkSession, folder: str) -> DataFrame:
     texts = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(folder)
     )
-    names = checkpoint(dom.listed_names(archive_lines(read_archive_files(spark, folder)), dom.domain_list(texts)))
+    names = checkpoint(dom.listed_names(archive_file_lines(spark, folder), dom.domain_list(texts)))
     total = names.agg(F.sum(F.col("archive_lines") + F.col("text_lines"))).first()[0]
     table = names.select("domain", F.lit(total).cast("long").alias("count"), "tld", "archive_lines", "text_lines")
     return loads.load_table(table, table_path(spark, "listed_names", folder))

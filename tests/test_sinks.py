@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
 
-from site_census.operators import inventory
+from site_census.operators import domains, inventory
 from site_census.plans import queries
 from site_census.session import shared_root
 from site_census.sources import loads
-from site_census.sources.archives import archive_lines, read_archive_files
+from site_census.sources.archives import archive_file_lines, archive_lines, archive_members, open_file, read_archive_files
 
 
 def test_archive_files_in_nested_folders(spark):
@@ -27,6 +28,53 @@ def test_archive_files_in_nested_folders(spark):
     assert got == [("a.zip", 1, "x.nl"), ("a.zip", 2, "y.nl"), ("b.zip", 1, "z.nl")]
 
 
+def test_members_of_archive_files_are_read_by_ranges(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(root + "/with space/empty")
+    members = [("a.txt", b"x.nl\r\n\n y.nl \nz\xff.nl"), ("deep/b.txt", b"\n".join(b"d%d.com" % i for i in range(20_000))), ("a.txt", b"again.nl"), ("none.txt", b"")]
+    for name, kept in (("one.zip", members), ("with space/tw\u00f6 %20.zip", members[:2]), ("with space/empty/no.zip", [])):
+        with zipfile.ZipFile(f"{root}/{name}", "w", zipfile.ZIP_DEFLATED) as zf:
+            zf.mkdir("deep")
+            for member, data in kept:
+                zf.writestr(member, data)
+    assert archive_members(spark, root).count() == 6
+    whole = sorted(map(tuple, archive_lines(read_archive_files(spark, root)).collect()))
+    assert len(whole) == 2 * 20_003 + 1
+    assert sorted(map(tuple, archive_file_lines(spark, root).collect())) == whole
+
+    most = 30_000  # less than the archive, more than its directory and any piece of a member
+
+    def in_small_ranges(path):
+        file = open_file(path)
+
+        class Ranges(io.RawIOBase):
+            def read(self, size=-1):
+                data = file.read(size)
+                assert len(data) <= most
+                return data
+
+            def seek(self, *place):
+                return file.seek(*place)
+
+            def tell(self):
+                return file.tell()
+
+            def seekable(self):
+                return True
+
+        return Ranges()
+
+    assert os.path.getsize(root + "/one.zip") > most
+    assert sorted(map(tuple, archive_file_lines(spark, root, in_small_ranges).collect())) == whole
+
+
+def test_genuine_replacement_characters_stay_in_text_lists(spark):
+    lines = [b"a\xff.nl", "b\ufffd.nl".encode(), "c\ue000b\ufffd\ue000a".encode() + b"\xe9.nl", b" \xc3 ", None]
+    df = spark.createDataFrame([(x,) for x in lines], "value binary").selectExpr("CAST(value AS string) AS value")
+    got = [r["domain"] for r in domains.domain_list(df).collect()]
+    assert got == [x.decode("utf-8", "ignore") for x in lines[:3]]
+
+
 def test_report_export_named_by_run_time_and_skipped_when_empty(spark):
     rows = spark.createDataFrame(
         [(1, "a.nl", "nl", "R", "NL"), (2, "b.com", "com", "S", "US")],
