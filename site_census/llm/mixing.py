@@ -3,9 +3,9 @@
 Every document of a source expects the same number of copies: the source's
 target words over its words.  Laying these expectations end to end, from one
 random offset, a document is taken once for each whole number its stretch
-crosses.  Documents lie in order of size, which keeps the words taken within
-about one longest document of the target; of several random offsets, the one
-whose words come nearest is used.
+crosses.  Documents lie in order of size, so the words taken miss the target by
+about one longest document at most.  Documents that weigh much against the target
+are drawn first, and the others then expect what those leave.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from site_census.llm.text import WORD_PATTERN
 from site_census.operators.ordering import global_rank
 from site_census.sources.tables import read_table
 
-
-# Random offsets tried for each source.
-OFFSET_TRIES = 8
+# A document above this share of its source's target is drawn before the others.
+LARGE_SHARE = 0.004
 
 
 def word_count(text: Column) -> Column:
@@ -78,13 +77,16 @@ def mix_sources(
     0, a null source is a source of its own, repeated rows count one by one,
     and an empty table gives no rows.  Reruns over the same rows agree.
     """
+    # Rows may share id and size; a hash of all they hold gives them an order too.
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
     rows = docs.select(
         F.struct("*").alias("doc"),
         F.col(source_col).cast("string").alias("source"),
         (word_count(F.col("text")) if size is None else size).alias("size"),
         F.col(id_col).alias("id"),
+        F.xxhash64(*hashed).alias("row_hash"),
     )
-    order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id")]
+    order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id"), F.col("row_hash")]
     laid = stored(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -111,30 +113,22 @@ def mix_sources(
         starts, (F.col("part") == F.col("of_part")) & F.col("source").eqNullSafe(F.col("of_source"))
     ).withColumn("k", F.col("before") + F.col("row") - F.col("first"))
 
-    def crossed(offset: Column) -> Column:
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+
+    def crossed(expected: Column) -> Column:
         """Whole numbers between the two ends of a document's stretch."""
-        ends = [F.floor(offset + F.col("expected") * n) for n in (F.col("k") + 1, F.col("k"))]
+        ends = [F.floor(offset + expected * n) for n in (F.col("k") + 1, F.col("k"))]
         # Rounding of large sums must not add a copy.
-        return F.least(ends[0] - ends[1], F.ceil("expected")).cast("int")
-
-    # One very long document can outweigh many short ones, so of several random offsets the one nearest the target is used.
-    tries = [
-        (F.pmod(F.xxhash64("source", F.lit(seed + i)), F.lit(1 << 20)) / float(1 << 20)) for i in range(OFFSET_TRIES)
-    ]
-    sums = placed.groupBy("source").agg(
-        F.first("target").alias("goal"), *[F.sum(crossed(u) * F.col("size")).alias(f"try_{i}") for i, u in enumerate(tries)]
-    )
-    offsets = stored(
-        sums.select(
-            F.col("source").alias("offset_source"),
-            F.array_min(
-                F.array(*[F.struct(F.abs(F.col(f"try_{i}") - F.col("goal")), u.alias("offset")) for i, u in enumerate(tries)])
-            )["offset"].alias("offset"),
-        ),
-        "mix-offsets",
-    )
-    return placed.join(offsets, F.col("source").eqNullSafe(F.col("offset_source"))).select(
-        "doc", "source", "size", "source_size", "target", crossed(F.col("offset")).alias("copies")
+        return F.least(ends[0] - ends[1], F.ceil(expected)).cast("int")
+
+    large = F.col("size") > LARGE_SHARE * F.col("target")
+    left = F.first("target") - F.sum(F.when(large, crossed(F.col("expected")) * F.col("size")).otherwise(0))
+    share = F.coalesce(F.try_divide(left, F.sum(F.when(large, 0).otherwise(F.col("size")))), F.lit(0.0))
+    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(float(most_repeats)))
+    others = stored(placed.groupBy(F.col("source").alias("others_of")).agg(share.alias("others")), "mix-others")
+    copies = crossed(F.when(large, F.col("expected")).otherwise(F.col("others")))
+    return placed.join(others, F.col("source").eqNullSafe(F.col("others_of"))).select(
+        "doc", "source", "size", "source_size", "target", copies.alias("copies")
     )
 
 
@@ -147,7 +141,9 @@ def take_copies(mixed: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix with weights 1, 2, 3 takes from each document of ``documents``."""
-    docs = read_table(spark, base, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    docs = read_table(spark, base, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("words"), F.xxhash64("text").alias("text_hash")
+    )
     return mix_sources(docs, size=F.col("words")).select(
         "doc.doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )

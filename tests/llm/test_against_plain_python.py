@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from site_census.llm import byte_pairs, interpolation, language, mixing, near_duplicates, packing, quality_network
 from site_census.llm import quality_rules, repeated_lines, vector_search, vocabulary
@@ -162,14 +163,30 @@ def test_repeated_passages_inside_lines_and_short_copies(spark):
 def test_mix_comes_near_its_targets(spark, data_dir):
     rows = mixing.source_mix(spark, f"{data_dir}/sf0.1").collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.source_mix(spark, f"{data_dir}/sf0.1").collect()))
-    taken, target, longest = collections.Counter(), {}, collections.Counter()
+    taken, target = collections.Counter(), {}
     for r in rows:
         assert r["taken"] <= 3 * r["size"]
         taken[r["source"]] += r["taken"]
         target[r["source"]] = r["target"]
-        longest[r["source"]] = max(longest[r["source"]], r["size"])
     assert sum(target.values()) == pytest.approx(sum(r["size"] for r in rows))
-    assert all(abs(taken[s] - target[s]) <= longest[s] for s in target)
+    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
+
+
+def test_large_documents_keep_their_chance_and_others_make_up(spark):
+    rows = [(i, s, n) for s, n_docs in (("a", 900), ("b", 300), (None, 600)) for i, n in enumerate([50] * n_docs + [9_000, 9_000, 4_000])]
+    docs = spark.createDataFrame([*rows, *rows[:3]], "doc_id long, source string, n long")
+    totals, drawn = collections.Counter(), collections.Counter()
+    for seed in range(6):
+        taken, target = collections.Counter(), {}
+        for r in mixing.mix_sources(docs, seed=seed, size=F.col("n")).collect():
+            assert 0 <= r["copies"] <= 3
+            taken[r["source"]] += r["copies"] * r["size"]
+            target[r["source"]] = r["target"]
+            if r["size"] > 50:
+                totals[r["source"]] += r["target"] / r["source_size"]
+                drawn[r["source"]] += r["copies"]
+        assert all(abs(taken[s] - target[s]) <= 100 for s in target)
+    assert all(abs(drawn[s] - totals[s]) <= 6 for s in totals)
 
 
 def test_targets_stop_at_three_times_a_source(spark):
