@@ -205,14 +205,18 @@ def duplicate_list_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+def first_rows(rows: DataFrame, key: str, order: list[str], ignore_case: bool = False) -> DataFrame:
     """One row per non-NULL ``key``: the first in ``order``.
 
+    With ``ignore_case``, keys that differ only in case are one, as in a database
+    whose text columns ignore case; the row keeps its own spelling.
+
     ``min_by`` over a struct of the columns is a partial aggregate, so a key
     repeated on a third of all rows is combined map-side before the shuffle.
     """
-    payload = [c for c in rows.columns if c != key]
-    first = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(
+    group = F.collate(F.col(key), "UTF8_LCASE") if ignore_case else F.col(key)
+    payload = [c for c in rows.columns if ignore_case or c != key]
+    first = rows.filter(F.col(key).isNotNull()).groupBy(group.alias("_key")).agg(
         F.min_by(F.struct(*payload), F.struct(*order)).alias("_first")
     )
-    return first.select(key, "_first.*")
+    return first.select("_first.*") if ignore_case else first.select(F.col("_key").alias(key), "_first.*")

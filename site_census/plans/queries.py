@@ -91,15 +91,16 @@ def duplicate_list_entries(spark: SparkSession, base: str) -> DataFrame:
     return dom.duplicate_list_entries(stages.domain_lines(spark, base))
 
 
-def load_raw_data(spark: SparkSession, base: str) -> DataFrame:
+def load_raw_data(spark: SparkSession, base: str, ignore_case: bool = False) -> DataFrame:
     """Load the domain table into the text-only raw table and create its sorted view.
 
     One row per domain (the first in input order), normalised names, text
-    values; the table replaces any earlier one.  Views ``raw_data`` and
-    ``sorted_raw_data`` (.nl names first, then by domain) are registered.
+    values; the table replaces any earlier one.  With ``ignore_case``, ``A.nl``
+    and ``a.nl`` are one domain.  Views ``raw_data`` and ``sorted_raw_data``
+    (.nl names first, then by domain) are registered.
     """
     rows = stages.domain_rows(spark, base)
-    first = dom.first_rows(rows, "domain", dom.DOMAIN_ORDER).select(*dom.DOMAIN_TABLE_COLUMNS)
+    first = dom.first_rows(rows, "domain", dom.DOMAIN_ORDER, ignore_case).select(*dom.DOMAIN_TABLE_COLUMNS)
     ready = loads.normalize_for_load(first, "domain")
     loaded = loads.load_table(ready, table_path(spark, "raw_data", base))
     loaded.createOrReplaceTempView("raw_data")

@@ -100,6 +100,22 @@ def test_load_raw_data_replaces_table_and_registers_sorted_view(spark, data_dir)
     assert shared_root(spark)
 
 
+def test_first_rows_of_names_that_differ_in_case(spark):
+    rows = [("a.nl", 3, "x"), ("A.nl", 1, "y"), ("É.nl", 2, "z"), ("é.NL", 4, "w"), ("e.nl", 5, "v"), (None, 0, "u")]
+    df = spark.createDataFrame(rows, "domain string, pos int, v string").repartition(4)
+    first = domains.first_rows(df, "domain", ["pos"], ignore_case=True)
+    assert first.schema == df.schema
+    assert sorted(map(tuple, first.collect())) == [("A.nl", 1, "y"), ("e.nl", 5, "v"), ("É.nl", 2, "z")]
+    assert domains.first_rows(df, "domain", ["pos"]).count() == 5
+
+
+def test_raw_data_without_regard_to_case(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    exact = [r["domain"] for r in queries.load_raw_data(spark, base).collect()]
+    found = [r["domain"] for r in queries.load_raw_data(spark, base, ignore_case=True).collect()]
+    assert set(found) <= set(exact) and len(found) == len({d.lower() for d in exact})
+
+
 def test_shared_stage_is_reused_and_rebuilt_when_input_changes(spark, data_dir):
     import shutil
 
