@@ -23,7 +23,10 @@ from site_census.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts score alike, so they all stay or all go.
+    """
     return keep_good(docs, learn_quality(spark, base))
 
 
@@ -56,12 +59,15 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take each source's documents as often as its target weight asks."""
+    """Take each source's documents as often as its target weight asks.
+
+    A document without words weighs nothing; it is taken as often as others of its source.
+    """
     return take_copies(mix_sources(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     return encode_documents(docs, shared_vocabulary(spark, rank_file()))
 
 
