@@ -1,9 +1,10 @@
 """Incremental stages on Structured Streaming.
 
 Input tables are read as file streams (``readStream`` over Parquet files, in
-file order, ``maxFilesPerTrigger`` at a time) and run with
+file order, ``maxBytesPerTrigger`` at a time) and run with
 ``trigger(availableNow=True)``: each run processes what arrived since the
-last one and stops.  Progress lives in the checkpoint, so a stopped or failed
+last one and stops.  Batches are bounded by size, as every batch has a cost of
+its own, however small its files are.  Progress lives in the checkpoint, so a stopped or failed
 run resumes where it left off and a rerun adds nothing.
 
 A micro-batch writes a folder of its own, ``batch_id=<n>``; a replayed batch
@@ -37,8 +38,8 @@ from site_census.session import checkpoint
 from site_census.sources.archives import archive_lines
 
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Files taken per micro-batch by default.
-FILES_PER_TRIGGER = 1
+# Bytes of files taken per micro-batch by default.
+BYTES_PER_TRIGGER = 1 << 30
 
 
 # ------------------------------------------------------------ file system ---
@@ -72,7 +73,7 @@ def generations(spark: SparkSession, root: str) -> list[int]:
 # ---------------------------------------------------------------- sources ---
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``folder``.
 
     Files named ``<name>.parquet`` (a single-file table) or held in a folder
@@ -81,7 +82,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     single = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(single).schema
     fs, hpath = _fs(spark, single)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(bytes_per_trigger))
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(single)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

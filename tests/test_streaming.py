@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -136,3 +137,20 @@ def test_domain_links_stream_writes_each_domain_once(spark, arrivals):
     have = Counter((r["domain"], r["tld"], r["rdap"], r["rdap_link"]) for r in got.collect())
     assert have == want
     assert {r["count"] for r in got.collect()} == {batch.first()["count"]}
+
+
+# Made-up captures of one name: stream, its folder, table, columns and a row.
+MOMENT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+RESPONSE = "seq long, run_id string, rdap_link string, attempt int, http_status int, body string, fetched_at timestamp"
+SMALL_FILES = [
+    ("throttle_flags", "throttle_flags", "rdap_responses", RESPONSE, (1, "r", "https://r.example/domain/a.nl", 1, 429, None, MOMENT)),
+]
+
+
+@pytest.mark.parametrize("stream, folder, table, columns, row", SMALL_FILES, ids=[case[0] for case in SMALL_FILES])
+def test_small_files_share_a_batch(spark, tmp_path, stream, folder, table, columns, row):
+    rows = spark.createDataFrame([row] * 4, columns).coalesce(1)
+    rows.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/{table}.parquet")
+    assert getattr(incremental, f"incremental_{stream}")(spark, str(tmp_path)).count() == 1
+    commits = f"{incremental.stream_home(spark, folder, str(tmp_path))}/checkpoint/commits"
+    assert spark.read.format("binaryFile").load(commits).count() == 1
