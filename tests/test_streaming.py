@@ -144,6 +144,7 @@ MOMENT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 RESPONSE = "seq long, run_id string, rdap_link string, attempt int, http_status int, body string, fetched_at timestamp"
 SMALL_FILES = [
     ("throttle_flags", "throttle_flags", "rdap_responses", RESPONSE, (1, "r", "https://r.example/domain/a.nl", 1, 429, None, MOMENT)),
+    ("registration", "registration", "rdap_responses", RESPONSE, (1, "r", "https://r.example/domain/a.nl", 1, 200, "{}", MOMENT)),
 ]
 
 
