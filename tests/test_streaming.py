@@ -146,6 +146,7 @@ SMALL_FILES = [
     ("throttle_flags", "throttle_flags", "rdap_responses", RESPONSE, (1, "r", "https://r.example/domain/a.nl", 1, 429, None, MOMENT)),
     ("registration", "registration", "rdap_responses", RESPONSE, (1, "r", "https://r.example/domain/a.nl", 1, 200, "{}", MOMENT)),
     ("audit_outcomes", "audit_outcomes", "audit_attempts", "domain string, attempt int, result string, error string, captured_at timestamp", ("a.nl", 1, None, "timeout", MOMENT)),
+    ("page_counts", "page_counts", "crawl_logs", "domain string, log string, error string, captured_at timestamp", ("a.nl", "https://a.nl/x", None, MOMENT)),
 ]
 
 
