@@ -148,6 +148,7 @@ SMALL_FILES = [
     ("audit_outcomes", "audit_outcomes", "audit_attempts", "domain string, attempt int, result string, error string, captured_at timestamp", ("a.nl", 1, None, "timeout", MOMENT)),
     ("page_counts", "page_counts", "crawl_logs", "domain string, log string, error string, captured_at timestamp", ("a.nl", "https://a.nl/x", None, MOMENT)),
     ("subdomain_counts", "subdomain_counts", "subdomain_results", "domain string, source string, exit_code int, stdout string, captured_at timestamp", ("a.nl", "amass", 0, "www.a.nl", MOMENT)),
+    ("dns_profile", "dns_latest", "dns_responses", "qname string, qtype string, stdout string, error string, captured_at timestamp", ("a.nl", "SOA", None, "refused", MOMENT)),
 ]
 
 
