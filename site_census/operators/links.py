@@ -11,6 +11,7 @@ blocks wait for the next round.  The depth search takes one link step a round.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -27,6 +28,18 @@ from site_census.session import checkpoint, save_table
 
 # Pages parsed for one Arrow batch of links.
 _PAGES = 256
+# Text, and well-formed tags that neither link nor change how what follows is read.
+_PLAIN_MARKUP = re.compile(
+    r"""[^<]*+(?:<(?!(?:a|base|script|style|textarea|title|iframe|noembed|noframes|noscript|xmp|plaintext|svg|math)[\s/>])
+    [a-z][a-z0-9]*(?:[ \t\n\r\f]+[a-z][a-z0-9-]*="[^"]*")*+[ \t\n\r\f]*/?>[^<]*+
+    |</[a-z][a-z0-9]*>[^<]*+)*+""",
+    re.VERBOSE | re.IGNORECASE | re.ASCII,
+)
+# Addresses that are absolute as they stand, those that only lack the site, and the site of a page.
+_SAFE_PATH = r"(?:/[\w%~-]+(?:\.\w+)*+)*+/?(?:(?<=.)\?[\w%~=&.-]+)?(?:(?<=.)\#[\w%~=&.-]+)?"
+_ABSOLUTE = re.compile(r"https?://[a-z0-9.-]+(?::[0-9]+)?(?=/)" + _SAFE_PATH, re.ASCII)
+_FROM_ROOT = re.compile(r"(?=/)" + _SAFE_PATH, re.ASCII)
+_SITE = re.compile(r"https?://[a-z0-9.-]+(?::[0-9]+)?(?=/|$)", re.ASCII)
 # Page-count cap of the browser crawl and depth limit of the same-host crawl.
 CRAWL_CAP = 300
 MAX_DEPTH = 5
@@ -41,7 +54,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class _AnchorParser(HTMLParser):
-    """Collects ``<a href>`` values and the first ``<base href>`` of a page."""
+    """Collects ``<a href>`` values and the first ``<base href>`` of a page.
+
+    Runs of plain markup are passed over at once.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -62,6 +78,20 @@ class _AnchorParser(HTMLParser):
 
     handle_startendtag = handle_starttag
 
+    def _past_plain_markup(self, i: int) -> int:
+        return i if i < 0 or self.cdata_elem is not None else _PLAIN_MARKUP.match(self.rawdata, i).end()
+
+    def parse_starttag(self, i: int) -> int:
+        end = self._past_plain_markup(i)
+        return end if end > i else self._past_plain_markup(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._past_plain_markup(super().parse_endtag(i))
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed."""
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """``<![...`` is a comment up to the next ``>`` in HTML, whatever it says."""
         return self.parse_bogus_comment(i)
@@ -76,9 +106,16 @@ def anchors_of(url: str, html: str) -> list[str]:
         base = urljoin(url, parser.base) if parser.base else url
     except ValueError:  # a base that is no URL counts for nothing
         base = url
+    site = _SITE.match(base)
     out = []
     for href in parser.hrefs:
         href = href.strip()
+        if _ABSOLUTE.fullmatch(href):
+            out.append(href)
+            continue
+        if site and _FROM_ROOT.fullmatch(href):
+            out.append(site[0] + href)
+            continue
         try:
             out.append(urljoin(base, href))
         except ValueError:
