@@ -29,9 +29,9 @@ from site_census.sources.tables import read_table
 # A phrase is proposed from this share of the count that a frequent one would have in the sample.
 _CAUTION = 0.3
 # Text bytes that a task splits into words at once.
-_SLICE = 4 << 20
-# Counts that a task gathers before it adds them up and sends them.
-_HELD_ROWS = 2_000_000
+_SLICE = 2 << 20
+# Counts that a task gathers before it adds them up.
+_HELD_ROWS = 400_000
 
 
 class Words:
@@ -145,27 +145,45 @@ def _added_up(counts: pa.Table) -> pa.Table:
     return counts.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
 
 
+def added_in_parts(tables: Iterator[pa.Table], most: int = _HELD_ROWS) -> Iterator[pa.Table]:
+    """Add up the counts of ``tables`` while holding little more than ``most`` rows.
+
+    Counts are sent before the end only where different phrases fill half of that.
+    """
+    held = None
+    for table in tables:
+        held = pa.concat_tables([held, table]) if held is not None else table
+        if held.num_rows > most:
+            held = _added_up(held)
+            if held.num_rows > most // 2:
+                yield held
+                held = None
+    if held is not None:
+        yield _added_up(held)
+
+
 def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
     """Exact counts of the ``frequent`` phrases, and of all words of each language: ``lang, phrase, n_words, n``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("n", pa.int64())]).empty_table()
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("n", pa.int64())])
         for batch in bounded_slices(batches, limit=_SLICE):
             words = Words(batch)
             joined, n = words.joined(), len(words.langs)
-            rows = [(words.langs, pa.array([""] * n), np.zeros(n, np.int32), np.bincount(words.lang, minlength=n))]
+            columns = words.langs, pa.array([""] * n), np.zeros(n, np.int32), np.bincount(words.lang, minlength=n)
+            yield pa.table([*map(pa.array, columns)], schema=schema)
             for width in range(1, longest + 1):
                 hashes, at = words.phrases(width)
                 known = in_bitmap(shared.value, hashes)
                 _, first, counts = np.unique(hashes[known], return_index=True, return_counts=True)
                 first = at[known][first]
-                rows.append((words.langs.take(pa.array(words.lang[first])), _texts(joined, first, width), np.full(len(first), width, np.int32), counts))
-            held = pa.concat_tables([held, *(pa.table([*map(pa.array, columns)], schema=held.schema) for columns in rows)])
-            if held.num_rows > _HELD_ROWS:
-                yield from _added_up(held).to_batches()
-                held = held.slice(0, 0)
-        yield from _added_up(held).to_batches()
+                columns = words.langs.take(pa.array(words.lang[first])), _texts(joined, first, width), np.full(len(first), width, np.int32), counts
+                yield pa.table([*map(pa.array, columns)], schema=schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in added_in_parts(found(batches)):
+            yield from table.to_batches()
 
     return docs.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
 

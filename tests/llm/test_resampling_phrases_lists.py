@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +169,13 @@ def test_odd_vectors_take_no_part(spark):
     found = posting_lists.nearest_in_lists(vectors, vectors.where("vec_id % 20 = 0"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 20, 5.0), (0, 2, 7, 1.0), (20, 1, 0, 5.0), (20, 2, 7, 1.0), (40, 1, 8, 10.0)]
     assert posting_lists.nearest_in_lists(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_counts_are_added_up_while_few_are_held():
+    def table(words):
+        return pa.table({"lang": ["nl"] * len(words), "phrase": words, "n_words": [1] * len(words), "n": [1] * len(words)})
+
+    repeated = list(phrases.added_in_parts((table(["a", "b"]) for _ in range(50)), most=10))
+    assert [sorted(zip(*t.select(["phrase", "n"]).to_pydict().values())) for t in repeated] == [[("a", 50), ("b", 50)]]
+    different = list(phrases.added_in_parts((table([f"w{i}", f"v{i}"]) for i in range(50)), most=10))
+    assert max(t.num_rows for t in different) <= 12 and sum(t.num_rows for t in different) == 100
