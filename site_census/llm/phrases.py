@@ -6,7 +6,7 @@ phrases that were not proposed although the phrases one word shorter were, at bo
 ends.  A frequent phrase that was not proposed is a failure of the border; phrases
 around it are counted in a further pass, until no pass finds another.
 
-These passes count by hash.  The last one counts the frequent phrases by their text.
+These passes count by a short hash.  The last one counts the frequent phrases by their text.
 Known phrases reach the tasks as a bitmap of fixed size.  Phrases that share a bit
 with one of them are counted too, which costs time but changes no count.
 """
@@ -30,6 +30,9 @@ from site_census.sources.tables import read_table
 _CAUTION = 0.3
 # Text bytes that a task splits into words at once.
 _SLICE = 2 << 20
+# Bits of a hash that are sent to be counted, no fewer than bitmaps use.  Phrases that share them are counted
+# together, so at worst one that is not frequent is counted by its text too.
+_SENT_BITS = 40
 # Counts that a task gathers before it adds them up.
 _HELD_ROWS = 400_000
 
@@ -101,7 +104,7 @@ def _newly_around(known: np.ndarray, added: np.ndarray, shorter: np.ndarray, at:
 
 
 def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None, widths: range) -> DataFrame:
-    """Counts by hash of phrases in and around the known ones: ``item, is_open, n``.
+    """Counts by short hash of phrases in and around the known ones: ``item, is_open, n``.
 
     These are all single words, and the phrases of as many words as ``widths``
     says whose ends, one word shorter, are both known.  What an earlier pass
@@ -120,7 +123,7 @@ def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None,
                     hashes = hashes[_around(bits, *shorter, at) if added is None else _newly_around(bits, added, *shorter, at)]
                 shorter = now
                 if width in widths and (width > 1 or added is None):
-                    kinds, counts = np.unique(hashes, return_counts=True)
+                    kinds, counts = np.unique(hashes & np.uint64((1 << _SENT_BITS) - 1), return_counts=True)
                     is_open = ~in_bitmap(bits, kinds) if width < widths.stop - 1 else np.zeros(len(kinds), bool)
                     yield pa.record_batch(
                         [pa.array(kinds.view(np.int64)), pa.array(is_open), pa.array(counts.astype(np.int32))],

@@ -117,6 +117,14 @@ def test_phrases_are_exact_whatever_the_sample(spark, share):
     assert sorted(map(tuple, found.collect())) == _plain_phrases(rows, 8, 50)
 
 
+def test_phrases_are_counted_by_short_hashes(spark):
+    docs = spark.createDataFrame([(t, "en") for t in _texts(50, 3)], "text string, lang string").repartition(3)
+    counts = phrases.count_around(docs, phrases.empty_bitmap(), None, range(1, 2)).toPandas()
+    words = collections.Counter(w for t in _texts(50, 3) for w in re.findall(r"[^ \t.,;:!?\x0A-\x0D]+", (t or "").translate(LOWER)))
+    assert sorted(counts["n"]) == sorted(words.values())
+    assert counts["item"].between(0, 2**40 - 1).all()
+
+
 def test_scores_of_very_large_counts(spark):
     big = 10**13
     rows = [("en", "", 0, 9 * big), ("en", "a", 1, 3 * big), ("en", "b", 1, 2 * big), ("en", "a b", 2, big + 1)]
