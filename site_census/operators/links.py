@@ -2,11 +2,13 @@
 
 Anchor extraction is the one HTML step and runs in ``mapInArrow`` with the
 standard ``html.parser`` (script contents and comments are not markup there)
-and ``urljoin``.  Reachability first assigns links to the sites that can use
-them (equi-joins on URL authorities).  The capped crawl then deals the links to
-blocks of bounded size: many small sites share one, a large site has several.  A
-task follows links within its block as far as they lead, and only URLs of other
-blocks wait for the next round.  The depth search takes one link step a round.
+and ``urljoin``; one expression finds the links of ordinary, well-formed pages
+sooner.  Reachability first assigns pages to the sites that can use them
+(equi-joins on URL authorities), then looks up their links.  The capped crawl
+then deals the links to blocks of bounded size: many small sites share one, a
+large site has several.  A task follows links within its block as far as they
+lead, and only URLs of other blocks wait for the next round.  The depth search
+takes one link step a round.
 """
 
 from __future__ import annotations
@@ -35,6 +37,22 @@ _PLAIN_MARKUP = re.compile(
     |</[a-z][a-z0-9]*>[^<]*+)*+""",
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
+# What ordinary pages hold between two links, and the next ``<a>`` or ``<base>`` with its address, or the end of the page.
+_ATTRIBUTE = r"""[ \t\n\r\f]+(?!href=)[a-z][a-z0-9-]*=(?:"[^"]*"|'[^']*')"""
+_ATTRIBUTES = rf"(?:{_ATTRIBUTE.replace('(?!href=)', '')})*+"
+_NEXT_LINK = re.compile(
+    rf"""[^<]*+(?:(?:
+    <(?!(?:a|base|script|style|textarea|title|iframe|noembed|noframes|noscript|xmp|plaintext|svg|math)[\s/>])[a-z][a-z0-9]*{_ATTRIBUTES}[ \t\n\r\f]*/?>
+    |</[a-z][a-z0-9]*>
+    |<!doctype[ ][a-z]+>
+    |<!--[\w \n](?:[^-]|-(?!-))*+-->
+    |<title>[^<]*+</title>
+    |<(script|style){_ATTRIBUTES}>[^<]*+(?:<(?!!--|/\s*(?:script|style))[^<]*+)*+</\1>
+    )[^<]*+)*+
+    (?:\Z|<(a|base)(?:{_ATTRIBUTE})*+(?:[ \t\n\r\f]+href=(?:"([^"]*)"|'([^']*)'))?+{_ATTRIBUTES}[ \t\n\r\f]*/?>)""",
+    re.VERBOSE | re.IGNORECASE | re.ASCII,
+)
+_OTHER_REFERENCE = re.compile(r"&(?!amp;)")
 # Addresses that are absolute as they stand, those that only lack the site, and the site of a page.
 _SAFE_PATH = r"(?:/[\w%~-]+(?:\.\w+)*+)*+/?(?:(?<=.)\?[\w%~=&.-]+)?(?:(?<=.)\#[\w%~=&.-]+)?"
 _ABSOLUTE = re.compile(r"https?://[a-z0-9.-]+(?::[0-9]+)?(?=/)" + _SAFE_PATH, re.ASCII)
@@ -97,18 +115,44 @@ class _AnchorParser(HTMLParser):
         return self.parse_bogus_comment(i)
 
 
-def anchors_of(url: str, html: str) -> list[str]:
-    """Absolute targets of the page's anchors, in document order."""
+def _ordinary_addresses(html: str) -> tuple[list[str], str | None] | None:
+    """The ``<a href>`` values and the first ``<base href>`` of a page, or None where only a parser can tell."""
+    hrefs, bases, at = [], [], 0
+    while at < len(html):
+        found = _NEXT_LINK.match(html, at)
+        if found is None:
+            return None
+        at = found.end()
+        _, tag, quoted, href = found.groups()
+        href = quoted if href is None else href
+        if href is None:
+            continue
+        if "&" in href:
+            if _OTHER_REFERENCE.search(href):
+                return None
+            href = href.replace("&amp;", "&")
+        (hrefs if tag in "aA" else bases).append(href)
+    return hrefs, bases[0].strip() if bases else None
+
+
+def _parsed_addresses(html: str) -> tuple[list[str], str | None]:
+    """What :func:`_ordinary_addresses` returns, for any page."""
     parser = _AnchorParser()
     parser.feed(html)
     parser.close()
+    return parser.hrefs, parser.base
+
+
+def anchors_of(url: str, html: str) -> list[str]:
+    """Absolute targets of the page's anchors, in document order."""
+    hrefs, first_base = _ordinary_addresses(html) or _parsed_addresses(html)
     try:
-        base = urljoin(url, parser.base) if parser.base else url
+        base = urljoin(url, first_base) if first_base else url
     except ValueError:  # a base that is no URL counts for nothing
         base = url
     site = _SITE.match(base)
     out = []
-    for href in parser.hrefs:
+    for href in hrefs:
         href = href.strip()
         if _ABSOLUTE.fullmatch(href):
             out.append(href)
@@ -176,43 +220,44 @@ def dead_internal_links(pages: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _crawl_edges(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """``key, dst``: the links followed from a reached URL ``key``.
+def _site_pages(sites: DataFrame, pages: DataFrame) -> DataFrame:
+    """``domain, seed, key, src``: the stored pages that each site's crawl can load.
 
-    A reached URL loads when its latest fetch is 200; a URL without a path
-    also loads through the stored ``<url>/``.
+    A reached URL ``key`` loads the page ``src`` when its latest fetch is 200; a
+    URL without a path also loads through the stored ``<url>/``.  A crawl only
+    visits URLs that start with its seed.  Sites are found per URL authority:
+    each distinct authority is expanded to its prefixes (bounded by its length)
+    and equi-joined with the seeds' authorities, so no page is compared with
+    every site.
     """
-    loaded = loaded_urls(pages)
-    own = links.join(loaded.withColumnRenamed("url", "src"), "src", "inner").select(F.col("src").alias("key"), "dst")
-    alias_pages = loaded.filter(F.col("url").rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*/$")).select(
-        F.col("url").alias("src"), F.regexp_replace("url", "/$", "").alias("key")
+    def authority(url: str) -> Column:
+        return F.regexp_extract(url, r"^https://([^/?#]*)", 1)
+
+    loaded = save_table(loaded_urls(pages).withColumn("_auth", authority("url")).where("_auth != ''"), "crawl_pages", "")
+    own = loaded.select(F.col("url").alias("key"), F.col("url").alias("src"), "_auth")
+    no_path = own.where(F.length("key") == F.length("_auth") + len("https://"))
+    via_slash = loaded.where(F.col("url") == F.concat(F.lit("https://"), "_auth", F.lit("/"))).select(
+        F.regexp_replace("url", "/$", "").alias("key"), F.col("url").alias("src"), "_auth"
+    )
+    keyed = own.unionByName(via_slash.join(no_path.select("key"), "key", "left_anti"))
+    starts = loaded.select("_auth").distinct().select("_auth", F.explode(F.sequence(F.lit(1), F.length("_auth"))).alias("_i"))
+    owners = starts.select("_auth", F.expr("substring(_auth, 1, _i)").alias("_start")).join(
+        sites.select("domain", "seed", authority("seed").alias("_start")), "_start"
     )
-    alias_pages = alias_pages.join(loaded.withColumnRenamed("url", "key"), "key", "left_anti")
-    via_slash = alias_pages.join(links, "src", "inner").select("key", "dst")
-    return own.unionByName(via_slash)
+    return keyed.join(owners, "_auth").where(F.col("key").startswith(F.col("seed"))).select("domain", "seed", "key", "src")
 
 
-def site_subgraphs(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``domain, seed, key, dst``: the edges each site's crawl can use.
+def site_subgraphs(sites: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
+    """``domain, key, dst``: the different links that each site's crawl can follow to another URL.
 
-    A site's crawl only visits URLs that start with its seed, so an edge
-    belongs to a site when both ends start with the seed.  Sites are found
-    per URL authority: each distinct authority of an edge key is expanded to
-    its prefixes (bounded by the authority's length) and equi-joined with the
-    seeds' authorities, so no edge is compared with every site.
+    Pages are given to sites before their links are looked up, so links are moved once.
     """
-    def authority(url: str) -> Column:
-        return F.regexp_extract(url, r"^https://([^/?#]*)", 1)
-
-    sites = seeds.select("domain", "seed", authority("seed").alias("_start")).distinct()
-    keyed = edges.withColumn("_auth", authority("key")).filter(F.col("_auth") != "")
-    starts = keyed.select("_auth").distinct().select("_auth", F.explode(F.sequence(F.lit(1), F.length("_auth"))).alias("_i"))
-    owners = starts.select("_auth", F.expr("substring(_auth, 1, _i)").alias("_start")).join(sites, "_start")
-    return (
-        keyed.join(owners, "_auth")
-        .filter(F.col("key").startswith(F.col("seed")) & F.col("dst").startswith(F.col("seed")))
-        .select("domain", "seed", "key", "dst")
+    own = save_table(_site_pages(sites, pages), "crawl_site_pages", "")
+    usable = links.select("src", "dst").join(own, "src").where(
+        F.col("dst").startswith(F.col("seed")) & (F.col("dst") != F.col("seed")) & (F.col("dst") != F.col("key"))
     )
+    # Each key has one page, so ``src`` changes no row; with it, the rows stay where the join put them.
+    return usable.select("src", "domain", "key", "dst").distinct().drop("src")
 
 
 def _shorten_chains(edges: DataFrame) -> DataFrame:
@@ -283,8 +328,7 @@ def reachable_pages_capped(
     that they do not take a round for every step.
     """
     sites = seeds.select("domain", "seed").distinct()
-    edges = site_subgraphs(sites, _crawl_edges(pages, links)).where("dst != seed AND dst != key").select("domain", "key", "dst").distinct()
-    edges = save_table(edges, "crawl_links", "")
+    edges = save_table(site_subgraphs(sites, pages, links), "crawl_links", "")
     large = edges.groupBy("domain").count().where(F.col("count") > block_links)
     large = save_table(large.select("domain", F.ceil(F.col("count") / block_links).alias("parts")), "crawl_large_sites", "")
     split = edges.join(large.select("domain"), "domain", "left_semi")
