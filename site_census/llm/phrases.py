@@ -129,6 +129,7 @@ def count_around(docs: DataFrame, known: np.ndarray, before: np.ndarray | None,
                         [pa.array(kinds.view(np.int64)), pa.array(is_open), pa.array(counts.astype(np.int32))],
                         names=["item", "is_open", "n"],
                     )
+        pa.default_memory_pool().release_unused()  # the process waits while the counts are added up
 
     found = docs.mapInArrow(count, "item long, is_open boolean, n int")
     return found.groupBy("item").agg(F.max("is_open").alias("is_open"), F.sum("n").alias("n"))
@@ -165,19 +166,29 @@ def added_in_parts(tables: Iterator[pa.Table], most: int = _HELD_ROWS) -> Iterat
         yield _added_up(held)
 
 
-def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
-    """Exact counts of the ``frequent`` phrases, and of all words of each language: ``lang, phrase, n_words, n``."""
+def task_counts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+    """What each task counts of the ``frequent`` phrases, and of all words of each language: ``lang, phrase, n_words, n``.
+
+    Most tasks meet most frequent phrases, so there are only as many tasks as run
+    at once.  The rows then grow with the phrases, not with the phrases times the files.
+    """
+    docs = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("n", pa.int64())])
-        for batch in bounded_slices(batches, limit=_SLICE):
+        for batch in bounded_slices(batches, limit=_SLICE // 2):
             words = Words(batch)
             joined, n = words.joined(), len(words.langs)
             columns = words.langs, pa.array([""] * n), np.zeros(n, np.int32), np.bincount(words.lang, minlength=n)
             yield pa.table([*map(pa.array, columns)], schema=schema)
+            shorter = None
             for width in range(1, longest + 1):
-                hashes, at = words.phrases(width)
+                hashes, at = now = words.phrases(width)
+                if shorter:  # a frequent phrase has frequent ends, one that only shares its bit seldom has
+                    inside = _around(shared.value, *shorter, at)
+                    hashes, at = hashes[inside], at[inside]
+                shorter = now
                 known = in_bitmap(shared.value, hashes)
                 _, first, counts = np.unique(hashes[known], return_index=True, return_counts=True)
                 first = at[known][first]
@@ -187,8 +198,14 @@ def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in added_in_parts(found(batches)):
             yield from table.to_batches()
+        pa.default_memory_pool().release_unused()
+
+    return docs.mapInArrow(count, "lang string, phrase string, n_words int, n long")
+
 
-    return docs.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
+def count_texts(docs: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+    """Exact counts of the ``frequent`` phrases, and of all words of each language: ``lang, phrase, n_words, n``."""
+    return task_counts(docs, frequent, longest).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sample_share: float = 0.15) -> DataFrame:

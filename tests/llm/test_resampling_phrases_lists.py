@@ -132,6 +132,17 @@ def test_scores_of_very_large_counts(spark):
     assert best["score"] == 1000 * (big + 1) * 9 * big // (6 * big * big)
 
 
+def test_phrases_are_sent_once_a_core_whatever_the_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(0, 20 * cores, 1, 10 * cores).selectExpr("'one two three' AS text", "'nl' AS lang")
+    every = ~phrases.empty_bitmap()
+    sent = phrases.task_counts(docs, every, 2).toPandas()
+    assert len(sent) <= 6 * cores  # three words, two pairs and the total
+    assert sent.groupby("phrase")["n"].sum().to_dict() == {"": 60 * cores} | dict.fromkeys(
+        ["one", "two", "three", "one two", "two three"], 20 * cores
+    )
+
+
 def test_no_phrases_in_no_documents(spark):
     assert phrases.score_phrases(phrases.frequent_phrases(spark.createDataFrame([], SCHEMA))).count() == 0
 
